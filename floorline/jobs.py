@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorline.plans import compliance
+from floorline.plans import compliance, daily, state
 
 Runner = Callable[[SparkSession, str], DataFrame]
 
@@ -20,4 +20,15 @@ JOBS: dict[str, Runner] = {
     "violation_rows": compliance.run_violation_rows,
     "violation_streaks": compliance.run_violation_streaks,
     "detail_streak_report": compliance.run_detail_streak_report,
+    "violation_state_refresh": state.run_violation_state_refresh,
+    "restricted_state_refresh": state.run_restricted_state_refresh,
+    "attributed_open_violations": state.run_attributed_open_violations,
+    "state_drift_audit": state.run_state_drift_audit,
+    "daily_state_join": daily.run_daily_state_join,
+    "restricted_state_join": daily.run_restricted_state_join,
+    "daily_summary_report": daily.run_daily_summary_report,
+    "summary_sections": daily.run_summary_sections,
+    "unassigned_violations": daily.run_unassigned_violations,
+    "restricted_client_reports": daily.run_restricted_client_reports,
+    "client_report_manifest": daily.run_client_report_manifest,
 }
