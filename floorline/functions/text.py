@@ -34,7 +34,13 @@ def fold_text(value: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@F.pandas_udf("string")
-def fold_name(names: pd.Series) -> pd.Series:
-    """Vectorised wrapper of :func:`fold_text`; Spark has no Unicode normalisation built in."""
+def _fold_series(names: pd.Series) -> pd.Series:
     return names.map(fold_text)
+
+
+def fold_name(name: Column | str) -> Column:
+    """Arrow-batched :func:`fold_text`; Spark has no Unicode normalisation built in.
+
+    Meant for distinct names after an aggregation, not for raw fact rows.
+    """
+    return F.pandas_udf(_fold_series, "string")(_col(name))

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorline.plans import compliance, daily, state
+from floorline.plans import compliance, daily, groups, loading, state
 
 Runner = Callable[[SparkSession, str], DataFrame]
 
@@ -31,4 +31,21 @@ JOBS: dict[str, Runner] = {
     "unassigned_violations": daily.run_unassigned_violations,
     "restricted_client_reports": daily.run_restricted_client_reports,
     "client_report_manifest": daily.run_client_report_manifest,
+    "observation_load": loading.run_observation_load,
+    "violation_state_load": loading.run_violation_state_load,
+    "brand_export_import": loading.run_brand_export_import,
+    "snapshot_ingest": loading.run_snapshot_ingest,
+    "observation_date_parse": loading.run_observation_date_parse,
+    "report_day_observations": loading.run_report_day_observations,
+    "excluded_listing_drop": loading.run_excluded_listing_drop,
+    "latest_seller_group": groups.run_latest_seller_group,
+    "group_restatement": groups.run_group_restatement,
+    "group_split_lenient": groups.run_group_split_lenient,
+    "group_split_strict": groups.run_group_split_strict,
+    "client_slugs": groups.run_client_slugs,
+    "seller_group_history": groups.run_seller_group_history,
+    "group_name_conflicts": groups.run_group_name_conflicts,
+    "client_name_variants": groups.run_client_name_variants,
+    "representative_workload": groups.run_representative_workload,
+    "seller_client_links": groups.run_seller_client_links,
 }
