@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorline.plans import compliance, daily, groups, loading, state
+from floorline.plans import analytics, compliance, daily, groups, loading, state
 
 Runner = Callable[[SparkSession, str], DataFrame]
 
@@ -48,4 +48,18 @@ JOBS: dict[str, Runner] = {
     "client_name_variants": groups.run_client_name_variants,
     "representative_workload": groups.run_representative_workload,
     "seller_client_links": groups.run_seller_client_links,
+    "approx_listings_per_client": analytics.run_approx_listings_per_client,
+    "price_gap_quantiles": analytics.run_price_gap_quantiles,
+    "listing_time_online": analytics.run_listing_time_online,
+    "restricted_exposure_by_seller": analytics.run_restricted_exposure_by_seller,
+    "daily_compliance_rates": analytics.run_daily_compliance_rates,
+    "client_violation_counts": analytics.run_client_violation_counts,
+    "seller_violation_history": analytics.run_seller_violation_history,
+    "product_floor_breaches": analytics.run_product_floor_breaches,
+    "floor_price_history": analytics.run_floor_price_history,
+    "duplicate_observations": analytics.run_duplicate_observations,
+    "late_arrival_report": analytics.run_late_arrival_report,
+    "price_change_events": analytics.run_price_change_events,
+    "export_history_reconcile": analytics.run_export_history_reconcile,
+    "excluded_ids_audit": analytics.run_excluded_ids_audit,
 }
