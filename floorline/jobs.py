@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorline.plans import analytics, compliance, daily, groups, loading, state
+from floorline.plans import analytics, compliance, daily, groups, loading, notices, state
 
 Runner = Callable[[SparkSession, str], DataFrame]
 
@@ -62,4 +62,9 @@ JOBS: dict[str, Runner] = {
     "price_change_events": analytics.run_price_change_events,
     "export_history_reconcile": analytics.run_export_history_reconcile,
     "excluded_ids_audit": analytics.run_excluded_ids_audit,
+    "recipient_address_lists": notices.run_recipient_address_lists,
+    "recipient_report_match": notices.run_recipient_report_match,
+    "notification_outbox": notices.run_notification_outbox,
+    "notice_escalation": notices.run_notice_escalation,
+    "notice_effectiveness": notices.run_notice_effectiveness,
 }
