@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorline.plans import analytics, compliance, daily, groups, loading, notices, state
+from floorline.plans import analytics, compliance, daily, groups, ledger, loading, notices, state
 
 Runner = Callable[[SparkSession, str], DataFrame]
 
@@ -67,4 +67,10 @@ JOBS: dict[str, Runner] = {
     "notification_outbox": notices.run_notification_outbox,
     "notice_escalation": notices.run_notice_escalation,
     "notice_effectiveness": notices.run_notice_effectiveness,
+    "ledger_boilerplate_filter": ledger.run_ledger_boilerplate_filter,
+    "ledger_record_assembly": ledger.run_ledger_record_assembly,
+    "ledger_field_parse": ledger.run_ledger_field_parse,
+    "ledger_extraction": ledger.run_ledger_extraction,
+    "ledger_file_totals": ledger.run_ledger_file_totals,
+    "ledger_monthly_totals": ledger.run_ledger_monthly_totals,
 }
