@@ -62,6 +62,9 @@ JOBS: dict[str, Runner] = {
     "price_change_events": analytics.run_price_change_events,
     "export_history_reconcile": analytics.run_export_history_reconcile,
     "excluded_ids_audit": analytics.run_excluded_ids_audit,
+    "price_diff_audit": analytics.run_price_diff_audit,
+    "product_category": analytics.run_product_category,
+    "severity_bands": analytics.run_severity_bands,
     "recipient_address_lists": notices.run_recipient_address_lists,
     "recipient_report_match": notices.run_recipient_report_match,
     "notification_outbox": notices.run_notification_outbox,

@@ -289,3 +289,41 @@ def run_export_history_reconcile(spark: SparkSession, root: str, brand: str = OW
 
 def run_excluded_ids_audit(spark: SparkSession, root: str) -> DataFrame:
     return excluded_ids_audit(read_table(spark, root, "excluded_listings"), _obs(spark, root))
+
+
+def price_diff_audit(obs: DataFrame) -> DataFrame:
+    """Rows whose stored difference is missing or differs from price minus floor (exact decimals)."""
+    expected = F.col("price") - F.col("suggested_price")
+    known = F.col("price").isNotNull() & F.col("suggested_price").isNotNull()
+    bad = known & (F.col("price_diff").isNull() | (F.col("price_diff") != expected))
+    return obs.where(bad).select(
+        "obs_id", "listing_id", "price", "suggested_price", "price_diff", expected.alias("expected_diff")
+    )
+
+
+def product_categories(obs: DataFrame) -> DataFrame:
+    """Each distinct product name (NULL included) with its category and row count."""
+    from floorline.functions.products import product_category
+
+    counts = obs.groupBy("product").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.select("product", product_category("product").alias("category"), "row_count")
+
+
+def severity_bands(state: DataFrame) -> DataFrame:
+    """Each distinct streak length in the state table with its colour band and row count."""
+    from floorline.functions.severity import severity_band
+
+    counts = state.groupBy("streak_days").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.select("streak_days", severity_band("streak_days").alias("severity"), "row_count")
+
+
+def run_price_diff_audit(spark: SparkSession, root: str) -> DataFrame:
+    return price_diff_audit(_obs(spark, root))
+
+
+def run_product_category(spark: SparkSession, root: str) -> DataFrame:
+    return product_categories(_obs(spark, root))
+
+
+def run_severity_bands(spark: SparkSession, root: str) -> DataFrame:
+    return severity_bands(read_table(spark, root, "violation_state"))
