@@ -30,12 +30,17 @@ def listing_days(flagged: DataFrame) -> DataFrame:
     return days.withColumn("island", F.sum("compliant_rows").over(running))
 
 
-def with_island(flagged: DataFrame) -> DataFrame:
-    """Attach ``island`` to every row; NULL listing ids form one listing."""
+def with_island(flagged: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Attach ``island`` to ``rows`` (default: all of ``flagged``); NULL listing ids form one listing.
+
+    Islands are always counted over all of ``flagged``; passing only the rows that are needed
+    downstream (the violations) keeps the join back narrow.
+    """
+    target = flagged if rows is None else rows
     days = listing_days(flagged).select(
         F.col("listing_id").alias("_island_listing"),
         F.col("obs_date").alias("_island_date"),
         "island",
     )
-    cond = flagged["listing_id"].eqNullSafe(days["_island_listing"]) & (flagged["obs_date"] == days["_island_date"])
-    return flagged.join(days, cond, "inner").drop("_island_listing", "_island_date")
+    cond = target["listing_id"].eqNullSafe(days["_island_listing"]) & (target["obs_date"] == days["_island_date"])
+    return target.join(days, cond, "inner").drop("_island_listing", "_island_date")

@@ -27,8 +27,9 @@ STREAK_KEYS = [
 
 def violation_rows(dated: DataFrame) -> DataFrame:
     """Rows that count toward a streak, each with its island and as-of group."""
-    flagged = with_island(with_irregular(dated))
-    return with_filled_group(flagged.where(is_violation()), history=dated)
+    flagged = with_irregular(dated)
+    violations = with_island(flagged, rows=flagged.where(is_violation()))
+    return with_filled_group(violations, history=dated)
 
 
 def historical_streaks(dated: DataFrame) -> DataFrame:

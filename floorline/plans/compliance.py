@@ -41,8 +41,8 @@ def seller_group_asof(obs: DataFrame) -> DataFrame:
 
 def violation_rows(obs: DataFrame) -> DataFrame:
     """Rows under the floor with a negative stored difference, with their island."""
-    flagged = with_island(with_irregular(dated_observations(obs)))
-    return flagged.where(is_violation()).select("obs_id", "listing_id", "obs_date", "island")
+    flagged = with_irregular(dated_observations(obs))
+    return with_island(flagged, rows=flagged.where(is_violation())).select("obs_id", "listing_id", "obs_date", "island")
 
 
 VIOLATION_STREAK_COLUMNS = [

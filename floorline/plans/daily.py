@@ -20,7 +20,7 @@ from floorline.operators.observations import dated_observations, resolve_run_dat
 from floorline.operators.sections import numbered_sections, with_line_numbers
 from floorline.operators.state import join_state, report_day
 from floorline.session import run_folder
-from floorline.sources.sinks import persist_and_read, read_back, write_if_nonempty
+from floorline.sources.sinks import persist_and_read, read_back, write_report
 from floorline.sources.tables import read_table
 
 STATE_JOIN_COLUMNS = [
@@ -135,8 +135,7 @@ def write_client_reports(spark: SparkSession, rows: DataFrame, out: str, run_dat
         "report_title", dated_title("Restricted listings", F.lit(run_date))
     )
     schema = titled.schema
-    if not write_if_nonempty(titled, reports, partition_by=["report_key"], sort_by=["line_no"]):
-        return spark.createDataFrame([], schema), spark.createDataFrame([], MANIFEST_SCHEMA)
+    write_report(titled, reports, partition_by=["report_key"], sort_by=["line_no"])
     written = read_back(spark, reports, schema)
     manifest = written.groupBy("report_key", "client", "representative").agg(F.count(F.lit(1)).alias("row_count"))
     manifest = manifest.select(
@@ -169,9 +168,9 @@ def run_restricted_state_join(spark: SparkSession, root: str, run_date: dt.date
 def run_daily_summary_report(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
     """Write the day's summary report (none for an empty day) and return its rows."""
     obs, state, day = _tables(spark, root, "observations", "violation_state", run_date)
-    report = summary_report(summary_rows(obs, state, day), day)
+    report = summary_report(summary_rows(obs, state, day), day).withColumn("report_date", F.lit(day))
     out = f"{run_folder(spark, 'daily_summary_report')}/summary"
-    written = persist_and_read(spark, report, out, sort_by=["section_no", "line_no"])
+    written = persist_and_read(spark, report, out, partition_by=["report_date"], sort_by=["section_no", "line_no"])
     return written.select(*SUMMARY_COLUMNS)
 
 

@@ -11,26 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_if_nonempty(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                      sort_by: list[Column | str] | None = None, mode: str = "overwrite", fmt: str = "parquet") -> bool:
-    """Write ``df`` unless it is empty; returns whether anything was written.
+def write_report(df: DataFrame, path: str, partition_by: list[str], sort_by: list[Column | str] | None = None,
+                 mode: str = "overwrite") -> None:
+    """Write a report folder per partition key; an empty input writes no report at all.
 
-    With ``sort_by`` the rows are range-partitioned and sorted, so part files read in name
-    order give report order. Partitioned writes never create folders for empty keys.
+    Partitioned writes create no folder for a key without rows, so emptiness needs no
+    separate pass over the data. With ``sort_by`` the rows are range-partitioned and sorted,
+    so part files read in name order give report order.
     """
-    if df.isEmpty():
-        return False
     out = df
     if sort_by:
-        keys = [*(partition_by or []), *sort_by]
+        keys = [*partition_by, *sort_by]
         out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    writer = out.write.mode(mode).format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
-    return True
+    out.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
@@ -48,11 +41,9 @@ def read_back(spark: SparkSession, path: str, schema: StructType, columns: list[
     return frame.select(*(columns or schema.fieldNames()))
 
 
-def persist_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None,
+def persist_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str],
                      sort_by: list[Column | str] | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Write ``df`` (unless empty) and return it read back; an empty input gives an empty frame."""
+    """Write a partitioned report and return what was written, read back."""
     schema = df.schema
-    cols = columns or schema.fieldNames()
-    if not write_if_nonempty(df, path, partition_by=partition_by, sort_by=sort_by):
-        return spark.createDataFrame([], schema).select(*cols)
-    return read_back(spark, path, schema, cols)
+    write_report(df, path, partition_by, sort_by)
+    return read_back(spark, path, schema, columns)
