@@ -17,8 +17,13 @@ def numbered_sections(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def with_sections(rows: DataFrame, keys: list[str]) -> DataFrame:
-    sections = numbered_sections(rows, keys)
-    return rows.join(F.broadcast(sections), keys, "inner")
+    """Attach ``section_no`` to every row.
+
+    No broadcast is forced: the pair count has no fixed bound, so adaptive execution
+    broadcasts the numbered pairs only when their measured size is under the threshold and
+    keeps a shuffle join otherwise.
+    """
+    return rows.join(numbered_sections(rows, keys), keys, "inner")
 
 
 def with_line_numbers(rows: DataFrame, section_col: str, order: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from floorline.functions.groups import report_key, split_group_strict
 from floorline.functions.products import is_restricted, is_unmonitored
 from floorline.functions.severity import severity_band
 from floorline.operators.observations import dated_observations, resolve_run_date
-from floorline.operators.sections import numbered_sections, with_line_numbers
+from floorline.operators.sections import with_line_numbers, with_sections
 from floorline.operators.state import join_state, report_day
 from floorline.session import run_folder
 from floorline.sources.sinks import persist_and_read, read_back, write_report
@@ -53,10 +53,7 @@ def summary_rows(obs: DataFrame, state: DataFrame, run_date: dt.date) -> DataFra
     rows = _unrestricted_assigned(state_join(obs, state, run_date)).where(
         F.col("client").isNotNull() & F.col("representative").isNotNull()
     )
-    sections = numbered_sections(rows, ["representative", "client"])
-    return rows.join(F.broadcast(sections), ["representative", "client"]).withColumn(
-        "severity", severity_band("streak_days")
-    )
+    return with_sections(rows, ["representative", "client"]).withColumn("severity", severity_band("streak_days"))
 
 
 def summary_sections(obs: DataFrame, state: DataFrame, run_date: dt.date) -> DataFrame:

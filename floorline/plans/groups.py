@@ -49,56 +49,64 @@ def client_slugs(obs: DataFrame) -> DataFrame:
     return slugged.withColumn("shared", F.count(F.lit(1)).over(per_slug) > 1).select("client", "slug", "shared")
 
 
-def seller_group_history(obs: DataFrame) -> DataFrame:
+def seller_group_history(obs: DataFrame, blocks: int | None = None) -> DataFrame:
     """Validity intervals of each seller's group, from runs of equal group names.
 
-    Rows are ordered by date then ``obs_id``. Runs are found in two levels so that a seller
-    with a large share of all rows never becomes one window partition: within each
-    (seller, day) the change points are found over the day's rows, and across days only
-    one summary row per (seller, day) is scanned.
+    Rows are ordered by date then ``obs_id``. Runs are found in two levels so that no seller,
+    and no single seller-day, ever becomes one window partition. The rows are first
+    range-partitioned on (seller, date, ``obs_id``); range boundaries come from a sample of
+    the full key, so a hot seller-day is cut into contiguous pieces of bounded size, and the
+    partition number becomes a block key that follows the row order. Change points are found
+    inside each (seller, date, block), and across blocks only one summary row per block is
+    scanned. ``blocks`` sets the number of ranges (default: the shuffle partition count).
     """
     rows = dated_observations(obs).where(F.col("seller").isNotNull() & F.col("group_name").isNotNull()).select(
         "seller", "obs_date", "obs_id", "group_name"
     )
-    in_day = Window.partitionBy("seller", "obs_date").orderBy("obs_id", "group_name")
-    rows = rows.withColumn("_prev_in_day", F.lag("group_name").over(in_day)).withColumn(
-        "_first_in_day", F.row_number().over(in_day) == 1
+    keys = ["seller", "obs_date", "obs_id"]
+    ranged = rows.repartitionByRange(blocks, *keys) if blocks else rows.repartitionByRange(*keys)
+    rows = ranged.withColumn("_blk", F.spark_partition_id())
+    in_block = Window.partitionBy("seller", "obs_date", "_blk").orderBy("obs_id", "group_name")
+    rows = rows.withColumn("_prev_in_block", F.lag("group_name").over(in_block)).withColumn(
+        "_first_in_block", F.row_number().over(in_block) == 1
     )
-    days = rows.groupBy("seller", "obs_date").agg(
-        F.max(F.struct("obs_id", "group_name")).alias("_last")
+    across = Window.partitionBy("seller").orderBy("obs_date", "_blk")
+    summary = rows.groupBy("seller", "obs_date", "_blk").agg(F.max(F.struct("obs_id", "group_name")).alias("_last"))
+    summary = summary.select(
+        F.col("seller").alias("_b_seller"), F.col("obs_date").alias("_b_date"), F.col("_blk").alias("_b_blk"),
+        F.lag(F.col("_last.group_name")).over(across).alias("_prev_block_last"),
     )
-    by_day = Window.partitionBy("seller").orderBy("obs_date")
-    days = days.select(
-        F.col("seller").alias("_d_seller"), F.col("obs_date").alias("_d_date"),
-        F.lag(F.col("_last.group_name")).over(by_day).alias("_prev_day_last"),
+    same_block = (
+        (F.col("seller") == F.col("_b_seller")) & (F.col("obs_date") == F.col("_b_date")) & (F.col("_blk") == F.col("_b_blk"))
     )
-    rows = rows.join(days, (rows["seller"] == days["_d_seller"]) & (rows["obs_date"] == days["_d_date"])).drop(
-        "_d_seller", "_d_date"
-    )
-    prev = F.when(F.col("_first_in_day"), F.col("_prev_day_last")).otherwise(F.col("_prev_in_day"))
+    rows = rows.join(summary, same_block).drop("_b_seller", "_b_date", "_b_blk")
+    prev = F.when(F.col("_first_in_block"), F.col("_prev_block_last")).otherwise(F.col("_prev_in_block"))
     rows = rows.withColumn("_start", prev.isNull() | (prev != F.col("group_name")))
-    # Within the day, each row belongs to the latest start at or before it.
-    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Within the block, each row belongs to the latest start at or before it.
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn(
-        "_day_run", F.max(F.when(F.col("_start"), F.struct("obs_id", "group_name"))).over(upto)
+        "_block_run", F.max(F.when(F.col("_start"), F.struct("obs_id", "group_name"))).over(upto)
     )
-    # Rows before the day's first start continue the last run started on an earlier day:
-    # carry the latest start over the per-(seller, day) summary, days without starts included.
-    day_starts = rows.groupBy("seller", "obs_date").agg(
+    # Rows before the block's first start continue the last run started in an earlier block:
+    # carry the latest start over the per-block summary, blocks without starts included.
+    block_starts = rows.groupBy("seller", "obs_date", "_blk").agg(
         F.max(F.when(F.col("_start"), F.struct("obs_id", "group_name"))).alias("_last_start")
     )
-    earlier = Window.partitionBy("seller").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = F.when(
         F.col("_last_start").isNotNull(),
         F.struct(F.col("obs_date").alias("d"), F.col("_last_start.obs_id").alias("s")),
     )
-    carry = day_starts.select(
-        F.col("seller").alias("_c_seller"), F.col("obs_date").alias("_c_date"),
+    carry = block_starts.select(
+        F.col("seller").alias("_c_seller"), F.col("obs_date").alias("_c_date"), F.col("_blk").alias("_c_blk"),
         F.last(carried, ignorenulls=True).over(earlier).alias("_carry"),
     )
-    full = rows.join(carry, (rows["seller"] == carry["_c_seller"]) & (rows["obs_date"] == carry["_c_date"]))
-    run_date = F.when(F.col("_day_run").isNotNull(), F.col("obs_date")).otherwise(F.col("_carry.d"))
-    run_id = F.when(F.col("_day_run").isNotNull(), F.col("_day_run.obs_id")).otherwise(F.col("_carry.s"))
+    same_carry = (
+        (F.col("seller") == F.col("_c_seller")) & (F.col("obs_date") == F.col("_c_date")) & (F.col("_blk") == F.col("_c_blk"))
+    )
+    full = rows.join(carry, same_carry)
+    run_date = F.when(F.col("_block_run").isNotNull(), F.col("obs_date")).otherwise(F.col("_carry.d"))
+    run_id = F.when(F.col("_block_run").isNotNull(), F.col("_block_run.obs_id")).otherwise(F.col("_carry.s"))
     runs = full.groupBy("seller", run_date.alias("valid_from"), run_id.alias("_run_id")).agg(
         F.first("group_name").alias("group_name"), F.count(F.lit(1)).alias("row_count")
     )
