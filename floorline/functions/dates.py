@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 # ISO calendar date.
 ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Unicode white space: tab to carriage return, space, next line, no-break space, ogham space
+# mark, en quad to hair space, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space (the set Java's \s matches in Unicode mode).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x20\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -23,25 +31,24 @@ def _col(c: Column | str) -> Column:
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode white space included.
 
-    Spark's ``trim`` only removes U+0020; ``(?U)\\s`` also covers tabs, no-break spaces and
-    the other Unicode space characters.
+    Spark's ``trim`` only removes U+0020; this strips every character of ``WHITE_SPACE``
+    (tabs, no-break spaces and the other Unicode space characters) with a plain character
+    scan, no regular expression.
     """
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_day_first(text: Column | str) -> Column:
     """Read stored date text as a calendar date, day first, else ISO.
 
     The text is trimmed first. Anything that does not name an existing day (day 32,
-    31/02, empty text, other forms) becomes NULL instead of raising under ANSI mode.
+    31/02, empty text, other forms) becomes NULL instead of raising under ANSI mode. The
+    pattern test only guards the shape (four-digit year, digits only); the calendar check
+    is Spark's strict date parser, so every row costs one match and one parse.
     """
     t = strip_ws(text)
-    day = F.regexp_extract(t, DAY_FIRST_PATTERN, 1)
-    month = F.regexp_extract(t, DAY_FIRST_PATTERN, 2)
-    year = F.regexp_extract(t, DAY_FIRST_PATTERN, 3)
-    iso_text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
     return (
-        F.when(t.rlike(DAY_FIRST_PATTERN), F.try_to_date(iso_text, "yyyy-MM-dd"))
+        F.when(t.rlike(DAY_FIRST_PATTERN), F.try_to_date(t, "d/M/yyyy"))
         .when(t.rlike(ISO_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
     )
 
