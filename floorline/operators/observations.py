@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from floorline.functions.dates import parse_day_first
 
@@ -15,7 +16,18 @@ def typed_observations(raw: DataFrame, date_col: str = "obs_date") -> tuple[Data
 
     The rejects keep ``obs_id`` (when the table has one) and the raw date text, so an
     unparsable row can be traced back and fixed upstream.
+
+    A column that is already a date (the date-partitioned history) is used as it is: nothing
+    is parsed, and a later filter on the date stays a partition filter, so a one-day job
+    reads one partition instead of the whole history.
     """
+    if isinstance(raw.schema[date_col].dataType, DateType):
+        keep = [c for c in ("obs_id",) if c in raw.columns]
+        rejects = raw.where(F.col(date_col).isNull()).select(
+            *keep, F.col(date_col).cast("string").alias(f"{date_col}_raw"),
+            *[c for c in raw.columns if c not in keep + [date_col]],
+        )
+        return raw.where(F.col(date_col).isNotNull()), rejects
     parsed = raw.withColumn("_parsed_date", parse_day_first(F.col(date_col)))
     dated = (
         parsed.where(F.col("_parsed_date").isNotNull())

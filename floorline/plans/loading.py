@@ -82,6 +82,10 @@ def ingest_snapshots(spark: SparkSession, raw: DataFrame, history_path: str, day
     a day again replaces exactly that day, and other days are untouched. The write commits
     atomically per job, so a stopped run is repaired by running it again; repeats in
     ``days`` are harmless. Returns the days requested, sorted and distinct.
+
+    Rows are range-partitioned on (date, ``obs_id``) before the write, so every task holds a
+    bounded, contiguous slice and writes files for one or two days; a day with a large share
+    of all rows is spread over many tasks instead of landing in one.
     """
     dated = dated_observations(raw).select(*OBS_COLUMNS)
     wanted = sorted(set(days)) if days is not None else None
@@ -90,7 +94,7 @@ def ingest_snapshots(spark: SparkSession, raw: DataFrame, history_path: str, day
             return []
         dated = dated.where(F.col("obs_date").isin(wanted))
     (
-        dated.repartition("obs_date")
+        dated.repartitionByRange("obs_date", "obs_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("obs_date")

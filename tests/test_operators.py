@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import itertools
 import os
 import random
@@ -13,8 +15,10 @@ import pytest
 from floorline.operators.attribution import with_filled_group
 from floorline.operators.islands import with_island
 from floorline.operators.observations import dated_observations, with_irregular
+from floorline.operators.state import report_day
 from floorline.plans.analytics import approx_listings_per_client, price_gap_quantiles
 from floorline.plans.groups import seller_group_history
+from floorline.plans.loading import ingest_snapshots, read_history
 from floorline.sources.schemas import OBSERVATIONS
 from floorline.sources.tables import read_table
 
@@ -198,3 +202,22 @@ def test_approx_listings_per_client_on_the_tables(spark, data_dir):
         .collect()
     )
     check_distinct_estimates(got, {(r["client"], r["m"]): r["n"] for r in exact_rows})
+
+
+def test_one_day_on_the_partitioned_history_reads_one_partition(spark, tmp_path):
+    rows = [obs_row(listing=f"L{i}", day=day) for i, day in enumerate(
+        ["01/03/2024", "2/3/2024", " 02/03/2024", "2024-03-02", "03/03/2024", "31/02/2024", None] * 3
+    )]
+    raw = frame(spark, rows)
+    history = str(tmp_path / "history")
+    ingest_snapshots(spark, raw, history)
+    day = dt.date(2024, 3, 2)
+    one_day = report_day(dated_observations(read_history(spark, history)), day)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        one_day.explain()
+    scan = next(line for line in plan.getvalue().splitlines() if "FileScan" in line)
+    assert "PartitionFilters: [isnotnull(obs_date" in scan and "= 2024-03-02" in scan
+    from_raw = report_day(dated_observations(raw), day)
+    assert sorted(r["obs_id"] for r in one_day.collect()) == sorted(r["obs_id"] for r in from_raw.collect())
+    assert one_day.count() == 9
