@@ -26,7 +26,32 @@ def with_sections(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(numbered_sections(rows, keys), keys, "inner")
 
 
-def with_line_numbers(rows: DataFrame, section_col: str, order: list[str]) -> DataFrame:
-    """Position of each row inside its section (1-based), in a stable order."""
-    w = Window.partitionBy(section_col).orderBy(*order)
-    return rows.withColumn("line_no", F.row_number().over(w))
+def with_line_numbers(rows: DataFrame, section_col: str, order: list[str], blocks: int | None = None) -> DataFrame:
+    """Position of each row inside its section (1-based), in a stable order.
+
+    Numbered in two levels so that a section holding most of the rows is never one task.
+    The rows are range-partitioned on the section and ``order`` keys (boundaries sampled
+    from the full key, so a large section is cut into contiguous pieces) and the partition
+    number becomes a block key. Rows are numbered inside each (section, block); each block
+    then adds the row count of the section's earlier blocks, from a summary of one row per
+    block. ``blocks`` sets the number of ranges (default: the shuffle partition count).
+    ``order`` should make the order total, or equal keys take an arbitrary order.
+    """
+    keys = [section_col, *order]
+    ranged = rows.repartitionByRange(blocks, *keys) if blocks else rows.repartitionByRange(*keys)
+    ranged = ranged.withColumn("_line_blk", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local_line", F.row_number().over(Window.partitionBy(section_col, "_line_blk").orderBy(*order))
+    )
+    earlier = Window.partitionBy(section_col).orderBy("_line_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(section_col, "_line_blk")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select(
+            F.col(section_col).alias("_off_section"), F.col("_line_blk").alias("_off_blk"),
+            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        )
+    )
+    same = local[section_col].eqNullSafe(offsets["_off_section"]) & (local["_line_blk"] == offsets["_off_blk"])
+    numbered = local.join(offsets, same, "inner").withColumn("line_no", (F.col("_offset") + F.col("_local_line")).cast("int"))
+    return numbered.select(*rows.columns, "line_no")

@@ -221,3 +221,26 @@ def test_one_day_on_the_partitioned_history_reads_one_partition(spark, tmp_path)
     from_raw = report_day(dated_observations(raw), day)
     assert sorted(r["obs_id"] for r in one_day.collect()) == sorted(r["obs_id"] for r in from_raw.collect())
     assert one_day.count() == 9
+
+
+@pytest.mark.parametrize("blocks", [1, 5, 30])
+def test_line_numbers_run_on_across_blocks_of_a_large_section(spark, blocks):
+    from floorline.operators.sections import with_line_numbers
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(300):
+        section = 1 if i < 250 else rnd.choice([2, 3])
+        rows.append((section, rnd.choice(["Widget", "Gadget", None]), rnd.choice(["s1", "s2", None]), i))
+    df = spark.createDataFrame(rows, "section_no int, product string, seller string, obs_id long")
+    got = {r["obs_id"]: r["line_no"] for r in with_line_numbers(df, "section_no", ["product", "seller", "obs_id"], blocks).collect()}
+
+    def key(r):
+        # Ascending with NULLs first, as Spark orders them.
+        return tuple((v is not None, v) for v in (r[1], r[2], r[3]))
+
+    want = {}
+    for section in {r[0] for r in rows}:
+        for n, r in enumerate(sorted((r for r in rows if r[0] == section), key=key), start=1):
+            want[r[3]] = n
+    assert got == want
