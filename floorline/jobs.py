@@ -29,6 +29,7 @@ JOBS: dict[str, Runner] = {
     "daily_summary_report": daily.run_daily_summary_report,
     "summary_sections": daily.run_summary_sections,
     "unassigned_violations": daily.run_unassigned_violations,
+    "client_severity_mix": daily.run_client_severity_mix,
     "restricted_client_reports": daily.run_restricted_client_reports,
     "client_report_manifest": daily.run_client_report_manifest,
     "observation_load": loading.run_observation_load,

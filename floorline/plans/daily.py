@@ -63,6 +63,22 @@ def summary_sections(obs: DataFrame, state: DataFrame, run_date: dt.date) -> Dat
     ).select("representative", "client", "section_no", "row_count", "listings")
 
 
+def client_severity_mix(obs: DataFrame, state: DataFrame, run_date: dt.date) -> DataFrame:
+    """Per summary section, how many of the day's report lines fall in each severity band.
+
+    The roll-up a manager reads before the per-listing report: one row per (representative,
+    client) section, counted with map-side combinable conditional counts.
+    """
+    sev = F.col("severity")
+    return summary_rows(obs, state, run_date).groupBy("representative", "client", "section_no").agg(
+        F.count_if(sev == "green").alias("green_rows"),
+        F.count_if(sev == "orange").alias("orange_rows"),
+        F.count_if(sev == "red").alias("red_rows"),
+        F.count_if(sev.isNull()).alias("unbanded_rows"),
+        F.count(F.lit(1)).alias("row_count"),
+    )
+
+
 def unassigned_violations(obs: DataFrame, state: DataFrame, run_date: dt.date) -> DataFrame:
     """State-listed unrestricted rows of the day that the summary drops for lack of a group split."""
     rows = _unrestricted_assigned(state_join(obs, state, run_date)).where(F.col("client").isNull())
@@ -176,6 +192,11 @@ def run_summary_sections(spark: SparkSession, root: str, run_date: dt.date | Non
     return summary_sections(obs, state, day)
 
 
+def run_client_severity_mix(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
+    obs, state, day = _tables(spark, root, "observations", "violation_state", run_date)
+    return client_severity_mix(obs, state, day)
+
+
 def run_unassigned_violations(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
     obs, state, day = _tables(spark, root, "observations", "violation_state", run_date)
     return unassigned_violations(obs, state, day)
