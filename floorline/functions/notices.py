@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from floorline.functions.dates import format_day_first
+from floorline.functions.dates import format_day_first, strip_ws
 from floorline.functions.text import html_escape
 
 
@@ -34,3 +34,17 @@ def render_subject(template: str, placeholder: str, run_date: Column) -> Column:
 def render_body(template: str, placeholder: str, client: Column) -> Column:
     """HTML body with the HTML-escaped client name in place of the placeholder."""
     return F.replace(F.lit(template), F.lit(placeholder), html_escape(client))
+
+
+# Marker that opens the client banner of a restricted report.
+CLIENT_MARKER = "Cliente:"
+
+
+def client_from_label(label: Column | str, marker: str = CLIENT_MARKER) -> Column:
+    """The client named by a report banner: the stripped text after the last ``marker``.
+
+    NULL when the label is NULL or lacks the marker, so a banner that names no client is
+    never mistaken for one that names an empty client.
+    """
+    c = F.col(label) if isinstance(label, str) else label
+    return F.when(c.contains(marker), strip_ws(F.substring_index(c, marker, -1)))

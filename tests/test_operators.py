@@ -244,3 +244,12 @@ def test_line_numbers_run_on_across_blocks_of_a_large_section(spark, blocks):
         for n, r in enumerate(sorted((r for r in rows if r[0] == section), key=key), start=1):
             want[r[3]] = n
     assert got == want
+
+
+def test_client_is_read_back_from_its_banner_label(spark):
+    from floorline.functions.notices import client_from_label
+
+    labels = ["Cliente: Loja Mix", "Cliente:\tÁudio Express/ME ", "Cliente: A Cliente: B", "Cliente:", "Loja Mix", None]
+    df = spark.createDataFrame([(x,) for x in labels], "label string")
+    got = [r[0] for r in df.select(client_from_label("label")).collect()]
+    assert got == ["Loja Mix", "Áudio Express/ME", "B", "", None, None]
