@@ -53,6 +53,7 @@ JOBS: dict[str, Runner] = {
     "price_gap_quantiles": analytics.run_price_gap_quantiles,
     "listing_time_online": analytics.run_listing_time_online,
     "restricted_exposure_by_seller": analytics.run_restricted_exposure_by_seller,
+    "restricted_relisting": analytics.run_restricted_relisting,
     "daily_compliance_rates": analytics.run_daily_compliance_rates,
     "client_violation_counts": analytics.run_client_violation_counts,
     "seller_violation_history": analytics.run_seller_violation_history,

@@ -80,6 +80,33 @@ def restricted_exposure_by_seller(restricted_obs: DataFrame) -> DataFrame:
     )
 
 
+def restricted_relisting(restricted_obs: DataFrame, min_missed: int = 1) -> DataFrame:
+    """Restricted listings that come back on sale after missing at least ``min_missed`` snapshot days.
+
+    Snapshot days are the distinct dates present in the table; a calendar day without any
+    rows breaks nothing. Each return gives one row: the day last seen before the gap, the
+    day of return and how many snapshot days were missed. The dates are numbered in one
+    ordered window over a calendar-bounded table (one row per day), broadcast to the
+    per-(listing, day) rows, and each listing's window is bounded by its days on sale.
+    """
+    dated = dated_observations(restricted_obs)
+    snapshots = dated.select("obs_date").distinct().withColumn(
+        "snap_no", F.row_number().over(Window.orderBy("obs_date"))
+    )
+    on_sale = dated.where(is_restricted("product") & F.col("listing_id").isNotNull()).select(
+        "listing_id", "obs_date"
+    ).distinct()
+    numbered = on_sale.join(F.broadcast(snapshots), "obs_date")
+    w = Window.partitionBy("listing_id").orderBy("snap_no")
+    seq = numbered.select(
+        "listing_id",
+        F.lag("obs_date").over(w).alias("last_seen_before"),
+        F.col("obs_date").alias("returned_on"),
+        (F.col("snap_no") - F.lag("snap_no").over(w) - 1).cast("bigint").alias("missed_snapshots"),
+    )
+    return seq.where(F.col("missed_snapshots") >= min_missed)
+
+
 def daily_compliance_rates(obs: DataFrame) -> DataFrame:
     """Per day: listings observed, listings under the floor and their share."""
     rows = dated_observations(obs).where(F.col("listing_id").isNotNull())
@@ -246,6 +273,10 @@ def run_restricted_exposure_by_seller(spark: SparkSession, root: str) -> DataFra
     return restricted_exposure_by_seller(read_table(spark, root, "restricted_observations"))
 
 
+def run_restricted_relisting(spark: SparkSession, root: str) -> DataFrame:
+    return restricted_relisting(read_table(spark, root, "restricted_observations"))
+
+
 def run_daily_compliance_rates(spark: SparkSession, root: str) -> DataFrame:
     return daily_compliance_rates(_obs(spark, root))
 
