@@ -72,6 +72,7 @@ JOBS: dict[str, Runner] = {
     "notification_outbox": notices.run_notification_outbox,
     "notice_escalation": notices.run_notice_escalation,
     "notice_effectiveness": notices.run_notice_effectiveness,
+    "notice_response_times": notices.run_notice_response_times,
     "ledger_boilerplate_filter": ledger.run_ledger_boilerplate_filter,
     "ledger_record_assembly": ledger.run_ledger_record_assembly,
     "ledger_field_parse": ledger.run_ledger_field_parse,

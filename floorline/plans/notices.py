@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorline.functions.dates import strip_ws
@@ -141,12 +141,50 @@ def notice_effectiveness(notice_log: DataFrame, obs: DataFrame) -> DataFrame:
     )
 
 
+def notice_response_times(notice_log: DataFrame, obs: DataFrame) -> DataFrame:
+    """For each first notice, the first later day the listing was seen with no row under its floor.
+
+    ``complied_on`` is NULL, and so is ``days_to_comply``, while the listing has not been
+    seen compliant after the notice's calendar day. Observations are first reduced to one
+    row per (listing, day) saying whether any row was under the floor; compliant days and
+    notices are then merged into one sequence per listing, and each notice takes the
+    earliest compliant day after it from a forward-looking window. The window runs over a
+    listing's days and notices, never over its raw rows, and no notice is paired with every
+    day of its listing.
+    """
+    firsts = notice_log.where(F.col("level") == 1).select("listing_id", "sent_at").distinct()
+    days = (
+        dated_observations(obs).where(F.col("listing_id").isNotNull())
+        .groupBy("listing_id", "obs_date").agg(F.max(below_floor()).alias("_any_under"))
+    )
+    compliant = days.where(~F.col("_any_under")).select(
+        "listing_id", F.col("obs_date").alias("_day"), F.lit(0).alias("_kind"),
+        F.lit(None).cast("timestamp_ntz").alias("sent_at"),
+    )
+    notices = firsts.select("listing_id", F.to_date("sent_at").alias("_day"), F.lit(1).alias("_kind"), "sent_at")
+    # On the notice's own day the compliant row sorts first, so only later days are seen.
+    later = Window.partitionBy("listing_id").orderBy("_day", "_kind").rowsBetween(
+        Window.currentRow, Window.unboundedFollowing
+    )
+    seq = compliant.unionByName(notices).withColumn(
+        "complied_on", F.min(F.when(F.col("_kind") == 0, F.col("_day"))).over(later)
+    )
+    return seq.where(F.col("_kind") == 1).select(
+        "listing_id", "sent_at", "complied_on",
+        F.datediff("complied_on", "_day").cast("int").alias("days_to_comply"),
+    )
+
+
 def end_of_latest_day(obs: DataFrame) -> dt.datetime:
     """Midnight after the latest observed day: the default moment notices are judged at."""
     last = latest_date(dated_observations(obs))
     return dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
 
 
+def run_notice_response_times(spark: SparkSession, root: str) -> DataFrame:
+    return notice_response_times(read_table(spark, root, "notice_log"), read_table(spark, root, "observations"))
+
+
 def run_recipient_address_lists(spark: SparkSession, root: str) -> DataFrame:
     return recipient_address_lists(read_table(spark, root, "recipients"))
 

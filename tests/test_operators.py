@@ -253,3 +253,37 @@ def test_client_is_read_back_from_its_banner_label(spark):
     df = spark.createDataFrame([(x,) for x in labels], "label string")
     got = [r[0] for r in df.select(client_from_label("label")).collect()]
     assert got == ["Loja Mix", "Áudio Express/ME", "B", "", None, None]
+
+
+def test_response_time_counts_only_compliant_days_after_the_notice_day(spark):
+    from floorline.plans.notices import notice_response_times
+    from floorline.sources.schemas import NOTICE_LOG
+
+    rows = [
+        obs_row(listing="A", day="01/03/2024", price="13.00", obs_id=1),
+        obs_row(listing="A", day="02/03/2024", price="9.00", obs_id=2),
+        obs_row(listing="A", day="02/03/2024", price="13.00", obs_id=3),
+        obs_row(listing="A", day="04/03/2024", price="13.00", obs_id=4),
+        obs_row(listing="A", day="07/03/2024", price=None, obs_id=5),
+        obs_row(listing="B", day="01/03/2024", price="9.00", obs_id=6),
+    ]
+    at = dt.datetime
+    # Made-up notice log: addresses are placeholders for the test.
+    log = [
+        ("A", 1, at(2024, 3, 1, 9, 0), "ops@example.test"),
+        ("A", 1, at(2024, 3, 1, 9, 0), "ops@example.test"),
+        ("A", 1, at(2024, 3, 4, 18, 0), "ops@example.test"),
+        ("A", 2, at(2024, 3, 3, 9, 0), "ops@example.test"),
+        ("B", 1, at(2024, 3, 1, 9, 0), "ops@example.test"),
+        ("Z", 1, at(2024, 3, 1, 9, 0), "ops@example.test"),
+    ]
+    got = notice_response_times(spark.createDataFrame(log, NOTICE_LOG), frame(spark, rows)).collect()
+    got = {(r["listing_id"], r["sent_at"]): (r["complied_on"], r["days_to_comply"]) for r in got}
+    assert got == {
+        # Day 2 mixes a row under the floor with a compliant one, so day 4 is the first clean day.
+        ("A", at(2024, 3, 1, 9, 0)): (dt.date(2024, 3, 4), 3),
+        # The notice's own day does not count; a NULL price is compliant.
+        ("A", at(2024, 3, 4, 18, 0)): (dt.date(2024, 3, 7), 3),
+        ("B", at(2024, 3, 1, 9, 0)): (None, None),
+        ("Z", at(2024, 3, 1, 9, 0)): (None, None),
+    }
