@@ -1,9 +1,12 @@
-"""Connected components of a bipartite graph by iterative min-label propagation.
+"""Connected components of a bipartite graph, by alternating large-star and small-star rounds.
 
-Each round sends the smallest left-node label across every edge to the right nodes and back.
-A round is two shuffled aggregations over the edge list (mins combine map-side, so a hub
-node costs one partial row per task). Labels are checkpointed every round, so the lineage
-stays short and a lost executor only recomputes the current round.
+The algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
+rewrites the edge list until every component is a star around its smallest node. Each
+operation is a grouped minimum (combined map-side, so a hub node costs one partial row per
+task) and an equi-join back onto the edges. It converges in O(log^2 n) rounds whatever the
+graph's diameter, so a long chain of linked nodes needs no more rounds than a compact one,
+and it runs until the edge list stops changing, with no round limit. Edges are checkpointed
+every round, so lineage stays short and a lost executor only recomputes the current round.
 """
 
 from __future__ import annotations
@@ -11,23 +14,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Tags that keep left and right node names apart in one node space.
+LEFT_TAG = "L\x1f"
+RIGHT_TAG = "R\x1f"
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
+
+def _neighbours(edges: DataFrame) -> DataFrame:
+    """Both directions of every undirected edge ``(_a, _b)`` as ``(_u, _v)``."""
+    forward = edges.select(F.col("_a").alias("_u"), F.col("_b").alias("_v"))
+    backward = edges.select(F.col("_b").alias("_u"), F.col("_a").alias("_v"))
+    return forward.unionByName(backward)
+
+
+def _star(edges: DataFrame, large: bool) -> DataFrame:
+    """One large-star (``large``) or small-star round.
+
+    Large-star links every neighbour larger than a node to the smallest of the node and its
+    neighbours. Small-star links the node and its neighbours not larger than it to the
+    smallest of them.
+    """
+    nb = _neighbours(edges)
+    side = nb.where(F.col("_v") > F.col("_u")) if large else nb.where(F.col("_v") <= F.col("_u"))
+    smallest = nb if large else side
+    mins = smallest.groupBy("_u").agg(F.least(F.min("_v"), F.col("_u")).alias("_m"))
+    linked = side.join(mins, "_u").select(F.col("_v").alias("_a"), F.col("_m").alias("_b"))
+    if not large:
+        linked = linked.unionByName(mins.select(F.col("_u").alias("_a"), F.col("_m").alias("_b")))
+    return linked.where(F.col("_a") != F.col("_b")).distinct()
+
+
+def _same(a: DataFrame, b: DataFrame) -> bool:
+    return a.subtract(b).isEmpty() and b.subtract(a).isEmpty()
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(left, component)`` where component is the smallest left value in the component.
 
-    ``edges`` holds distinct non-NULL ``(left, right)`` pairs. Stops when no label changes.
+    ``edges`` holds non-NULL ``(left, right)`` pairs; repeats are harmless.
     """
-    e = edges.select(F.col(left).alias("_l"), F.col(right).alias("_r")).distinct().checkpoint()
-    labels = e.groupBy("_l").agg(F.min("_l").alias("_label")).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = e.join(labels, "_l").groupBy("_r").agg(F.min("_label").alias("_rlabel"))
-        new_labels = (
-            e.join(right_labels, "_r").groupBy("_l").agg(F.min("_rlabel").alias("_label")).checkpoint()
-        )
-        changed = new_labels.join(labels.withColumnRenamed("_label", "_old"), "_l").where(
-            F.col("_label") != F.col("_old")
-        )
-        labels = new_labels
-        if changed.isEmpty():
+    tagged = edges.select(
+        F.concat(F.lit(LEFT_TAG), F.col(left)).alias("_a"), F.concat(F.lit(RIGHT_TAG), F.col(right)).alias("_b")
+    ).distinct().checkpoint()
+    current = tagged
+    while True:
+        nxt = _star(_star(current, large=True), large=False).checkpoint()
+        if _same(current, nxt):
             break
-    return labels.select(F.col("_l").alias(left), F.col("_label").alias("component"))
+        current = nxt
+    # Every component is now a star around its smallest node: a node's label is the
+    # smallest of itself and its neighbours.
+    labels = _neighbours(current).groupBy("_u").agg(F.least(F.min("_v"), F.col("_u")).alias("_label"))
+    lefts = labels.where(F.col("_u").startswith(LEFT_TAG)).select(
+        F.expr(f"substring(_u, {len(LEFT_TAG) + 1})").alias(left), "_label"
+    )
+    component = lefts.groupBy("_label").agg(F.min(left).alias("component"))
+    return lefts.join(component, "_label").select(left, "component")

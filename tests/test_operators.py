@@ -287,3 +287,33 @@ def test_response_time_counts_only_compliant_days_after_the_notice_day(spark):
         ("B", at(2024, 3, 1, 9, 0)): (None, None),
         ("Z", at(2024, 3, 1, 9, 0)): (None, None),
     }
+
+
+def union_find_components(pairs):
+    """(left, smallest left in its component) by union-find in plain Python."""
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        parent[find(("L", a))] = find(("R", b))
+    members = {}
+    for a, _ in pairs:
+        members.setdefault(find(("L", a)), set()).add(a)
+    return {a: min(group) for group in members.values() for a in group}
+
+
+def test_components_of_a_long_chain_and_a_hub_match_union_find(spark):
+    from floorline.operators.components import bipartite_components
+
+    # A chain s000 - c000 - s001 - c001 - ... is the worst case for label propagation.
+    pairs = [(f"s{i:03d}", f"c{i:03d}") for i in range(120)] + [(f"s{i + 1:03d}", f"c{i:03d}") for i in range(119)]
+    # A hub client shared by many sellers, a repeated pair, and a seller named like a client.
+    pairs += [(f"h{i:03d}", "hub") for i in range(50)] + [("h000", "hub"), ("c000", "lonely")]
+    df = spark.createDataFrame(pairs, "seller string, client string")
+    got = {r["seller"]: r["component"] for r in bipartite_components(df, "seller", "client").collect()}
+    assert got == union_find_components(pairs)
