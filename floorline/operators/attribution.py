@@ -17,12 +17,27 @@ from pyspark.sql import functions as F
 from floorline.functions.groups import split_group_lenient, split_group_strict
 
 
+def _per_group_day(dated: DataFrame) -> DataFrame:
+    """One row per (seller, day, group name) with its highest ``obs_id``; NULL sellers dropped.
+
+    Grouping on the text and keeping only a numeric maximum lets Spark use a hash aggregate
+    that combines map-side, where a maximum over a struct holding text would be planned as
+    a sort-based aggregate sorting every raw row. Anything later that needs the struct runs
+    on this reduction, whose size is bounded by the groups a seller uses per day.
+    """
+    return (
+        dated.where(F.col("seller").isNotNull())
+        .groupBy("seller", "obs_date", "group_name")
+        .agg(F.max("obs_id").alias("_max_id"))
+    )
+
+
 def seller_day_groups(dated: DataFrame) -> DataFrame:
     """One row per (seller, obs_date) with ``filled_group``, the as-of group for that day."""
     day = (
-        dated.where(F.col("seller").isNotNull())
+        _per_group_day(dated)
         .groupBy("seller", "obs_date")
-        .agg(F.max(F.when(F.col("group_name").isNotNull(), F.struct("obs_id", "group_name"))).alias("_best"))
+        .agg(F.max(F.when(F.col("group_name").isNotNull(), F.struct("_max_id", "group_name"))).alias("_best"))
     )
     upto = Window.partitionBy("seller").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return day.select(
@@ -49,13 +64,11 @@ def with_filled_group(rows: DataFrame, history: DataFrame | None = None) -> Data
 def latest_group_per_seller(dated: DataFrame) -> DataFrame:
     """Each seller's newest group: that of its latest dated row, then highest ``obs_id``.
 
-    The newest group may be NULL. The aggregate is a plain max over a struct, so it combines
-    map-side and a hot seller costs one partial row per task.
+    The newest group may be NULL. Rows are first reduced by a hash aggregate to one per
+    (seller, day, group); the max over a struct then runs on that reduction only.
     """
-    latest = (
-        dated.where(F.col("seller").isNotNull())
-        .groupBy("seller")
-        .agg(F.max(F.struct("obs_date", "obs_id", "group_name")).alias("_latest"))
+    latest = _per_group_day(dated).groupBy("seller").agg(
+        F.max(F.struct("obs_date", "_max_id", "group_name")).alias("_latest")
     )
     return latest.select(
         "seller",
