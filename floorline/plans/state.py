@@ -43,10 +43,13 @@ def attributed_open_violations(obs: DataFrame, run_date: dt.date) -> DataFrame:
     """Open streaks with the seller and as-of group of the listing's latest row up to run_date."""
     dated = dated_observations(obs).where(F.col("obs_date") <= F.lit(run_date))
     streaks = open_streaks(dated, run_date)
+    # Hash-reduce to one row per (listing, day, seller) first; the struct maximum, which
+    # Spark plans as a sort-based aggregate, then runs on that reduction only.
     latest = (
         dated.where(F.col("listing_id").isNotNull())
+        .groupBy("listing_id", "obs_date", "seller").agg(F.max("obs_id").alias("_max_id"))
         .groupBy("listing_id")
-        .agg(F.max(F.struct("obs_date", "obs_id", "seller")).alias("_last"))
+        .agg(F.max(F.struct("obs_date", "_max_id", "seller")).alias("_last"))
         .select(F.col("listing_id").alias("_last_listing"), F.col("_last.obs_date").alias("_last_date"),
                 F.col("_last.seller").alias("seller"))
     )
