@@ -59,19 +59,22 @@ def number_records(kept: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
 
 
 def assemble_records(numbered: DataFrame) -> DataFrame:
-    """One row per record: opening line, stripped continuation lines joined by spaces, line count."""
-    is_open = F.col("line_no") == F.col("record_line")
+    """One row per record: opening line, stripped continuation lines joined by spaces, line count.
+
+    The opening line has the record's smallest line number, so it is the first element of
+    the record's sorted line list. Keeping it in that list rather than taking it with a
+    separate text maximum leaves only ``collect_list`` and ``count``, which Spark runs as a
+    hash-based object aggregate instead of sorting every line.
+    """
     grouped = numbered.groupBy("source_file", "record_line").agg(
-        F.max(F.when(is_open, F.col("line"))).alias("_opening"),
-        F.sort_array(
-            F.collect_list(F.when(~is_open, F.struct(F.col("line_no"), strip_ws("line").alias("text"))))
-        ).alias("_rest"),
+        F.sort_array(F.collect_list(F.struct(F.col("line_no"), F.col("line")))).alias("_lines"),
         F.count(F.lit(1)).cast("int").alias("lines"),
     )
-    continuation = F.array_join(F.transform("_rest", lambda x: x["text"]), " ")
+    rest = F.transform(F.slice("_lines", 2, F.size("_lines")), lambda x: strip_ws(x["line"]))
+    continuation = F.array_join(rest, " ")
     return grouped.select(
         "source_file", F.col("record_line").alias("line_no"),
-        F.concat(F.col("_opening"), F.lit(" "), continuation).alias("record"),
+        F.concat(F.col("_lines")[0]["line"], F.lit(" "), continuation).alias("record"),
         continuation.alias("continuation"), "lines",
     )
 
