@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from floorline.functions.dates import parse_day_first
 from floorline.functions.groups import split_group_lenient
 from floorline.functions.products import is_restricted, is_unmonitored
-from floorline.operators.islands import with_island
+from floorline.operators.islands import listing_days
 from floorline.operators.observations import (
     below_floor,
     dated_observations,
@@ -134,8 +134,17 @@ def client_violation_counts(obs: DataFrame, run_date: dt.date) -> DataFrame:
 def seller_violation_history(obs: DataFrame) -> DataFrame:
     """Per seller over all history: listings, violating listings, violation rows, streaks, longest."""
     rows = dated_observations(obs).where(F.col("seller").isNotNull() & F.col("listing_id").isNotNull())
-    flagged = with_island(with_irregular(rows))
-    per_island = flagged.groupBy("seller", "listing_id", "island").agg(F.count_if(is_violation()).alias("_v"))
+    flagged = with_irregular(rows)
+    # Islands are per (listing, day), so raw rows are reduced to one row per (seller, listing,
+    # day) before the island join; the join moves summaries, never raw rows.
+    per_day = flagged.groupBy("seller", "listing_id", "obs_date").agg(F.count_if(is_violation()).alias("_day_v"))
+    islands = listing_days(flagged).select(
+        F.col("listing_id").alias("_i_listing"), F.col("obs_date").alias("_i_date"), "island"
+    )
+    located = per_day.join(
+        islands, (per_day["listing_id"] == islands["_i_listing"]) & (per_day["obs_date"] == islands["_i_date"])
+    )
+    per_island = located.groupBy("seller", "listing_id", "island").agg(F.sum("_day_v").alias("_v"))
     return per_island.groupBy("seller").agg(
         F.countDistinct("listing_id").alias("listings"),
         F.countDistinct(F.when(F.col("_v") > 0, F.col("listing_id"))).alias("violating_listings"),
