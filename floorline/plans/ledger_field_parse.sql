@@ -12,5 +12,5 @@ SELECT source_file, line_no, CASE WHEN ok THEN 'ok' ELSE 'reject' END AS status,
        CASE WHEN ok THEN g.unit END AS business_unit,
        CASE WHEN ok THEN TRY_CAST(replace(replace(g.deb, '.', ''), ',', '.') AS DECIMAL(18,2)) END AS debit,
        CASE WHEN ok THEN TRY_CAST(replace(replace(g.cred, '.', ''), ',', '.') AS DECIMAL(18,2)) END AS credit,
-       CASE WHEN ok THEN regexp_replace(g.rest, '^\s+|\s+$', '', 'g') END AS counter_account
+       CASE WHEN ok THEN regexp_replace(g.rest, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') END AS counter_account
 FROM p

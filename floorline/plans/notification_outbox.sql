@@ -8,8 +8,8 @@ j AS (
   FROM parsed p JOIN run ON p.d = run.run_date JOIN st ON st.listing_id = p.listing_id),
 reports AS (
   SELECT DISTINCT client, representative,
-         replace(replace(regexp_replace(client, '^\s+|\s+$', '', 'g'), '/', '_'), ' ', '_') AS slug,
-         replace(replace(regexp_replace(client, '^\s+|\s+$', '', 'g'), '/', '_'), ' ', '_') || '-' || substr(md5(client || chr(31) || representative), 1, 12) AS report_key
+         replace(replace(regexp_replace(client, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '/', '_'), ' ', '_') AS slug,
+         replace(replace(regexp_replace(client, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '/', '_'), ' ', '_') || '-' || substr(md5(client || chr(31) || representative), 1, 12) AS report_key
   FROM j WHERE client IS NOT NULL AND representative IS NOT NULL),
 cc AS (SELECT *, list_filter(coalesce(cc, []), lambda x: x IS NOT NULL AND x <> '') AS ccs FROM recipients WHERE recipient <> '')
 SELECT c.recipient, m.report_key, m.client, array_to_string(c.ccs, ', ') AS cc, list_concat([c.recipient], c.ccs) AS delivery,
@@ -18,5 +18,5 @@ SELECT c.recipient, m.report_key, m.client, array_to_string(c.ccs, ', ') AS cc,
          '<p>Dear ' || replace(replace(replace(replace(replace(m.client, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#x27;')
          || ',</p><p>Attached is the report of listings that offer products barred from online sale. Please have them removed.</p>' END AS body,
        CASE WHEN m.report_key IS NULL THEN 'no_report'
-            WHEN regexp_replace(m.client, '^\s+|\s+$', '', 'g') = '' THEN 'no_client' ELSE 'ready' END AS status
+            WHEN regexp_replace(m.client, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') = '' THEN 'no_client' ELSE 'ready' END AS status
 FROM cc c LEFT JOIN reports m ON m.slug = c.client_slug

@@ -317,3 +317,12 @@ def test_components_of_a_long_chain_and_a_hub_match_union_find(spark):
     df = spark.createDataFrame(pairs, "seller string, client string")
     got = {r["seller"]: r["component"] for r in bipartite_components(df, "seller", "client").collect()}
     assert got == union_find_components(pairs)
+
+
+def test_slugs_strip_unicode_white_space_so_padded_names_share_a_slug(spark):
+    from floorline.functions.groups import client_slug
+
+    names = ["Eletro Sul ME", "Eletro Sul ME\u00a0", "\tEletro Sul ME\u2009", "Estação Paulista/ME\u3000", "\u00a0", None]
+    df = spark.createDataFrame([(x,) for x in names], "client string")
+    got = [r[0] for r in df.select(client_slug("client")).collect()]
+    assert got == ["Eletro_Sul_ME", "Eletro_Sul_ME", "Eletro_Sul_ME", "Estação_Paulista_ME", "", None]
