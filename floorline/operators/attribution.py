@@ -47,6 +47,34 @@ def seller_day_groups(dated: DataFrame) -> DataFrame:
     )
 
 
+def group_as_of(requests: DataFrame, dated: DataFrame) -> DataFrame:
+    """Attach ``filled_group`` to ``requests`` rows naming a ``seller`` and a ``day``.
+
+    The group is the seller's latest known group on or before ``day`` (equal dates going to
+    the higher ``obs_id``), also for days on which the seller has no rows. The distinct
+    requested (seller, day) pairs are merged into each seller's sequence of days, after
+    that day's rows, and take the last known group from a running window, so no request is
+    paired with every earlier day. A NULL seller gets NULL. Other request columns are kept.
+    """
+    best = (
+        _per_group_day(dated).where(F.col("group_name").isNotNull())
+        .groupBy("seller", "obs_date")
+        .agg(F.max(F.struct("_max_id", "group_name")).alias("_best"))
+        .select("seller", F.col("obs_date").alias("_day"), F.col("_best.group_name").alias("_known"),
+                F.lit(0).alias("_kind"))
+    )
+    asks = requests.where(F.col("seller").isNotNull()).select("seller", F.col("day").alias("_day")).distinct().select(
+        "seller", "_day", F.lit(None).cast("string").alias("_known"), F.lit(1).alias("_kind")
+    )
+    upto = Window.partitionBy("seller").orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = best.unionByName(asks).withColumn("filled_group", F.last("_known", ignorenulls=True).over(upto))
+    answers = answered.where(F.col("_kind") == 1).select(
+        F.col("seller").alias("_a_seller"), F.col("_day").alias("_a_day"), "filled_group"
+    )
+    same = (requests["seller"] == answers["_a_seller"]) & (requests["day"] == answers["_a_day"])
+    return requests.join(answers, same, "left").drop("_a_seller", "_a_day")
+
+
 def with_filled_group(rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Attach ``filled_group`` to ``rows``, resolved over all dated rows of ``history``.
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorline.functions.dates import strip_ws
-from floorline.functions.groups import client_slug
+from floorline.functions.groups import client_slug, split_group_lenient
 from floorline.functions.notices import cc_header, delivery_list, render_body, render_subject
+from floorline.operators.attribution import group_as_of
 from floorline.operators.observations import below_floor, dated_observations, latest_date
 from floorline.operators.state import parsed_state
 from floorline.plans.daily import _restricted_run
@@ -175,6 +176,68 @@ def notice_response_times(notice_log: DataFrame, obs: DataFrame) -> DataFrame:
     )
 
 
+def notice_attribution(notice_log: DataFrame, obs: DataFrame) -> DataFrame:
+    """Each first notice with its listing's seller and that seller's group on the notice day.
+
+    The seller is that of the listing's latest row dated on or before the notice's calendar
+    day (equal dates going to the higher ``obs_id``; it may be NULL). Observations are first
+    reduced to each listing's last seller per day; notices are merged into the listing's
+    sequence of days and take the seller from a running window. The group then comes from
+    the seller's as-of attribution on the same day.
+    """
+    firsts = notice_log.where(F.col("level") == 1).select("listing_id", "sent_at").distinct().withColumn(
+        "day", F.to_date("sent_at")
+    )
+    dated = dated_observations(obs)
+    per_day = (
+        dated.where(F.col("listing_id").isNotNull())
+        .groupBy("listing_id", "obs_date", "seller").agg(F.max("obs_id").alias("_max_id"))
+        .groupBy("listing_id", "obs_date").agg(F.max(F.struct("_max_id", "seller")).alias("_last"))
+    )
+    # The seller sits inside a struct so that a row with a NULL seller still counts as known.
+    known = per_day.select(
+        "listing_id", F.col("obs_date").alias("_day"), F.struct(F.col("_last.seller").alias("s")).alias("_known"),
+        F.lit(0).alias("_kind"),
+    )
+    asks = firsts.select("listing_id", F.col("day").alias("_day")).distinct().select(
+        "listing_id", "_day", F.lit(None).cast("struct<s:string>").alias("_known"), F.lit(1).alias("_kind")
+    )
+    upto = Window.partitionBy("listing_id").orderBy("_day", "_kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    answered = known.unionByName(asks).withColumn("_seller", F.last("_known", ignorenulls=True).over(upto))
+    sellers = answered.where(F.col("_kind") == 1).select(
+        F.col("listing_id").alias("_a_listing"), F.col("_day").alias("_a_day"), F.col("_seller.s").alias("seller")
+    )
+    same = (firsts["listing_id"] == sellers["_a_listing"]) & (firsts["day"] == sellers["_a_day"])
+    with_seller = firsts.join(sellers, same, "left").drop("_a_listing", "_a_day")
+    return group_as_of(with_seller, dated)
+
+
+def representative_response_rates(notice_log: DataFrame, obs: DataFrame) -> DataFrame:
+    """Per representative and month: first notices and how many were resolved within two days.
+
+    A notice belongs to the representative of its seller's group on the notice day (the
+    text after the group's first hyphen; NULL without one or without a group). Its outcome
+    is that of ``notice_effectiveness``: resolved, unresolved, or unchecked when the listing
+    was not observed on either of the two days after. ``resolved_share`` counts checked
+    notices only and is NULL when none was checked.
+    """
+    _, rep = split_group_lenient("filled_group")
+    outcome = notice_effectiveness(notice_log, obs).select("listing_id", "sent_at", "resolved")
+    joined = notice_attribution(notice_log, obs).join(outcome, ["listing_id", "sent_at"], "left")
+    counts = joined.groupBy(rep.alias("representative"), F.date_format("sent_at", "yyyy-MM").alias("notice_month")).agg(
+        F.count(F.lit(1)).alias("notices"),
+        F.count_if(F.col("resolved")).alias("resolved"),
+        F.count_if(~F.col("resolved")).alias("unresolved"),
+        F.count_if(F.col("resolved").isNull()).alias("unchecked"),
+    )
+    checked = F.col("resolved") + F.col("unresolved")
+    return counts.withColumn(
+        "resolved_share", F.when(checked > 0, F.col("resolved").cast("double") / checked)
+    )
+
+
 def end_of_latest_day(obs: DataFrame) -> dt.datetime:
     """Midnight after the latest observed day: the default moment notices are judged at."""
     last = latest_date(dated_observations(obs))
@@ -185,6 +248,10 @@ def run_notice_response_times(spark: SparkSession, root: str) -> DataFrame:
     return notice_response_times(read_table(spark, root, "notice_log"), read_table(spark, root, "observations"))
 
 
+def run_representative_response_rates(spark: SparkSession, root: str) -> DataFrame:
+    return representative_response_rates(read_table(spark, root, "notice_log"), read_table(spark, root, "observations"))
+
+
 def run_recipient_address_lists(spark: SparkSession, root: str) -> DataFrame:
     return recipient_address_lists(read_table(spark, root, "recipients"))
 

@@ -326,3 +326,24 @@ def test_slugs_strip_unicode_white_space_so_padded_names_share_a_slug(spark):
     df = spark.createDataFrame([(x,) for x in names], "client string")
     got = [r[0] for r in df.select(client_slug("client")).collect()]
     assert got == ["Eletro_Sul_ME", "Eletro_Sul_ME", "Eletro_Sul_ME", "Estação_Paulista_ME", "", None]
+
+
+def test_group_as_of_answers_days_without_rows_and_repeated_requests(spark):
+    from floorline.operators.attribution import group_as_of
+
+    rows = [
+        obs_row(day="01/03/2024", seller="s1", group="Acme-Ana", obs_id=1),
+        obs_row(day="03/03/2024", seller="s1", group="Beta-Bo", obs_id=3),
+        obs_row(day="03/03/2024", seller="s1", group="Gamma-Gil", obs_id=2),
+        obs_row(day="05/03/2024", seller="s1", group=None, obs_id=4),
+        obs_row(day="02/03/2024", seller="s2", group="Delta-Di", obs_id=5),
+    ]
+    day = dt.date
+    requests = spark.createDataFrame(
+        [(1, "s1", day(2024, 2, 28)), (2, "s1", day(2024, 3, 2)), (3, "s1", day(2024, 3, 3)),
+         (4, "s1", day(2024, 3, 9)), (5, "s1", day(2024, 3, 9)), (6, None, day(2024, 3, 3)),
+         (7, "s3", day(2024, 3, 3)), (8, "s2", day(2024, 3, 1))],
+        "req int, seller string, day date",
+    )
+    got = {r["req"]: r["filled_group"] for r in group_as_of(requests, dated_observations(frame(spark, rows))).collect()}
+    assert got == {1: None, 2: "Acme-Ana", 3: "Beta-Bo", 4: "Beta-Bo", 5: "Beta-Bo", 6: None, 7: None, 8: None}
