@@ -11,6 +11,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from floorline.operators.attribution import with_filled_group
 from floorline.operators.islands import with_island
@@ -347,3 +348,70 @@ def test_group_as_of_answers_days_without_rows_and_repeated_requests(spark):
     )
     got = {r["req"]: r["filled_group"] for r in group_as_of(requests, dated_observations(frame(spark, rows))).collect()}
     assert got == {1: None, 2: "Acme-Ana", 3: "Beta-Bo", 4: "Beta-Bo", 5: "Beta-Bo", 6: None, 7: None, 8: None}
+
+
+def python_day_first(text):
+    """Day-first, else ISO, after stripping Unicode white space; None when no such day."""
+    import re
+
+    from floorline.functions.dates import WHITE_SPACE
+
+    if text is None:
+        return None
+    t = text.strip(WHITE_SPACE)
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", t)
+    iso = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})", t)
+    try:
+        if m:
+            return dt.date(int(m[3]), int(m[2]), int(m[1]))
+        if iso:
+            return dt.date(int(iso[1]), int(iso[2]), int(iso[3]))
+    except ValueError:
+        return None
+    return None
+
+
+def test_day_first_parse_matches_python_on_generated_texts(spark):
+    from floorline.functions.dates import parse_day_first
+
+    rnd = random.Random(5)
+    pads = ["", " ", "\t", "\u00a0", "\u3000", "\u2009", "\n", "\x1c"]
+    texts = [None, "", "  ", "29/02/2023", "29/02/2024", "31/04/2024", "00/01/2024", "1/1/2024", "2024-02-30",
+             "2024-2-3", "01/03/20245", "01-03-2024", "+1/03/2024", "01/03/2024x", "0001-01-01", "31/12/9999"]
+    for _ in range(400):
+        d, m, y = rnd.randint(0, 32), rnd.randint(0, 13), rnd.choice([1999, 2000, 2023, 2024, 2100, 2025])
+        day = f"{d:02d}" if rnd.random() < 0.5 else str(d)
+        month = f"{m:02d}" if rnd.random() < 0.5 else str(m)
+        core = rnd.choice([f"{day}/{month}/{y}", f"{y}-{m:02d}-{d:02d}", f"{day}.{month}.{y}"])
+        texts.append(rnd.choice(pads) + core + rnd.choice(pads))
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_day_first("t")).collect()]
+    assert got == [python_day_first(t) for t in texts]
+
+
+def test_brazilian_amounts_match_python_decimal_rounding(spark):
+    from decimal import ROUND_HALF_UP, InvalidOperation
+
+    from floorline.functions.ledger import parse_br_amount
+
+    def python_amount(text):
+        plain = text.replace(".", "").replace(",", ".")
+        try:
+            value = Decimal(plain).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+        return value if abs(value) < Decimal(10) ** 16 else None
+
+    rnd = random.Random(9)
+    texts = ["0", "0,00", "-0,01", "1.234,56", "1,", "12,345", "12,355", "-1.000.000,5", "9" * 16, "9" * 17]
+    for _ in range(300):
+        digits = rnd.randint(1, 17)
+        whole = str(rnd.randrange(10 ** (digits - 1), 10 ** digits))
+        if rnd.random() < 0.5 and len(whole) > 3:
+            head = len(whole) % 3 or 3
+            whole = whole[:head] + "".join("." + whole[i:i + 3] for i in range(head, len(whole), 3))
+        frac = rnd.choice(["", ",", "," + str(rnd.randrange(10)), f",{rnd.randrange(100):02d}", f",{rnd.randrange(1000):03d}"])
+        texts.append(rnd.choice(["", "-"]) + whole + frac)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_br_amount(F.col("t"))).collect()]
+    assert got == [python_amount(t) for t in texts]
