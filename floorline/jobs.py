@@ -74,6 +74,7 @@ JOBS: dict[str, Runner] = {
     "notice_effectiveness": notices.run_notice_effectiveness,
     "notice_response_times": notices.run_notice_response_times,
     "representative_response_rates": notices.run_representative_response_rates,
+    "repeat_offenders": notices.run_repeat_offenders,
     "ledger_boilerplate_filter": ledger.run_ledger_boilerplate_filter,
     "ledger_record_assembly": ledger.run_ledger_record_assembly,
     "ledger_field_parse": ledger.run_ledger_field_parse,

@@ -238,6 +238,53 @@ def representative_response_rates(notice_log: DataFrame, obs: DataFrame) -> Data
     )
 
 
+RELAPSE_WINDOW_DAYS = 7
+
+
+def repeat_offenders(notice_log: DataFrame, obs: DataFrame, window_days: int = RELAPSE_WINDOW_DAYS) -> DataFrame:
+    """Per seller: first notices, how many were followed by compliance, and how many relapsed.
+
+    A notice is complied with on ``complied_on`` of ``notice_response_times``; it relapsed
+    when the listing is next seen with a row under its floor no more than ``window_days``
+    days after that. The seller is the one the notice is attributed to on its day (NULL
+    when the listing had no earlier row). The next day under the floor is found like the
+    compliance day: under-floor days and compliance days are merged per listing and a
+    forward-looking window takes the earliest under-floor day after each compliance.
+    """
+    responses = notice_response_times(notice_log, obs)
+    days = (
+        dated_observations(obs).where(F.col("listing_id").isNotNull())
+        .groupBy("listing_id", "obs_date").agg(F.max(below_floor()).alias("_any_under"))
+    )
+    under = days.where(F.col("_any_under")).select(
+        "listing_id", F.col("obs_date").alias("_day"), F.lit(1).alias("_kind")
+    )
+    marks = responses.where(F.col("complied_on").isNotNull()).select(
+        "listing_id", F.col("complied_on").alias("_day"), F.lit(0).alias("_kind")
+    ).distinct()
+    # A compliance day has no row under the floor, so an under-floor row never shares its day.
+    later = Window.partitionBy("listing_id").orderBy("_day", "_kind").rowsBetween(
+        Window.currentRow, Window.unboundedFollowing
+    )
+    nxt = marks.unionByName(under).withColumn(
+        "_next_under", F.min(F.when(F.col("_kind") == 1, F.col("_day"))).over(later)
+    ).where(F.col("_kind") == 0).select(
+        F.col("listing_id").alias("_n_listing"), F.col("_day").alias("_n_day"), "_next_under"
+    )
+    same = (responses["listing_id"] == nxt["_n_listing"]) & (responses["complied_on"] == nxt["_n_day"])
+    outcomes = responses.join(nxt, same, "left").select(
+        "listing_id", "sent_at", "complied_on",
+        (F.datediff("_next_under", "complied_on") <= window_days).alias("_relapsed"),
+    )
+    sellers = notice_attribution(notice_log, obs).select("listing_id", "sent_at", "seller")
+    joined = outcomes.join(sellers, ["listing_id", "sent_at"], "left")
+    return joined.groupBy("seller").agg(
+        F.count(F.lit(1)).alias("notices"),
+        F.count("complied_on").alias("complied"),
+        F.count_if(F.coalesce(F.col("_relapsed"), F.lit(False))).alias("relapsed"),
+    )
+
+
 def end_of_latest_day(obs: DataFrame) -> dt.datetime:
     """Midnight after the latest observed day: the default moment notices are judged at."""
     last = latest_date(dated_observations(obs))
@@ -252,6 +299,10 @@ def run_representative_response_rates(spark: SparkSession, root: str) -> DataFra
     return representative_response_rates(read_table(spark, root, "notice_log"), read_table(spark, root, "observations"))
 
 
+def run_repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
+    return repeat_offenders(read_table(spark, root, "notice_log"), read_table(spark, root, "observations"))
+
+
 def run_recipient_address_lists(spark: SparkSession, root: str) -> DataFrame:
     return recipient_address_lists(read_table(spark, root, "recipients"))
 

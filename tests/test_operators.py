@@ -415,3 +415,28 @@ def test_brazilian_amounts_match_python_decimal_rounding(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_br_amount(F.col("t"))).collect()]
     assert got == [python_amount(t) for t in texts]
+
+
+def test_relapse_counts_up_to_the_window_and_not_after(spark):
+    from floorline.plans.notices import repeat_offenders
+    from floorline.sources.schemas import NOTICE_LOG
+
+    rows = [
+        # Seller s1: complies on the 2nd, under the floor again on the 9th (7 days later).
+        obs_row(listing="A", day="01/03/2024", price="9.00", seller="s1"),
+        obs_row(listing="A", day="02/03/2024", price="13.00", seller="s1"),
+        obs_row(listing="A", day="09/03/2024", price="9.00", seller="s1"),
+        # Seller s2: complies on the 2nd, under again only on the 10th (8 days later).
+        obs_row(listing="B", day="01/03/2024", price="9.00", seller="s2"),
+        obs_row(listing="B", day="02/03/2024", price="13.00", seller="s2"),
+        obs_row(listing="B", day="10/03/2024", price="9.00", seller="s2"),
+        # Seller s3: never complies.
+        obs_row(listing="C", day="01/03/2024", price="9.00", seller="s3"),
+        obs_row(listing="C", day="05/03/2024", price="9.00", seller="s3"),
+    ]
+    at = dt.datetime(2024, 3, 1, 10, 0)
+    # Made-up notice log: addresses are placeholders for the test.
+    log = [(listing, 1, at, "ops@example.test") for listing in ["A", "B", "C"]]
+    got = {r["seller"]: (r["notices"], r["complied"], r["relapsed"])
+           for r in repeat_offenders(spark.createDataFrame(log, NOTICE_LOG), frame(spark, rows)).collect()}
+    assert got == {"s1": (1, 1, 1), "s2": (1, 1, 0), "s3": (1, 0, 0)}
