@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorline.session import work_root
+
 
 def numbered_sections(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct ``keys`` numbered from 1 in ascending code-point order as ``section_no``.
@@ -39,7 +41,10 @@ def with_line_numbers(rows: DataFrame, section_col: str, order: list[str], block
     """
     keys = [section_col, *order]
     ranged = rows.repartitionByRange(blocks, *keys) if blocks else rows.repartitionByRange(*keys)
-    ranged = ranged.withColumn("_line_blk", F.spark_partition_id())
+    # A row's block depends on sampled range boundaries, so it is fixed once by a checkpoint
+    # in the shared work folder; every branch below then reads the same assignment.
+    work_root(rows.sparkSession)
+    ranged = ranged.withColumn("_line_blk", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local_line", F.row_number().over(Window.partitionBy(section_col, "_line_blk").orderBy(*order))
     )

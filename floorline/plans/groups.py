@@ -10,7 +10,7 @@ from floorline.functions.text import fold_name
 from floorline.operators.attribution import latest_group_per_seller, restate_groups
 from floorline.operators.components import bipartite_components
 from floorline.operators.observations import dated_observations
-from floorline.session import run_folder
+from floorline.session import run_folder, work_root
 from floorline.sources.schemas import OBSERVATIONS
 from floorline.sources.sinks import read_back, write_table
 from floorline.sources.tables import read_table
@@ -65,7 +65,10 @@ def seller_group_history(obs: DataFrame, blocks: int | None = None) -> DataFrame
     )
     keys = ["seller", "obs_date", "obs_id"]
     ranged = rows.repartitionByRange(blocks, *keys) if blocks else rows.repartitionByRange(*keys)
-    rows = ranged.withColumn("_blk", F.spark_partition_id())
+    # A row's block depends on sampled range boundaries, so it is fixed once by a checkpoint
+    # in the shared work folder; every branch below then reads the same assignment.
+    work_root(obs.sparkSession)
+    rows = ranged.withColumn("_blk", F.spark_partition_id()).checkpoint()
     in_block = Window.partitionBy("seller", "obs_date", "_blk").orderBy("obs_id", "group_name")
     rows = rows.withColumn("_prev_in_block", F.lag("group_name").over(in_block)).withColumn(
         "_first_in_block", F.row_number().over(in_block) == 1
