@@ -57,6 +57,7 @@ JOBS: dict[str, Runner] = {
     "daily_compliance_rates": analytics.run_daily_compliance_rates,
     "client_violation_counts": analytics.run_client_violation_counts,
     "seller_violation_history": analytics.run_seller_violation_history,
+    "seller_price_undercut_depth": analytics.run_seller_price_undercut_depth,
     "product_floor_breaches": analytics.run_product_floor_breaches,
     "floor_price_history": analytics.run_floor_price_history,
     "duplicate_observations": analytics.run_duplicate_observations,

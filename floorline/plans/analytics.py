@@ -107,6 +107,24 @@ def restricted_relisting(restricted_obs: DataFrame, min_missed: int = 1) -> Data
     return seq.where(F.col("missed_snapshots") >= min_missed)
 
 
+def seller_price_undercut_depth(obs: DataFrame) -> DataFrame:
+    """Per seller and month: rows under the floor, their listings, and the mean and worst gap.
+
+    The gap is how far under the floor a row is, as a share of the floor; rows with a floor
+    of zero or less carry no share and are left out. All aggregates combine map-side, and
+    the distinct listing count runs in two levels.
+    """
+    rows = dated_observations(obs).where(
+        F.col("seller").isNotNull() & below_floor() & (F.col("suggested_price") > 0)
+    )
+    return rows.groupBy("seller", F.date_format("obs_date", "yyyy-MM").alias("obs_month")).agg(
+        F.count(F.lit(1)).alias("under_floor_rows"),
+        F.countDistinct("listing_id").alias("listings"),
+        F.avg(_relative_gap()).alias("mean_gap"),
+        F.max(_relative_gap()).alias("max_gap"),
+    )
+
+
 def daily_compliance_rates(obs: DataFrame) -> DataFrame:
     """Per day: listings observed, listings under the floor and their share."""
     rows = dated_observations(obs).where(F.col("listing_id").isNotNull())
@@ -286,6 +304,10 @@ def run_restricted_relisting(spark: SparkSession, root: str) -> DataFrame:
     return restricted_relisting(read_table(spark, root, "restricted_observations"))
 
 
+def run_seller_price_undercut_depth(spark: SparkSession, root: str) -> DataFrame:
+    return seller_price_undercut_depth(_obs(spark, root))
+
+
 def run_daily_compliance_rates(spark: SparkSession, root: str) -> DataFrame:
     return daily_compliance_rates(_obs(spark, root))
 
