@@ -54,6 +54,7 @@ JOBS: dict[str, Runner] = {
     "listing_time_online": analytics.run_listing_time_online,
     "restricted_exposure_by_seller": analytics.run_restricted_exposure_by_seller,
     "restricted_relisting": analytics.run_restricted_relisting,
+    "listing_migration": analytics.run_listing_migration,
     "daily_compliance_rates": analytics.run_daily_compliance_rates,
     "client_violation_counts": analytics.run_client_violation_counts,
     "seller_violation_history": analytics.run_seller_violation_history,

@@ -125,6 +125,37 @@ def seller_price_undercut_depth(obs: DataFrame) -> DataFrame:
     )
 
 
+def listing_migration(restricted_obs: DataFrame) -> DataFrame:
+    """Restricted listings whose seller changes between consecutive days on which they appear.
+
+    A day's seller is that of the listing's last row that day (highest ``obs_id``); days
+    whose last row has no seller are skipped. Each change gives one row: the previous
+    seller and its last day, the new seller and the day it appeared, and the gap in days.
+    Rows are first hash-reduced to one per (listing, day, seller), so the ordered window
+    runs over a listing's days, never over its raw rows.
+    """
+    rows = dated_observations(restricted_obs).where(
+        is_restricted("product") & F.col("listing_id").isNotNull()
+    )
+    per_day = (
+        rows.groupBy("listing_id", "obs_date", "seller").agg(F.max("obs_id").alias("_max_id"))
+        .groupBy("listing_id", "obs_date").agg(F.max(F.struct("_max_id", "seller")).alias("_last"))
+        .select("listing_id", "obs_date", F.col("_last.seller").alias("seller"))
+        .where(F.col("seller").isNotNull())
+    )
+    w = Window.partitionBy("listing_id").orderBy("obs_date")
+    seq = per_day.select(
+        "listing_id",
+        F.lag("seller").over(w).alias("previous_seller"),
+        F.lag("obs_date").over(w).alias("last_seen_before"),
+        "seller",
+        F.col("obs_date").alias("seen_on"),
+    )
+    return seq.where(F.col("previous_seller").isNotNull() & (F.col("previous_seller") != F.col("seller"))).withColumn(
+        "gap_days", F.datediff("seen_on", "last_seen_before")
+    )
+
+
 def daily_compliance_rates(obs: DataFrame) -> DataFrame:
     """Per day: listings observed, listings under the floor and their share."""
     rows = dated_observations(obs).where(F.col("listing_id").isNotNull())
@@ -308,6 +339,10 @@ def run_seller_price_undercut_depth(spark: SparkSession, root: str) -> DataFrame
     return seller_price_undercut_depth(_obs(spark, root))
 
 
+def run_listing_migration(spark: SparkSession, root: str) -> DataFrame:
+    return listing_migration(read_table(spark, root, "restricted_observations"))
+
+
 def run_daily_compliance_rates(spark: SparkSession, root: str) -> DataFrame:
     return daily_compliance_rates(_obs(spark, root))
 

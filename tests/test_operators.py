@@ -440,3 +440,34 @@ def test_relapse_counts_up_to_the_window_and_not_after(spark):
     got = {r["seller"]: (r["notices"], r["complied"], r["relapsed"])
            for r in repeat_offenders(spark.createDataFrame(log, NOTICE_LOG), frame(spark, rows)).collect()}
     assert got == {"s1": (1, 1, 1), "s2": (1, 1, 0), "s3": (1, 0, 0)}
+
+
+def test_listing_migration_reports_each_change_of_seller(spark):
+    from floorline.plans.analytics import listing_migration
+
+    r = "(RESTRITOS) Widget"
+    rows = [
+        obs_row(listing="A", day="01/03/2024", seller="s1", product=r, obs_id=1),
+        obs_row(listing="A", day="02/03/2024", seller="s1", product=r, obs_id=2),
+        obs_row(listing="A", day="04/03/2024", seller="s2", product=r, obs_id=3),
+        # A day whose last row has no seller is skipped, so the change back spans it.
+        obs_row(listing="A", day="05/03/2024", seller=None, product=r, obs_id=4),
+        obs_row(listing="A", day="07/03/2024", seller="s1", product=r, obs_id=5),
+        # Same day: the row with the higher obs_id names the day's seller.
+        obs_row(listing="A", day="08/03/2024", seller="s3", product=r, obs_id=7),
+        obs_row(listing="A", day="08/03/2024", seller="s1", product=r, obs_id=6),
+        # Unrestricted rows and undated rows do not count.
+        obs_row(listing="A", day="09/03/2024", seller="s9", product="Widget", obs_id=8),
+        obs_row(listing="A", day="31/02/2024", seller="s8", product=r, obs_id=9),
+        obs_row(listing="B", day="01/03/2024", seller="s1", product=r, obs_id=10),
+    ]
+    got = sorted(
+        (x["listing_id"], x["previous_seller"], x["last_seen_before"], x["seller"], x["seen_on"], x["gap_days"])
+        for x in listing_migration(frame(spark, rows)).collect()
+    )
+    d = dt.date
+    assert got == [
+        ("A", "s1", d(2024, 3, 2), "s2", d(2024, 3, 4), 2),
+        ("A", "s1", d(2024, 3, 7), "s3", d(2024, 3, 8), 1),
+        ("A", "s2", d(2024, 3, 4), "s1", d(2024, 3, 7), 3),
+    ]
