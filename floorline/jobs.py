@@ -83,4 +83,5 @@ JOBS: dict[str, Runner] = {
     "ledger_extraction": ledger.run_ledger_extraction,
     "ledger_file_totals": ledger.run_ledger_file_totals,
     "ledger_monthly_totals": ledger.run_ledger_monthly_totals,
+    "ledger_account_balances": ledger.run_ledger_account_balances,
 }

@@ -15,6 +15,7 @@ from floorline.operators.ledger import (
     parse_records,
     records_from_lines,
 )
+from floorline.operators.running import with_running_sums
 from floorline.session import run_folder
 from floorline.sources.sinks import read_back, write_table
 from floorline.sources.tables import read_table
@@ -105,6 +106,26 @@ def monthly_totals(entries: DataFrame) -> DataFrame:
     )
 
 
+def account_balances(entries: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Each entry with its counter account's running debit, credit and balance so far.
+
+    Entries are taken in date order (undated entries first), then file and line. The
+    balance is running debit minus running credit, missing amounts counting as zero. The
+    running sums are two-level, so an account holding most entries is spread over many
+    tasks.
+    """
+    rows = entries.select("counter_account", "entry_date", "source_file", "line_no", "debit", "credit")
+    running = with_running_sums(
+        rows, "counter_account", [F.asc_nulls_first("entry_date"), "source_file", "line_no"], ["debit", "credit"],
+        blocks=blocks,
+    )
+    zero = F.lit(0).cast("decimal(28,2)")
+    return running.withColumn(
+        "balance",
+        (F.coalesce(F.col("running_debit"), zero) - F.coalesce(F.col("running_credit"), zero)).cast("decimal(28,2)"),
+    )
+
+
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ledger_lines")
 
@@ -130,6 +151,11 @@ def run_ledger_file_totals(spark: SparkSession, root: str) -> DataFrame:
     return file_totals(_lines(spark, root))
 
 
+def run_ledger_account_balances(spark: SparkSession, root: str) -> DataFrame:
+    entries, _ = ledger_entries(_lines(spark, root))
+    return account_balances(entries)
+
+
 def run_ledger_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
     entries, _ = ledger_entries(_lines(spark, root))
     return monthly_totals(entries)

@@ -471,3 +471,34 @@ def test_listing_migration_reports_each_change_of_seller(spark):
         ("A", "s1", d(2024, 3, 7), "s3", d(2024, 3, 8), 1),
         ("A", "s2", d(2024, 3, 4), "s1", d(2024, 3, 7), 3),
     ]
+
+
+@pytest.mark.parametrize("blocks", [1, 6, 25])
+def test_running_sums_match_python_for_a_hot_account_over_many_blocks(spark, blocks):
+    from floorline.operators.running import with_running_sums
+
+    rnd = random.Random(13)
+    rows = []
+    for i in range(300):
+        account = "hot" if i < 240 else rnd.choice(["a", "b", None])
+        day = rnd.choice([None, dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)])
+        debit = rnd.choice([None, Decimal(rnd.randrange(0, 100000)) / 100])
+        credit = rnd.choice([None, Decimal(rnd.randrange(0, 100000)) / 100])
+        rows.append((account, day, f"f{rnd.randrange(3)}", i, debit, credit))
+    schema = "account string, d date, f string, n long, debit decimal(18,2), credit decimal(18,2)"
+    df = spark.createDataFrame(rows, schema)
+    got = with_running_sums(df, "account", [F.asc_nulls_first("d"), "f", "n"], ["debit", "credit"], blocks=blocks)
+    got = {r["n"]: (r["running_debit"], r["running_credit"]) for r in got.collect()}
+
+    def order(r):
+        return (r[1] is not None, r[1] or dt.date.min, r[2], r[3])
+
+    want = {}
+    for account in {r[0] for r in rows}:
+        sums = [None, None]
+        for r in sorted((r for r in rows if r[0] == account), key=order):
+            for j, v in enumerate((r[4], r[5])):
+                if v is not None:
+                    sums[j] = v if sums[j] is None else sums[j] + v
+            want[r[3]] = tuple(sums)
+    assert got == want
