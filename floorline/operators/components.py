@@ -1,4 +1,4 @@
-"""Connected components of a bipartite graph, by alternating large-star and small-star rounds.
+"""Connected components of a graph held as an edge table, by alternating large-star and small-star rounds.
 
 The algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
 rewrites the edge list until every component is a star around its smallest node. Each
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorline.session import work_root
+
 # Tags that keep left and right node names apart in one node space.
 LEFT_TAG = "L\x1f"
 RIGHT_TAG = "R\x1f"
@@ -43,8 +45,30 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return linked.where(F.col("_a") != F.col("_b")).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.subtract(b).isEmpty() and b.subtract(a).isEmpty()
+def _signature(edges: DataFrame) -> tuple:
+    """Row count and order-free hash of an edge list without repeats: equal lists agree."""
+    mixed = F.xxhash64("_a", "_b").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(mixed)).first())
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)`` for every node of the undirected edges ``(left, right)``.
+
+    ``component`` is the smallest node reachable from ``node``. Both columns have one type and
+    no NULLs; repeated edges are harmless, an edge from a node to itself adds nothing.
+    """
+    work_root(edges.sparkSession)  # names the checkpoint folder where the session has none
+    current = edges.select(F.col(left).alias("_a"), F.col(right).alias("_b")).where("_a <> _b").distinct().checkpoint()
+    before = _signature(current)
+    while before[0]:
+        current = _star(_star(current, large=True), large=False).checkpoint()
+        after = _signature(current)
+        if after == before:
+            break
+        before = after
+    # Every component is now a star around its smallest node: a node's label is the
+    # smallest of itself and its neighbours.
+    return _neighbours(current).groupBy(F.col("_u").alias("node")).agg(F.least(F.min("_v"), F.min("_u")).alias("component"))
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -53,19 +77,11 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``edges`` holds non-NULL ``(left, right)`` pairs; repeats are harmless.
     """
     tagged = edges.select(
-        F.concat(F.lit(LEFT_TAG), F.col(left)).alias("_a"), F.concat(F.lit(RIGHT_TAG), F.col(right)).alias("_b")
-    ).distinct().checkpoint()
-    current = tagged
-    while True:
-        nxt = _star(_star(current, large=True), large=False).checkpoint()
-        if _same(current, nxt):
-            break
-        current = nxt
-    # Every component is now a star around its smallest node: a node's label is the
-    # smallest of itself and its neighbours.
-    labels = _neighbours(current).groupBy("_u").agg(F.least(F.min("_v"), F.col("_u")).alias("_label"))
-    lefts = labels.where(F.col("_u").startswith(LEFT_TAG)).select(
-        F.expr(f"substring(_u, {len(LEFT_TAG) + 1})").alias(left), "_label"
+        F.concat(F.lit(LEFT_TAG), F.col(left)).alias("_l"), F.concat(F.lit(RIGHT_TAG), F.col(right)).alias("_r")
+    )
+    labels = connected_components(tagged, "_l", "_r")
+    lefts = labels.where(F.col("node").startswith(LEFT_TAG)).select(
+        F.expr(f"substring(node, {len(LEFT_TAG) + 1})").alias(left), F.col("component").alias("_label")
     )
     component = lefts.groupBy("_label").agg(F.min(left).alias("component"))
     return lefts.join(component, "_label").select(left, "component")
