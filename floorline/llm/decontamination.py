@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorline.llm.texts import WORD, free_name, row_key, table
+from floorline.llm.texts import WORD, broadcast_if_small, free_name, row_key, table
 from floorline.session import work_root
 
 #: Template words in a window, and how many of them must not be placeholders.
@@ -77,7 +77,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
             windows(own.select("item_id", "template", word_hashes(F.col("template")).alias("words")), size, "item_id", "template")
             .withColumnRenamed("pos", "item_pos").where(telling).drop("template").checkpoint()
         )
-        side = F.broadcast(item_windows) if item_windows.count() <= BROADCAST_ROWS else item_windows
+        side = broadcast_if_small(item_windows, BROADCAST_ROWS)
         hits = windows(texts, size, "row_key").join(side, "hash").select("row_key", "pos", "item_id", "item_pos", F.lit(size).alias("size"))
         found = hits if found is None else found.unionByName(hits)
     if found is None:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floorline.llm.texts import WORD, free_name, row_key, table
+from floorline.llm.texts import WORD, broadcast_if_small, free_name, row_key, table
 from floorline.session import work_root
 
 #: Bits of the draw, and how many each refinement reads.
@@ -69,7 +69,7 @@ def budget_thresholds(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share
     for below in range(DRAW_BITS - STEP_BITS, -1, -STEP_BITS):
         inside = F.shiftright("draw", below + STEP_BITS) == F.col("prefix")
         histogram = (
-            docs.join(boundary, F.col("source").eqNullSafe(F.col("of")) & inside)
+            docs.join(broadcast_if_small(boundary), F.col("source").eqNullSafe(F.col("of")) & inside)
             .groupBy("of", "need", F.shiftright("draw", below).alias("bucket"))
             .agg(F.sum("size").alias("words"))
         )
@@ -79,9 +79,10 @@ def budget_thresholds(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share
         boundary = first.select("of", F.col("b.left").alias("need"), F.col("b.bucket").alias("prefix"), "b.words").checkpoint()
     last = F.when(2 * F.col("need") >= F.col("words"), F.col("prefix") + 1).otherwise(F.col("prefix"))
     thresholds = boundary.select("of", last.alias("threshold"))
-    return targets.join(thresholds, F.col("source").eqNullSafe(F.col("of")), "left").select(
+    found = targets.join(thresholds, F.col("source").eqNullSafe(F.col("of")), "left").select(
         "source", "source_size", "target", "copies", F.coalesce("threshold", F.lit(0)).alias("threshold")
     )
+    return broadcast_if_small(found.checkpoint())
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, repeats: int = 2) -> DataFrame:

@@ -38,3 +38,11 @@ def free_name(df: DataFrame, name: str) -> str:
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """A 64-bit key of a document row; rows equal in id and text share it."""
     return F.xxhash64(F.col(doc_id), F.col(text), F.col(doc_id).isNull())
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df`` marked for a broadcast join if it has at most ``rows`` rows; beyond, Spark chooses.
+
+    ``df`` should be cheap to count, such as a checkpointed table of a few numbers a row.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
