@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable
+from functools import cache
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,13 +41,16 @@ def unescape(text: str) -> str:
     return CONTROL.sub(lambda m: m[0][0] + m[0][1:].removeprefix("\\"), text)
 
 
-def turn_tags(messages: list[Message]) -> str:
-    """The default template: each turn between tags, its role on a line of its own."""
-    return "".join(f"<|turn|>{escape(role_line(role))}\n{escape(text)}<|end|>\n" for role, text in messages)
+@cache
+def tagged(role: str, text: str) -> str:
+    """One turn between tags. It is asked for again with every longer prefix, so it is remembered."""
+    line = role.replace("\\", "\\\\").replace("\n", "\\n")
+    return f"<|turn|>{escape(line)}\n{escape(text)}<|end|>\n"
 
 
-def role_line(role: str) -> str:
-    return role.replace("\\", "\\\\").replace("\n", "\\n")
+def turn_tags(messages: list[Message]) -> str:
+    """The default template: each turn between tags, its role on a line of its own."""
+    return "".join(starmap(tagged, messages))
 
 
 def read_turn(turn: str) -> Message:
@@ -100,6 +105,7 @@ def format_conversations(conversations: DataFrame, template: Template = turn_tag
         for turns in rows.to_pylist():
             messages = [(t["role"], t["text"]) for t in turns]
             formatted, spans, rewritten = locate(template, messages)
+            tagged.cache_clear()
             names = ("start", "end", "text_start", "text_end")
             places = [{"role": role} | dict(zip(names, span, strict=True)) for (role, _), span in zip(messages, spans, strict=True)]
             out.append({"formatted": formatted, "turns": places, "rewrites_history": rewritten})
