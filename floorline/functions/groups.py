@@ -45,6 +45,8 @@ def client_slug(client: Column | str) -> Column:
 
 # Separator between client and representative when hashing the pair (ASCII unit separator).
 PAIR_SEPARATOR = "\x1f"
+# Characters that Spark writes as %XX in the names of partition folders.
+ESCAPED_IN_FOLDERS = "\"#%'*:=?\\{[]^\x7f"
 
 
 def report_key(client: Column | str, representative: Column | str) -> Column:
@@ -55,4 +57,5 @@ def report_key(client: Column | str, representative: Column | str) -> Column:
     ('A/B', 'A B' and 'A_B') or a client has several representatives.
     """
     pair = F.concat_ws(PAIR_SEPARATOR, _col(client), _col(representative))
-    return F.concat(client_slug(client), F.lit("-"), F.substr(F.md5(pair), F.lit(1), F.lit(12)))
+    safe = F.translate(client_slug(client), ESCAPED_IN_FOLDERS, "_" * len(ESCAPED_IN_FOLDERS))
+    return F.concat(safe, F.lit("-"), F.md5(pair))

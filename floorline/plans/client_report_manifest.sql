@@ -6,7 +6,7 @@ j AS (
   SELECT CASE WHEN strpos(group_name, '-') > 0 THEN substr(group_name, 1, strpos(group_name, '-') - 1) END AS client,
          CASE WHEN strpos(group_name, '-') > 0 THEN substr(group_name, strpos(group_name, '-') + 1) END AS representative
   FROM parsed p JOIN run ON p.d = run.run_date JOIN st ON st.listing_id = p.listing_id)
-SELECT replace(replace(regexp_replace(client, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '/', '_'), ' ', '_') || '-' || substr(md5(client || chr(31) || representative), 1, 12) AS report_key,
+SELECT replace(replace(regexp_replace(client, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '/', '_'), ' ', '_') || '-' || md5(client || chr(31) || representative) AS report_key,
        client, representative, 'Cliente: ' || client AS client_label, CAST(NULL AS VARCHAR) AS path, count(*) AS row_count
 FROM j WHERE client IS NOT NULL AND representative IS NOT NULL
 GROUP BY client, representative

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorline.functions.dates import strip_ws
 from floorline.functions.ledger import RECORD_START_PATTERN, entry_fields, is_record_start
 from floorline.operators.ledger import (
     ENTRY_COLUMNS,
@@ -109,12 +110,15 @@ def monthly_totals(entries: DataFrame) -> DataFrame:
 def account_balances(entries: DataFrame, blocks: int | None = None) -> DataFrame:
     """Each entry with its counter account's running debit, credit and balance so far.
 
-    Entries are taken in date order (undated entries first), then file and line. The
+    Text of continuation lines, which the entry's account column also carries, is no part of
+    the account's name. Entries are taken in date order (undated entries first), then file and line. The
     balance is running debit minus running credit, missing amounts counting as zero. The
     running sums are two-level, so an account holding most entries is spread over many
     tasks.
     """
-    rows = entries.select("counter_account", "entry_date", "source_file", "line_no", "debit", "credit")
+    account, more = F.col("counter_account"), F.col("continuation")
+    own = F.when((more != "") & account.endswith(more), strip_ws(F.substr(account, F.lit(1), F.length(account) - F.length(more))))
+    rows = entries.select(F.coalesce(own, account).alias("counter_account"), "entry_date", "source_file", "line_no", "debit", "credit")
     running = with_running_sums(
         rows, "counter_account", [F.asc_nulls_first("entry_date"), "source_file", "line_no"], ["debit", "credit"],
         blocks=blocks,

@@ -25,11 +25,15 @@ entries AS (
          TRY_CAST(replace(replace(g.deb, '.', ''), ',', '.') AS DECIMAL(18,2)) AS debit,
          TRY_CAST(replace(replace(g.cred, '.', ''), ',', '.') AS DECIMAL(18,2)) AS credit,
          regexp_replace(g.rest, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS counter_account, continuation
-  FROM parsed WHERE ok)
+  FROM parsed WHERE ok),
+named AS (
+  SELECT * REPLACE (CASE WHEN continuation <> '' AND ends_with(counter_account, continuation)
+                         THEN rtrim(left(counter_account, length(counter_account) - length(continuation))) ELSE counter_account END AS counter_account)
+  FROM entries)
 SELECT counter_account, entry_date, source_file, line_no, debit, credit,
        CAST(sum(debit) OVER w AS DECIMAL(28,2)) AS running_debit,
        CAST(sum(credit) OVER w AS DECIMAL(28,2)) AS running_credit,
        CAST(coalesce(sum(debit) OVER w, 0) - coalesce(sum(credit) OVER w, 0) AS DECIMAL(28,2)) AS balance
-FROM entries
+FROM named
 WINDOW w AS (PARTITION BY counter_account ORDER BY entry_date NULLS FIRST, source_file, line_no
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)

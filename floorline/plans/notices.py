@@ -94,16 +94,17 @@ def notice_escalation(state: DataFrame, notice_log: DataFrame, run_ts: dt.dateti
         parsed_state(state).where(F.col("first_day").isNotNull())
         .groupBy("listing_id").agg(F.min("first_day").alias("_start"))
     )
+    now = F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")  # wall-clock time, whatever the session's zone
     log = notice_log.where(F.col("level").isin(1, 2)).select("listing_id", "level", "sent_at").distinct()
     counted = log.join(starts, "listing_id").where(
-        (F.col("sent_at") >= F.col("_start").cast("timestamp_ntz")) & (F.col("sent_at") <= F.lit(run_ts))
+        (F.col("sent_at") >= F.col("_start").cast("timestamp_ntz")) & (F.col("sent_at") <= now)
     )
     sent = counted.groupBy("listing_id").agg(
         F.min(F.when(F.col("level") == 1, F.col("sent_at"))).alias("_first"),
         F.max(F.col("level") == 2).alias("_second"),
     )
     both = starts.join(sent, "listing_id", "left")
-    deadline = F.lit(run_ts) - F.expr(f"INTERVAL {SECOND_NOTICE_DELAY_HOURS} HOURS")
+    deadline = now - F.expr(f"INTERVAL {SECOND_NOTICE_DELAY_HOURS} HOURS")
     level = (
         F.when(F.col("_first").isNull(), F.lit(1))
         .when((F.col("_first") <= deadline) & ~F.coalesce(F.col("_second"), F.lit(False)), F.lit(2))

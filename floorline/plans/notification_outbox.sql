@@ -9,7 +9,7 @@ j AS (
 reports AS (
   SELECT DISTINCT client, representative,
          replace(replace(regexp_replace(client, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '/', '_'), ' ', '_') AS slug,
-         replace(replace(regexp_replace(client, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '/', '_'), ' ', '_') || '-' || substr(md5(client || chr(31) || representative), 1, 12) AS report_key
+         replace(replace(regexp_replace(client, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '/', '_'), ' ', '_') || '-' || md5(client || chr(31) || representative) AS report_key
   FROM j WHERE client IS NOT NULL AND representative IS NOT NULL),
 cc AS (SELECT *, list_filter(coalesce(cc, []), lambda x: x IS NOT NULL AND x <> '') AS ccs FROM recipients WHERE recipient <> '')
 SELECT c.recipient, m.report_key, m.client, array_to_string(c.ccs, ', ') AS cc, list_concat([c.recipient], c.ccs) AS delivery,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from floorline.plans.ledger import DEFAULT_COMPANY, ledger_entries
-from floorline.sources.ledger_text import scan_ledger_files
+from floorline.sources.ledger_text import literal_path, scan_ledger_files
 
 
 # Fixed schema of Spark's binary-file source.
@@ -27,7 +27,7 @@ def start_ledger_ingest(spark: SparkSession, folder: str, out: str, checkpoint:
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        paths = [r.path for r in batch.distinct().collect()]
+        paths = [literal_path(r.path) for r in batch.distinct().collect()]
         if not paths:
             return
         entries, rejects = ledger_entries(scan_ledger_files(spark, paths), company)
