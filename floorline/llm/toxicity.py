@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorline.llm.texts import held_out, table
+from floorline.llm.texts import broadcast_if_small, held_out, table
 
 ColumnOrName = Column | str
 
@@ -113,9 +113,11 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = texts.join(chosen, "doc_id").select("doc_id", "label", terms("text").alias("terms")).toArrow()
-    rows = rows.sort_by("doc_id")
-    return fit([np.asarray(t) for t in rows["terms"].to_pylist()], rows["label"].to_numpy())
+    rows = texts.join(broadcast_if_small(chosen), "doc_id").select("doc_id", "label", terms("text").alias("terms")).toArrow()
+    lists = rows["terms"].combine_chunks()
+    ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
+    return fit([values[ends[i] : ends[i + 1]] for i in order], rows["label"].to_numpy()[order])
 
 
 def scorer(spark: SparkSession, model: FactorizationMachine) -> Callable[[ColumnOrName], Column]:
