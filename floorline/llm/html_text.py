@@ -149,7 +149,7 @@ def decide(block: Block, scope: str) -> bool | None:
 
 
 def main_text(page: str | None) -> str:
-    """The content blocks of a page, one a line, with character references decoded."""
+    """The content blocks of a page with character references decoded, an empty line between two blocks."""
     blocks = blocks_of(page or "")
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.pieces)).split())
@@ -168,7 +168,7 @@ def main_text(page: str | None) -> str:
         near = decided[max(after - 1, 0) : after + 1]
         # the nearer neighbour decides, of two as near a content block, and on a page without any the block itself
         block.content = first[min(near, key=lambda j: (abs(j - i), not first[j]))] if near else block.linked <= LINK_SHARE * len(block.text)
-    return "\n".join(b.text for b in blocks if b.content)
+    return "\n\n".join(b.text for b in blocks if b.content)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

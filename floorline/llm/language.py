@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from floorline.llm.texts import held_out, table
 
+#: Runs of letters; they may hold signs such as "½", which are no letters but count as word characters.
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Answer for texts without a letter.
 UNDETERMINED = "und"
@@ -30,6 +31,11 @@ PIECE = 24
 REMEMBERED = 200_000
 
 
+def words_of(text: str | None) -> list[str]:
+    """The lower-cased runs of a text that hold a letter."""
+    return [w for w in LETTERS.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -168,7 +174,7 @@ class ByteTagger:
 
     def tag(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The likeliest language of each text and its pooled probability."""
-        counted = [Counter(LETTERS.findall((t or "").lower())) for t in texts]
+        counted = [Counter(words_of(t)) for t in texts]
         words = {w for c in counted for w in c}
         if len(self.known) > REMEMBERED:
             self.known, self.sums = {}, self.sums[:0]
@@ -204,7 +210,7 @@ def train(docs: DataFrame, max_rows: int = TRAINING_ROWS, max_words: int = TRAIN
 
     @F.arrow_udf("array<string>")
     def words(texts: pa.Array) -> pa.Array:
-        return pa.array([LETTERS.findall(t.lower()) for t in texts.to_pylist()], pa.list_(pa.string()))
+        return pa.array([words_of(t) for t in texts.to_pylist()], pa.list_(pa.string()))
 
     counts = (
         known.join(chosen, known["doc_id"] == chosen["id"], "left_semi")

@@ -33,7 +33,7 @@ def corpus(n: int = 120) -> list[tuple]:
         lang = ("en", "xx")[i % 2]
         rows.append((i, " ".join(rng.choices(words[lang], k=rng.randint(60, 200))), lang, f"s{i % 3}", "x"))
     rows += [(n + i, rows[i][1], "en", "s0", "x") for i in range(10)]
-    rows += [(n + 20, None, None, None, None), (n + 21, "", "en", None, "x"), (None, "one two", "en", "s1", "x"), (n + 22, "... 123 !!", "xx", "s1", "x")]
+    rows += [(n + 20, None, None, None, None), (n + 21, "", "en", None, "x"), (None, "one two", "en", "s1", "x"), (n + 22, "... 123 ½ !!", "xx", "s1", "x")]
     rows += [(n + 23, "long " * 30_000 + "\n" * 50, "en", "s2", "x")] + [rows[3]] * 2
     return rows
 
@@ -212,9 +212,9 @@ def test_main_text_of_pages():
     <main><article><header><h2>A &lt;real&gt; headline</h2></header><p>The first <a href="x>y">paragraph</a>.<p>Short.<ul><li>One<li>Two</ul>
     <footer>Filed</footer></article><section id=comments><article><p>Great post and a long comment on it.</p></article></section></main>
     <script>if (a<b) write("<p>x</p>")</script>"""
-    assert html_text.main_text(page) == "A <real> headline\nThe first paragraph.\nShort.\nOne\nTwo"
+    assert html_text.main_text(page) == "A <real> headline\n\nThe first paragraph.\n\nShort.\n\nOne\n\nTwo"
     plain = "<div class=menu><a>Home</a></div><h2>Title</h2><p>It was the best of times and it was the worst of times for all of them.<p>Yes."
-    assert html_text.main_text(plain).split("\n")[0] == "Title" and html_text.main_text(plain).endswith("\nYes.")
+    assert html_text.main_text(plain).split("\n\n")[0] == "Title" and html_text.main_text(plain).endswith("\nYes.")
     assert html_text.main_text(None) == html_text.main_text("") == "" and html_text.main_text("a < b") == "a < b"
 
 
