@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorline.plans import analytics, compliance, daily, groups, ledger, loading, notices, state
+from floorline.plans import analytics, compliance, cycle, daily, groups, history, ledger, loading, market, notices, state
 
 Runner = Callable[[SparkSession, str], DataFrame]
 
@@ -84,4 +84,14 @@ JOBS: dict[str, Runner] = {
     "ledger_file_totals": ledger.run_ledger_file_totals,
     "ledger_monthly_totals": ledger.run_ledger_monthly_totals,
     "ledger_account_balances": ledger.run_ledger_account_balances,
+    "undercut_episodes": market.run_undercut_episodes,
+    "floor_change_impact": market.run_floor_change_impact,
+    "monthly_compliance_scorecard": market.run_monthly_compliance_scorecard,
+    "listing_day_history": history.run_listing_day_history,
+    "history_gap_fill": history.run_history_gap_fill,
+    "daily_compliance_cycle": cycle.run_daily_compliance_cycle,
+    "report_banner_check": cycle.run_report_banner_check,
+    "suspended_clients": notices.run_suspended_clients,
+    "reposts_after_notice": notices.run_reposts_after_notice,
+    "ledger_reject_recovery": ledger.run_ledger_reject_recovery,
 }

@@ -30,17 +30,28 @@ def listing_days(flagged: DataFrame) -> DataFrame:
     return days.withColumn("island", F.sum("compliant_rows").over(running))
 
 
-def with_island(flagged: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-    """Attach ``island`` to ``rows`` (default: all of ``flagged``); NULL listing ids form one listing.
+def all_with_island(flagged: DataFrame) -> DataFrame:
+    """Attach ``island`` to every row of ``flagged``.
 
-    Islands are always counted over all of ``flagged``; passing only the rows that are needed
-    downstream (the violations) keeps the join back narrow.
+    A listing is seen about once a day, so its rows fit one window and need one shuffle. Rows
+    without listing id form one listing of any size; they are counted by day first.
+    """
+    upto = Window.partitionBy("listing_id").orderBy("obs_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    named = flagged.where(F.col("listing_id").isNotNull()).withColumn("island", F.count_if(F.col("irregular") == 0).over(upto))
+    unnamed = flagged.where(F.col("listing_id").isNull())
+    return named.unionByName(with_island(unnamed, unnamed))
+
+
+def with_island(flagged: DataFrame, rows: DataFrame) -> DataFrame:
+    """Attach ``island`` to ``rows``, a part of ``flagged``; NULL listing ids form one listing.
+
+    Islands are counted over all of ``flagged``. Only the narrow counts of each day are shuffled
+    for the rows that are not wanted, which pays where few and wide rows are.
     """
-    target = flagged if rows is None else rows
     days = listing_days(flagged).select(
         F.col("listing_id").alias("_island_listing"),
         F.col("obs_date").alias("_island_date"),
         "island",
     )
-    cond = target["listing_id"].eqNullSafe(days["_island_listing"]) & (target["obs_date"] == days["_island_date"])
-    return target.join(days, cond, "inner").drop("_island_listing", "_island_date")
+    cond = rows["listing_id"].eqNullSafe(days["_island_listing"]) & (rows["obs_date"] == days["_island_date"])
+    return rows.join(days, cond, "inner").drop("_island_listing", "_island_date")

@@ -15,7 +15,7 @@ from floorline.functions.dates import dated_title
 from floorline.functions.groups import split_group_lenient
 from floorline.functions.products import is_restricted, is_unmonitored
 from floorline.operators.attribution import with_filled_group
-from floorline.operators.islands import with_island
+from floorline.operators.islands import all_with_island
 from floorline.operators.observations import dated_observations, is_violation, with_irregular
 from floorline.operators.streaks import historical_streaks
 from floorline.session import run_folder
@@ -30,7 +30,7 @@ def below_floor_flags(obs: DataFrame) -> DataFrame:
 
 def compliance_islands(obs: DataFrame) -> DataFrame:
     """Each dated row with its flag and island number."""
-    flagged = with_island(with_irregular(dated_observations(obs)))
+    flagged = all_with_island(with_irregular(dated_observations(obs)))
     return flagged.select("obs_id", "listing_id", "obs_date", "irregular", "island")
 
 
@@ -41,8 +41,8 @@ def seller_group_asof(obs: DataFrame) -> DataFrame:
 
 def violation_rows(obs: DataFrame) -> DataFrame:
     """Rows under the floor with a negative stored difference, with their island."""
-    flagged = with_irregular(dated_observations(obs))
-    return with_island(flagged, rows=flagged.where(is_violation())).select("obs_id", "listing_id", "obs_date", "island")
+    flagged = all_with_island(with_irregular(dated_observations(obs)))
+    return flagged.where(is_violation()).select("obs_id", "listing_id", "obs_date", "island")
 
 
 VIOLATION_STREAK_COLUMNS = [

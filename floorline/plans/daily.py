@@ -146,7 +146,7 @@ def write_client_reports(spark: SparkSession, rows: DataFrame, out: str, run_dat
     reports = f"{out}/reports"
     titled = with_line_numbers(rows, "report_key", ["product", "seller", "listing_id", "obs_id"]).withColumn(
         "report_title", dated_title("Restricted listings", F.lit(run_date))
-    )
+    ).withColumn("client_banner", F.concat(F.lit(CLIENT_LABEL), "client"))
     schema = titled.schema
     write_report(titled, reports, partition_by=["report_key"], sort_by=["line_no"])
     written = read_back(spark, reports, schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorline.functions.dates import strip_ws
-from floorline.functions.ledger import RECORD_START_PATTERN, entry_fields, is_record_start
+from floorline.functions.ledger import RECORD_START_PATTERN, entry_fields, is_record_start, parse_br_amount
 from floorline.operators.ledger import (
     ENTRY_COLUMNS,
     assemble_records,
@@ -23,6 +23,8 @@ from floorline.sources.tables import read_table
 
 # Company name that heads each printout page in the shipped printouts.
 DEFAULT_COMPANY = "EXAMPLE CO"
+# An amount with two decimals that stands alone.
+MONEY_TOKEN = r"^-?(?:[0-9]{1,3}(?:\.[0-9]{3})+|[0-9]+),[0-9]{2}$"
 
 
 def boilerplate_filter(lines: DataFrame, company: str = DEFAULT_COMPANY) -> DataFrame:
@@ -75,6 +77,27 @@ def extract_ledger(spark: SparkSession, lines: DataFrame, out: str, company: str
     return read_back(spark, f"{out}/entries", e_schema), read_back(spark, f"{out}/rejects", r_schema)
 
 
+def reject_recovery(rejects: DataFrame) -> DataFrame:
+    """Why each rejected record did not parse, and the amounts it holds all the same.
+
+    ``reason`` is the first that applies: no date in front, no two amounts side by side, no batch
+    before them, else the codes between.
+    """
+    tokens = F.filter(F.split("record", r"\s+"), lambda t: t != "")
+    money = F.transform("_tokens", lambda t: t.rlike(MONEY_TOKEN))
+    pair = F.array_position(F.transform("_money", lambda m, i: m & F.coalesce(F.get("_money", i + 1), F.lit(False))), True).cast("int")
+    amount = lambda i: F.when(F.col("_pair") > 0, parse_br_amount(F.get("_tokens", F.col("_pair") - 1 + i)))
+    between = F.slice("_tokens", 2, F.greatest(F.col("_pair") - 2, F.lit(0)))
+    reason = (
+        F.when(~F.coalesce(F.get("_tokens", F.lit(0)).rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.lit(False)), "date")
+        .when(F.col("_pair") == 0, "amounts")
+        .when(~F.exists(between, lambda t: t.rlike(r"^[0-9]+/[0-9]+/[0-9]+$")), "batch")
+        .otherwise("codes")
+    )
+    found = rejects.withColumn("_tokens", tokens).withColumn("_money", money).withColumn("_pair", pair)
+    return found.select("source_file", "line_no", reason.alias("reason"), amount(0).alias("debit"), amount(1).alias("credit"), "record")
+
+
 def file_totals(lines: DataFrame, company: str = DEFAULT_COMPANY) -> DataFrame:
     """Per printout file: lines, records, entries, rejects and amount totals."""
     parsed = parse_records(records_from_lines(lines, company))
@@ -151,6 +174,10 @@ def run_ledger_extraction(spark: SparkSession, root: str) -> DataFrame:
     return entries
 
 
+def run_ledger_reject_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return reject_recovery(ledger_entries(_lines(spark, root))[1])
+
+
 def run_ledger_file_totals(spark: SparkSession, root: str) -> DataFrame:
     return file_totals(_lines(spark, root))
 

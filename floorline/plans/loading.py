@@ -78,6 +78,9 @@ def brand_export_import(spark: SparkSession, export: DataFrame, brand: str, hist
 def ingest_snapshots(spark: SparkSession, raw: DataFrame, history_path: str, days: Iterable[dt.date] | None = None) -> list[dt.date]:
     """Write the snapshots of ``days`` (all dated days when None) into a date-partitioned history.
 
+    A requested day without rows gets a marker without values, which readers skip: it replaces
+    what the day held before.
+
     Each day is one ``obs_date`` partition, written with dynamic partition overwrite: ingesting
     a day again replaces exactly that day, and other days are untouched. The write commits
     atomically per job, so a stopped run is repaired by running it again; repeats in
@@ -92,7 +95,8 @@ def ingest_snapshots(spark: SparkSession, raw: DataFrame, history_path: str, day
     if wanted is not None:
         if not wanted:
             return []
-        dated = dated.where(F.col("obs_date").isin(wanted))
+        marks = raw.sparkSession.createDataFrame([(day,) for day in wanted], "obs_date date")
+        dated = dated.where(F.col("obs_date").isin(wanted)).unionByName(marks, allowMissingColumns=True)
     (
         dated.repartitionByRange("obs_date", "obs_id")
         .write.mode("overwrite")
@@ -107,7 +111,8 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The partitioned history read back with the typed observation schema."""
     typed = OBSERVATIONS.fieldNames()
     schema = dated_schema()
-    return spark.read.schema(schema).parquet(history_path).select(*typed)
+    rows = spark.read.schema(schema).parquet(history_path).select(*typed)
+    return rows.where(F.col("obs_id").isNotNull() | F.col("listing_id").isNotNull() | F.col("loaded_at").isNotNull())
 
 
 def dated_schema():

@@ -7,6 +7,7 @@ report folder as the attachment.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -115,6 +116,12 @@ def notice_escalation(state: DataFrame, notice_log: DataFrame, run_ts: dt.dateti
     )
 
 
+def noticed_observations(notice_log: DataFrame, obs: DataFrame) -> DataFrame:
+    """Dated observations of listings that got a first notice; the rest of the history is dropped before any shuffle."""
+    noticed = notice_log.where(F.col("level") == 1).select("listing_id").distinct()
+    return dated_observations(obs.join(noticed, "listing_id", "left_semi"))
+
+
 def notice_effectiveness(notice_log: DataFrame, obs: DataFrame) -> DataFrame:
     """Whether each first notice was followed by compliant prices within two days, and if it escalated.
 
@@ -126,7 +133,7 @@ def notice_effectiveness(notice_log: DataFrame, obs: DataFrame) -> DataFrame:
         "listing_id", "sent_at",
         F.explode(F.array(F.date_add(F.to_date("sent_at"), 1), F.date_add(F.to_date("sent_at"), 2))).alias("_day"),
     )
-    rows = dated_observations(obs).where(F.col("listing_id").isNotNull()).select(
+    rows = noticed_observations(notice_log, obs).select(
         F.col("listing_id").alias("_o_listing"), F.col("obs_date").alias("_o_day"), below_floor().alias("_under")
     )
     checked = check_days.join(
@@ -156,7 +163,7 @@ def notice_response_times(notice_log: DataFrame, obs: DataFrame) -> DataFrame:
     """
     firsts = notice_log.where(F.col("level") == 1).select("listing_id", "sent_at").distinct()
     days = (
-        dated_observations(obs).where(F.col("listing_id").isNotNull())
+        noticed_observations(notice_log, obs)
         .groupBy("listing_id", "obs_date").agg(F.max(below_floor()).alias("_any_under"))
     )
     compliant = days.where(~F.col("_any_under")).select(
@@ -189,9 +196,9 @@ def notice_attribution(notice_log: DataFrame, obs: DataFrame) -> DataFrame:
     firsts = notice_log.where(F.col("level") == 1).select("listing_id", "sent_at").distinct().withColumn(
         "day", F.to_date("sent_at")
     )
-    dated = dated_observations(obs)
+    noticed = noticed_observations(notice_log, obs)
     per_day = (
-        dated.where(F.col("listing_id").isNotNull())
+        noticed
         .groupBy("listing_id", "obs_date", "seller").agg(F.max("obs_id").alias("_max_id"))
         .groupBy("listing_id", "obs_date").agg(F.max(F.struct("_max_id", "seller")).alias("_last"))
     )
@@ -212,7 +219,8 @@ def notice_attribution(notice_log: DataFrame, obs: DataFrame) -> DataFrame:
     )
     same = (firsts["listing_id"] == sellers["_a_listing"]) & (firsts["day"] == sellers["_a_day"])
     with_seller = firsts.join(sellers, same, "left").drop("_a_listing", "_a_day")
-    return group_as_of(with_seller, dated)
+    sellers = noticed.select("seller").distinct()
+    return group_as_of(with_seller, dated_observations(obs.join(sellers, "seller", "left_semi")))
 
 
 def representative_response_rates(notice_log: DataFrame, obs: DataFrame) -> DataFrame:
@@ -254,7 +262,7 @@ def repeat_offenders(notice_log: DataFrame, obs: DataFrame, window_days: int = R
     """
     responses = notice_response_times(notice_log, obs)
     days = (
-        dated_observations(obs).where(F.col("listing_id").isNotNull())
+        noticed_observations(notice_log, obs)
         .groupBy("listing_id", "obs_date").agg(F.max(below_floor()).alias("_any_under"))
     )
     under = days.where(F.col("_any_under")).select(
@@ -286,12 +294,68 @@ def repeat_offenders(notice_log: DataFrame, obs: DataFrame, window_days: int = R
     )
 
 
+def suspended_clients(states: list[DataFrame], notice_log: DataFrame, recipients: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Addresses that got a second notice for a listing still in breach, with their clients and since when."""
+    starts = reduce(DataFrame.unionByName, [parsed_state(s).select("listing_id", "first_day") for s in states])
+    starts = starts.where(F.col("first_day").isNotNull()).groupBy("listing_id").agg(F.min("first_day").alias("_start"))
+    now = F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
+    counted = notice_log.where(F.col("level") == 2).join(starts, "listing_id").where(
+        (F.col("sent_at") >= F.col("_start").cast("timestamp_ntz")) & (F.col("sent_at") <= now)
+    )
+    suspended = (
+        counted.groupBy("recipient", "listing_id").agg(F.min("sent_at").alias("_first"))
+        .groupBy("recipient").agg(F.min("_first").alias("suspended_since"), F.count("*").alias("listings"))
+    )
+    slugs = recipients.groupBy("recipient").agg(F.sort_array(F.collect_set("client_slug")).alias("_slugs"))
+    return suspended.join(slugs, "recipient", "left").select(
+        "recipient", F.coalesce("_slugs", F.array().cast("array<string>")).alias("client_slugs"), "suspended_since", "listings"
+    )
+
+
+def reposts_after_notice(notice_log: DataFrame, obs: DataFrame) -> DataFrame:
+    """Noticed listings that vanished and came back as new listings of the same seller and product.
+
+    Listings and notices are merged into one sequence per seller and product, latest day first, so
+    each notice meets all later listings in a running count instead of being paired with them.
+    """
+    dated = dated_observations(obs.where(F.col("listing_id").isNotNull() & F.col("seller").isNotNull()))
+    listings = (
+        dated.groupBy("listing_id", "obs_date", "seller", "product_code").agg(F.max("obs_id").alias("_id"), F.max(below_floor()).alias("_under"))
+        .groupBy("listing_id").agg(
+            F.min("obs_date").alias("_first"), F.max(F.struct("obs_date", "_id", "seller", "product_code")).alias("_last"), F.max("_under").alias("_under")
+        )
+        .select("listing_id", "_first", F.col("_last.obs_date").alias("last_day"), "_last.seller", "_last.product_code", "_under")
+    )
+    notices = notice_log.where(F.col("level") == 1).groupBy("listing_id").agg(F.to_date(F.min("sent_at")).alias("notice_day"))
+    asked = listings.join(notices, "listing_id").withColumn("_day", F.greatest("notice_day", "last_day"))
+    offers = listings.select("seller", "product_code", F.col("_first").alias("_day"), F.struct("_first", "listing_id", "_under").alias("_offer"))
+    later = Window.partitionBy("seller", "product_code").orderBy(F.col("_day").desc(), F.col("_offer").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    merged = offers.unionByName(asked, allowMissingColumns=True).withColumn("reposts", F.count("_offer").over(later)).withColumn("_next", F.min("_offer").over(later))
+    return merged.where(F.col("_offer").isNull() & (F.col("reposts") > 0)).select(
+        "listing_id", "notice_day", "last_day", "seller", "product_code", "reposts",
+        F.col("_next.listing_id").alias("next_listing_id"), F.col("_next._first").alias("next_day"), F.col("_next._under").alias("next_under_floor"),
+    )
+
+
 def end_of_latest_day(obs: DataFrame) -> dt.datetime:
     """Midnight after the latest observed day: the default moment notices are judged at."""
     last = latest_date(dated_observations(obs))
     return dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
 
 
+def run_suspended_clients(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Suspensions at ``run_ts`` (default: end of the latest observed day)."""
+    moment = run_ts or end_of_latest_day(read_table(spark, root, "observations"))
+    states = [read_table(spark, root, name) for name in ("violation_state", "restricted_state")]
+    return suspended_clients(states, read_table(spark, root, "notice_log"), read_table(spark, root, "recipients"), moment)
+
+
+def run_reposts_after_notice(spark: SparkSession, root: str) -> DataFrame:
+    return reposts_after_notice(read_table(spark, root, "notice_log"), read_table(spark, root, "observations"))
+
+
 def run_notice_response_times(spark: SparkSession, root: str) -> DataFrame:
     return notice_response_times(read_table(spark, root, "notice_log"), read_table(spark, root, "observations"))
 

@@ -114,16 +114,18 @@ def state_drift(upstream: DataFrame, derived: DataFrame) -> DataFrame:
     )
 
 
-def run_violation_state_refresh(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
+def run_violation_state_refresh(spark: SparkSession, root: str, run_date: dt.date | None = None, path: str | None = None) -> DataFrame:
+    """Replace the state table at ``path`` (default: a new one in the work folder)."""
     obs = read_table(spark, root, "observations")
     day = resolve_run_date(dated_observations(obs), run_date)
-    return replace_state(spark, violation_state(obs, day), f"{run_folder(spark, 'violation_state_refresh')}/violation_state")
+    return replace_state(spark, violation_state(obs, day), path or f"{run_folder(spark, 'violation_state_refresh')}/violation_state")
 
 
-def run_restricted_state_refresh(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
+def run_restricted_state_refresh(spark: SparkSession, root: str, run_date: dt.date | None = None, path: str | None = None) -> DataFrame:
+    """Replace the state table at ``path`` (default: a new one in the work folder)."""
     obs = read_table(spark, root, "restricted_observations")
     day = resolve_run_date(dated_observations(obs), run_date)
-    return replace_state(spark, restricted_state(obs, day), f"{run_folder(spark, 'restricted_state_refresh')}/restricted_state")
+    return replace_state(spark, restricted_state(obs, day), path or f"{run_folder(spark, 'restricted_state_refresh')}/restricted_state")
 
 
 def run_attributed_open_violations(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:

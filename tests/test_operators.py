@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from floorline.operators.attribution import with_filled_group
-from floorline.operators.islands import with_island
+from floorline.operators.islands import all_with_island, with_island
 from floorline.operators.observations import dated_observations, with_irregular
 from floorline.operators.state import report_day
 from floorline.plans.analytics import approx_listings_per_client, price_gap_quantiles
@@ -57,7 +57,8 @@ def test_same_day_compliant_row_moves_the_days_violations_to_the_next_island(spa
         obs_row(listing=None, day="04/03/2024", price="9.00", obs_id=9),
     ]
     flagged = with_irregular(dated_observations(frame(spark, rows)))
-    got = {r["obs_id"]: r["island"] for r in with_island(flagged).collect()}
+    got = {r["obs_id"]: r["island"] for r in all_with_island(flagged).collect()}
+    assert got == {r["obs_id"]: r["island"] for r in with_island(flagged, flagged).collect()}
     assert got == {1: 0, 2: 1, 3: 1, 4: 1, 5: 2, 6: 2, 7: 0, 8: 1, 9: 1}
 
 

@@ -10,8 +10,8 @@ from floorline.jobs import JOBS
 from floorline.plans._sql import reference_sql, reference_sql_names
 from tests.oracle import assert_same
 
-# Columns whose value is a location chosen at run time.
-RUN_TIME_COLUMNS = {"client_report_manifest": ("path",)}
+# Columns whose value is a location, id or time chosen at run time.
+RUN_TIME_COLUMNS = {"client_report_manifest": ("path",), "history_gap_fill": ("obs_id", "loaded_at")}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
