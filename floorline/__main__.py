@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"floorline-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.root)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
     return 0

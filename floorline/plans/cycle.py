@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,16 @@ CYCLE_COLUMNS = ["report", *SUMMARY_COLUMNS[1:]]
 def daily_compliance_cycle(spark: SparkSession, obs: DataFrame, restricted_obs: DataFrame, out: str, run_date: dt.date) -> DataFrame:
     """Replace both state tables under ``out``, build the day's reports from them and return the report rows.
 
-    A rerun, for the same day or another, replaces the states and reports of the last run. Reports
-    without rows are not written.
+    A rerun, for the same day or another, replaces the states of the last run and writes its reports
+    to a new folder under ``out``. Reports without rows are not written.
     """
+    reports = f"{out}/reports/{uuid.uuid4().hex}"
     violations = replace_state(spark, violation_state(obs, run_date), f"{out}/violation_state")
     restricted = replace_state(spark, restricted_state(restricted_obs, run_date), f"{out}/restricted_state")
     as_text = lambda state: state.withColumn("first_day", F.col("first_day").cast("string"))
     report = summary_report(summary_rows(obs, as_text(violations), run_date), run_date).withColumn("report_date", F.lit(run_date))
-    summary = persist_and_read(spark, report, f"{out}/summary", partition_by=["report_date"], sort_by=["section_no", "line_no"])
-    clients, _ = write_client_reports(spark, restricted_report_rows(restricted_obs, as_text(restricted), run_date), f"{out}/restricted", run_date)
+    summary = persist_and_read(spark, report, f"{reports}/summary", partition_by=["report_date"], sort_by=["section_no", "line_no"])
+    clients, _ = write_client_reports(spark, restricted_report_rows(restricted_obs, as_text(restricted), run_date), f"{reports}/restricted", run_date)
     return summary.withColumn("report", F.lit("summary")).select(*CYCLE_COLUMNS).unionByName(
         clients.withColumn("report", F.lit("restricted")).select(*CYCLE_COLUMNS)
     )

@@ -158,7 +158,7 @@ def write_client_reports(spark: SparkSession, rows: DataFrame, out: str, run_dat
         "row_count",
     )
     manifest_path = f"{out}/manifest"
-    manifest.write.mode("overwrite").parquet(manifest_path)
+    manifest.write.parquet(manifest_path)
     return written, read_back(spark, manifest_path, MANIFEST_SCHEMA)
 
 

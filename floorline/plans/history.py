@@ -38,7 +38,7 @@ def fill_history_gaps(spark: SparkSession, export: DataFrame, brand: str, histor
     Listing-days already there, from the daily capture or an earlier import, are left alone, so
     repeating an import adds nothing. All rows of a listing-day go to one file, so that a stopped
     import never leaves half of them. New ids follow the highest one in the history. Export rows
-    without date or listing id are written to ``rejects_path``.
+    without date or listing id are written to ``rejects_path``, a new folder for each import.
     """
     rows, undated = brand_export_rows(export, brand)
     raw = undated.select(F.col("obs_date_raw").alias("obs_date"), "listing_id", "product_code", "price", "link", "seller")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from floorline.operators.observations import dated_observations, resolve_run_dat
 from floorline.operators.state import parsed_state
 from floorline.operators.streaks import open_streaks, restricted_run_streaks
 from floorline.session import run_folder
-from floorline.sources.sinks import read_back, write_table
+from floorline.sources.sinks import write_table
 from floorline.sources.tables import read_table
 
 STATE_COLUMNS = ["listing_id", "first_day", "streak_days"]
+STATE_SCHEMA = "listing_id string, first_day date, streak_days long"
 
 
 def violation_state(obs: DataFrame, run_date: dt.date) -> DataFrame:
@@ -30,13 +32,23 @@ def restricted_state(restricted_obs: DataFrame, run_date: dt.date) -> DataFrame:
 
 
 def replace_state(spark: SparkSession, state: DataFrame, path: str) -> DataFrame:
-    """Overwrite the state table at ``path`` and return it read back.
+    """Make ``state`` the content of the state table at ``path`` and return it read back.
 
-    The state derives from history alone, so a failed overwrite is repaired by rerunning.
+    Each state is written to a folder of its own and then named in the table's list of versions, so
+    readers see the old state or the new one, never half of it. Nothing is deleted; versions that
+    no reader needs any more can be removed at any time.
     """
-    schema = state.schema
-    write_table(state, path)
-    return read_back(spark, path, schema)
+    version = uuid.uuid4().hex
+    write_table(state, f"{path}/versions/{version}")
+    entry = spark.range(1).select(F.current_timestamp().alias("written_at"), F.lit(version).alias("version"))
+    write_table(entry, f"{path}/list", mode="append")
+    return read_state(spark, path)
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    """The state written last by ``replace_state``."""
+    latest = spark.read.schema("written_at timestamp, version string").parquet(f"{path}/list").orderBy(F.col("written_at").desc()).first()
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{path}/versions/{latest['version']}")
 
 
 def attributed_open_violations(obs: DataFrame, run_date: dt.date) -> DataFrame:

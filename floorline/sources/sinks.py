@@ -2,7 +2,8 @@
 
 Reports and tables are Parquet folders written in parallel; a report is never funnelled
 through one task. A job reads back what it wrote, so callers get the persisted rows and
-the lineage is cut at the write.
+the lineage is cut at the write. Writing to a folder that exists is an error unless the caller
+names another mode, so a mistyped path never costs data.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 
 def write_report(df: DataFrame, path: str, partition_by: list[str], sort_by: list[Column | str] | None = None,
-                 mode: str = "overwrite") -> None:
+                 mode: str = "errorifexists") -> None:
     """Write a report folder per partition key; an empty input writes no report at all.
 
     Partitioned writes create no folder for a key without rows, so emptiness needs no
@@ -26,7 +27,7 @@ def write_report(df: DataFrame, path: str, partition_by: list[str], sort_by: lis
     out.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> str:
     """Write a Parquet table and return its path."""
     writer = df.write.mode(mode)
     if partition_by:

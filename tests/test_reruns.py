@@ -53,8 +53,8 @@ def test_repeated_import_adds_nothing(spark, data_dir, tmp_path):
     path, export = str(tmp_path / "history"), read_table(spark, root, "brand_export")
     history.start_history(obs, path)
     runs = []
-    for _ in range(2):
-        history.fill_history_gaps(spark, export, loading.OWN_BRAND, path, str(tmp_path / "rejects"))
+    for run in range(2):
+        history.fill_history_gaps(spark, export, loading.OWN_BRAND, path, str(tmp_path / f"rejects{run}"))
         runs.append(canon(history.read_gap_filled(spark, path).collect()))
     assert runs[0] == runs[1]
     ids = history.read_gap_filled(spark, path).groupBy("source").agg(F.count("*").alias("n"), F.countDistinct("obs_id").alias("ids")).collect()
