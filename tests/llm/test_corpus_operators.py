@@ -258,6 +258,35 @@ def test_language_model_counts_and_sums_to_one(docs, none):
     assert language_model.score_texts(none, model).count() == 0
 
 
+def test_language_model_scores_do_not_depend_on_the_size_of_the_trie(docs):
+    """Every pair and triple counts, also those seen once and those outside the trie."""
+    texts = [[*WORD.findall((r["text"] or "").lower()), ""] for r in docs.where("doc_id < 60").collect()]
+    grams = [Counter(tuple(t[i : i + k]) for t in texts for i in range(len(t) - k + 1)) for k in (1, 2, 3)]
+    followers = [Counter(g[:-1] for g in level) for level in grams]
+    total, once, twice = sum(grams[0].values()), *(sum(n == k for n in grams[0].values()) for k in (1, 2))
+    mass = max(once, 1) / total
+    unseen = mass / max(once**2 / (2 * max(twice, 1)), 1)
+
+    def chance(gram: tuple) -> float:
+        k = len(gram) - 1
+        if not k:
+            return (1 - mass) * grams[0][gram] / total if gram in grams[0] else unseen
+        context = grams[k - 1][gram[:-1]]
+        if not context:
+            return chance(gram[1:])
+        return (max(grams[k][gram] - 0.75, 0) + 0.75 * followers[k][gram[:-1]] * chance(gram[1:])) / context
+
+    some = docs.where("doc_id < 130")
+    expected = {}
+    for r in some.collect():
+        t = [*WORD.findall((r["text"] or "").lower()), ""]
+        expected[r["doc_id"]] = sum(math.log10(chance(tuple(t[max(i - 2, 0) : i + 1]))) for i in range(len(t)))
+    for words, ngrams, close in ((0, 0, 1e-9), (12, 40, 1e-3), (1000, 1 << 20, 1e-2)):
+        model = language_model.train(docs.where("doc_id < 60"), words, ngrams)
+        for r in language_model.score_texts(some, model).collect():
+            assert math.isclose(r["score"], expected[r["doc_id"]], rel_tol=close)
+
+
 def test_pipeline_keeps_columns_and_runs_over_odd_tables(spark, data_dir):
     root = f"{data_dir}/odd"
     result = corpus_pipeline.run(spark, root)
