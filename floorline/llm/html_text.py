@@ -1,9 +1,9 @@
 """The main text of a web page, by two passes of rules over its text blocks.
 
 The first pass decides what it can. Blocks inside navigation, adverts, forms, comments and the like
-are boilerplate, and so are blocks made of links. Long blocks with enough stop words are content,
-as is whatever an explicit article holds. Short blocks stay open, and the second pass gives each the
-label of its nearest decided neighbours.
+are boilerplate, and so are blocks made of links. Long blocks with enough stop words are content.
+The second pass labels the blocks left open: by whether they stand in the article or main element, if
+that holds the page's prose, and else like their nearest decided neighbours.
 """
 
 from __future__ import annotations
@@ -134,18 +134,33 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
-def decide(block: Block, scope: str) -> bool | None:
-    """First pass: True for content, False for boilerplate, None for a block too short to tell."""
+def is_menu(block: Block) -> bool:
+    return block.linked > LINK_SHARE * len(block.text)
+
+
+def is_prose(block: Block) -> bool:
     words = block.text.split()
-    menu = block.linked > LINK_SHARE * len(block.text)
-    if block.framed or (scope and block.scope != scope):
-        return False
-    if scope:
-        return None if menu and not block.heading else True
-    if menu:
+    return not is_menu(block) and len(words) >= PROSE_WORDS and sum(w.strip(".,;:!?").lower() in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
+
+
+def decide(block: Block) -> bool | None:
+    """First pass: True for content, False for boilerplate, None for a block that the rules leave open."""
+    if block.framed or (is_menu(block) and not block.heading):
         return False
-    prose = len(words) >= PROSE_WORDS and sum(w.strip(".,;:!?").lower() in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
-    return True if prose else None
+    return True if is_prose(block) else None
+
+
+def main_scope(blocks: list[Block], first: list[bool | None]) -> set[str]:
+    """The scopes that hold at least half of the page's prose, the narrowest first; empty if none does.
+
+    An article may be a mere teaser beside the main text, and then tells nothing about other blocks.
+    """
+    prose = sum(len(b.text) for b, label in zip(blocks, first, strict=True) if label)
+    for scopes in ({"article"}, {"article", "main"}):
+        inside = [(b, label) for b, label in zip(blocks, first, strict=True) if b.scope in scopes and not b.framed]
+        if inside and 2 * sum(len(b.text) for b, label in inside if label) >= prose:
+            return scopes
+    return set()
 
 
 def main_text(page: str | None) -> str:
@@ -154,9 +169,9 @@ def main_text(page: str | None) -> str:
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.pieces)).split())
     blocks = [b for b in blocks if b.text]
-    scopes = {b.scope for b in blocks if not b.framed}
-    scope = "article" if "article" in scopes else "main" if "main" in scopes else ""
-    first = [decide(b, scope) for b in blocks]
+    first = [decide(b) for b in blocks]
+    if scopes := main_scope(blocks, first):
+        first = [b.scope in scopes if label is None else label for b, label in zip(blocks, first, strict=True)]
     decided = [i for i, label in enumerate(first) if label is not None and not blocks[i].framed] or [i for i, label in enumerate(first) if label]
     after = 0
     for i, block in enumerate(blocks):

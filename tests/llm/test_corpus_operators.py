@@ -218,6 +218,16 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("") == "" and html_text.main_text("a < b") == "a < b"
 
 
+PROSE = "It was the best of times and it was the worst of times for all of them in the town."
+
+
+def test_main_text_beside_a_teaser_article():
+    page = f"<div><h1>Title</h1><p>{PROSE}</p><p>Short.</p><p>{PROSE}</p></div><article><a href=x>Another story</a></article>"
+    assert html_text.main_text(page) == f"Title\n\n{PROSE}\n\nShort.\n\n{PROSE}"
+    within = f"<p>Outside.</p><article><h1><a href=x>Title</a></h1><p>{PROSE}</p><p>Short.</p><ul><li><a>Next</a></ul></article><p>Outside.</p>"
+    assert html_text.main_text(within) == f"Title\n\n{PROSE}\n\nShort."
+
+
 def test_licence_notices(spark, docs):
     for licence, text in licences.NOTICES:
         assert licence in licences.notices_in(f"Some text before it.\n{text}\nAnd some text after it.")
