@@ -42,6 +42,8 @@ HINTS = {
     "pagination", "popup", "promo", "promotion", "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "tags", "toolbar", "topbar", "widget",
 }
+#: Those of them that mark readers' comments, which may hold articles and more prose than the main text.
+COMMENT_HINTS = {"comment", "comments", "disqus", "replies", "respond"}
 #: Frequent words of English, French, German and Spanish; running text is full of them.
 STOP_WORDS = set(
     "the of and to in is that it for was on are with as be at this have from or by an a not but they he she we you "
@@ -53,11 +55,23 @@ STOP_WORDS = set(
 LINK_SHARE, PROSE_WORDS, STOP_SHARE = 0.5, 15, 0.15
 
 
+@dataclass
+class Hinted:
+    """An element whose class or id has a hint word, within another such element or none."""
+
+    parent: Hinted | None
+    comments: bool
+    holds_main: bool = False  # the main element, or an article that is no comment
+    prose: int = 0
+    framed: bool = False
+
+
 @dataclass
 class Block:
     """A run of text between block-level tags."""
 
     framed: bool
+    hinted: Hinted | None
     scope: str  # "article", "main" or "" for the rest of the page
     heading: bool
     pieces: list[str] = field(default_factory=list)
@@ -72,28 +86,34 @@ class Element:
     framed: bool = False
     scope: str = ""
     linked: bool = False
+    hinted: Hinted | None = None
 
 
 def opened(tag: str, attributes: str, parent: Element) -> Element:
     """An element with what it takes over from its parent and what its own tag and attributes say."""
     framed = parent.framed or tag in FRAMES or (tag == "header" and not parent.scope)
     scope = "article" if tag == "article" else parent.scope or ("main" if tag == "main" else "")
+    hints: set[str] = set()
     if attributes and tag not in ("html", "body"):
         for name, *values in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values).lower()
             if name in ("class", "id"):
-                framed |= not HINTS.isdisjoint(re.split(r"[^a-z]+", value))
+                hints |= HINTS.intersection(re.split(r"[^a-z]+", value))
             elif name == "role":
                 framed |= value in ROLES
                 scope = scope or {"main": "main", "article": "article"}.get(value, "")
             else:
                 framed |= (name == "hidden" and value != "false") or value == "true" or re.search(r"display\s*:\s*none", value) is not None
-    return Element(tag, framed, scope, parent.linked or tag == "a")
+    around = parent.hinted
+    hinted = Hinted(around, bool(hints & COMMENT_HINTS) or (around is not None and around.comments)) if hints else around
+    if hinted and not framed and (tag == "main" or (tag == "article" and not hinted.comments)):
+        hinted.holds_main = True
+    return Element(tag, framed, scope, parent.linked or tag == "a", hinted)
 
 
-def blocks_of(page: str) -> list[Block]:
-    """The text blocks of a page in order. Missing end tags are borne: an ending element ends all inside it."""
-    stack, blocks, at = [Element("")], [], 0
+def blocks_of(page: str) -> tuple[list[Block], list[Hinted]]:
+    """The text blocks of a page and its hinted elements, in order. Missing end tags are borne: an ending element ends all inside it."""
+    stack, blocks, hinted, at = [Element("")], [], [], 0
     current: Block | None = None
 
     def add(text: str) -> None:
@@ -102,7 +122,7 @@ def blocks_of(page: str) -> list[Block]:
         if current is None:
             if not text.strip():
                 return
-            current = Block(top.framed, top.scope, any(re.fullmatch("h[1-6]", e.tag) for e in stack[-3:]))
+            current = Block(top.framed, top.hinted, top.scope, any(re.fullmatch("h[1-6]", e.tag) for e in stack[-3:]))
             blocks.append(current)
         current.pieces.append(text)
         current.linked += len(text.strip()) if top.linked else 0
@@ -130,8 +150,10 @@ def blocks_of(page: str) -> list[Block]:
                     del stack[open_p:]
             if len(stack) < DEEPEST:
                 stack.append(opened(tag, found[3], stack[-1]))
+                if stack[-1].hinted is not stack[-2].hinted:
+                    hinted.append(stack[-1].hinted)
     add(page[at:])
-    return blocks
+    return blocks, hinted
 
 
 def is_menu(block: Block) -> bool:
@@ -143,6 +165,37 @@ def is_prose(block: Block) -> bool:
     return not is_menu(block) and len(words) >= PROSE_WORDS and sum(w.strip(".,;:!?").lower() in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
 
 
+def apply_hints(blocks: list[Block], hinted: list[Hinted]) -> None:
+    """Frames the blocks in hinted elements, except in those that wrap the main text.
+
+    Such a wrapper holds the main element, an article or most of the page's prose. Comments can be
+    longer than the main text, so they count only if no other prose is left.
+    """
+    if not hinted:
+        return
+    prose = [b for b in blocks if not b.framed and is_prose(b)]
+    for b in prose:
+        if b.hinted:
+            b.hinted.prose += len(b.text)
+    for h in reversed(hinted):  # inner elements come after outer ones
+        if h.parent:
+            h.parent.holds_main |= h.holds_main
+            h.parent.prose += h.prose if h.comments == h.parent.comments else 0
+    in_comments = lambda b: b.hinted is not None and b.hinted.comments
+    for comments in (False, True):
+        total = sum(len(b.text) for b in prose if in_comments(b) == comments)
+        found = comments and any(not in_comments(b) and not (b.hinted and b.hinted.framed) for b in prose)
+        for h in hinted:
+            if h.comments == comments:
+                wrapper = h.holds_main or (2 * h.prose > total and not found)
+                h.framed = not wrapper or (h.parent is not None and h.parent.comments == comments and h.parent.framed)
+                outer = h.parent
+                while comments and not h.framed and outer and outer.framed:
+                    outer.framed, outer = False, outer.parent
+    for b in blocks:
+        b.framed |= b.hinted is not None and b.hinted.framed
+
+
 def decide(block: Block) -> bool | None:
     """First pass: True for content, False for boilerplate, None for a block that the rules leave open."""
     if block.framed or (is_menu(block) and not block.heading):
@@ -165,10 +218,11 @@ def main_scope(blocks: list[Block], first: list[bool | None]) -> set[str]:
 
 def main_text(page: str | None) -> str:
     """The content blocks of a page with character references decoded, an empty line between two blocks."""
-    blocks = blocks_of(page or "")
+    blocks, hinted = blocks_of(page or "")
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.pieces)).split())
     blocks = [b for b in blocks if b.text]
+    apply_hints(blocks, hinted)
     first = [decide(b) for b in blocks]
     if scopes := main_scope(blocks, first):
         first = [b.scope in scopes if label is None else label for b, label in zip(blocks, first, strict=True)]

@@ -228,6 +228,18 @@ def test_main_text_beside_a_teaser_article():
     assert html_text.main_text(within) == f"Title\n\n{PROSE}\n\nShort."
 
 
+def test_main_text_in_wrappers_named_like_boilerplate():
+    text = f"<h1>Title</h1><p>{PROSE}</p><p>Short.</p>"
+    side = f"<div class=sidebar><p>{PROSE}</p></div><section id=comments><article class=comment><p>{PROSE * 3}</p></article></section>"
+    expected = f"Title\n\n{PROSE}\n\nShort."
+    assert html_text.main_text(f'<div class="has-sidebar"><article>{text}</article>{side}</div>') == expected
+    assert html_text.main_text(f'<article class="post category-social">{text}</article>{side}') == expected
+    assert html_text.main_text(f'<div class="has-sidebar">{text}</div>') == expected
+    assert html_text.main_text(f"<div>{text}</div>{side}") == expected
+    assert html_text.main_text(f'<div class="has-sidebar"><div class="no-comments">{text}</div></div>') == expected
+    assert html_text.main_text("<div class=has-sidebar><main><p>Short.</p></main></div>") == "Short."
+
+
 def test_licence_notices(spark, docs):
     for licence, text in licences.NOTICES:
         assert licence in licences.notices_in(f"Some text before it.\n{text}\nAnd some text after it.")
