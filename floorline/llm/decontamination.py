@@ -2,20 +2,23 @@
 
 Texts are brought to a template: numbers, units after a number and names become typed
 placeholders, the rest loses case and end punctuation. Windows of template words are hashed and
-joined with those of the benchmark. Windows that match along one alignment form a run, and a run
+joined with those of the benchmark. A window that is mostly placeholders would match any list of
+numbers or names, so it is hashed with the values themselves. Windows that match along one alignment form a run, and a run
 counts only if its placeholders are filled consistently: wherever the question repeats a value, the
 document must repeat one too. Only built-in expressions are used.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorline.llm.texts import WORD, broadcast_if_small, free_name, row_key, table
 from floorline.session import work_root
 
-#: Template words in a window, and how many of them must not be placeholders.
+#: Template words in a window, and how many of them must not be placeholders for other values to match.
 WINDOW, LITERALS = 8, 4
 #: Share of a question's windows that a document must hold.
 LEAST_SHARE = 0.5
@@ -30,21 +33,35 @@ UNITS = (
 )
 
 
+END_PUNCTUATION = r"(?<=[^\x20\x09-\x0D])[.,;:!?]++(?=[\x20\x09-\x0D]|\z)"
+
+
+def plain_words(text: Column) -> Column:
+    """The words of a text without case and end punctuation, one for each entry of its template."""
+    return F.regexp_extract_all(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), END_PUNCTUATION, "")), F.lit(WORD), 0)
+
+
 def template_words(text: Column) -> Column:
     """The template of a text as an array with one entry for each of its words (NULL text: empty)."""
     out = F.regexp_replace(F.coalesce(text, F.lit("")), r"\p{Lu}(?<=[\p{Ll},;] \p{Lu})[\p{L}'-]*+", NAME)
     out = F.regexp_replace(out, r"\d[^\x20\x09-\x0D]*+", NUMBER)
     out = F.regexp_replace(out, rf"({NUMBER}\s)(?:{'|'.join(UNITS)})(?![\p{{L}}\d])", f"$1{UNIT}")
-    out = F.regexp_replace(out, r"(?<=[^\x20\x09-\x0D])[.,;:!?]++(?=[\x20\x09-\x0D]|\z)", "")
+    out = F.regexp_replace(out, END_PUNCTUATION, "")
     return F.regexp_extract_all(F.lower(out), F.lit(WORD), 0)
 
 
 def windows(rows: DataFrame, size: int, *keep: str) -> DataFrame:
-    """``keep, pos, hash`` for every run of ``size`` entries of the array of word hashes ``words``."""
-    hashed = F.xxhash64(*(F.get("words", F.col("pos") + i) for i in range(size)))
+    """``keep, pos, hash`` for every run of ``size`` words, given the hashes of ``template`` and ``plain`` words.
+
+    The template is hashed where enough of it are literal words, and the plain words elsewhere.
+    """
+    slots = F.array(*(F.xxhash64(F.lit(slot)) for slot in (NUMBER, UNIT, NAME)))
+    run = lambda words: [F.get(words, F.col("pos") + i) for i in range(size)]
+    literals = reduce(lambda a, b: a + b, [(~F.array_contains(slots, w)).cast("int") for w in run("template")])
+    hashed = F.when(literals >= min(LITERALS, size), F.xxhash64(*run("template"))).otherwise(F.xxhash64(*run("plain")))
     return (
-        rows.select(*keep, "words", F.posexplode("words").alias("pos", "_first"))
-        .where(F.col("pos") <= F.size("words") - size)
+        rows.select(*keep, "template", "plain", F.posexplode("template").alias("pos", "_first"))
+        .where(F.col("pos") <= F.size("template") - size)
         .select(*keep, "pos", hashed.alias("hash"))
     )
 
@@ -57,26 +74,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     """``doc_id, item_id, share, row_key`` for every document that holds a benchmark item.
 
     ``share`` is the part of the item's windows found in the document. Items shorter than a
-    window are matched whole, those without enough literal words not at all. NULL and empty texts
+    window are matched whole. NULL and empty texts
     match nothing. Repeated documents and items each count once. Other columns are not read.
     """
     work_root(docs.sparkSession)
     items = (
         benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
-        .select("item_id", template_words(F.col("text")).alias("template"), F.regexp_extract_all("text", F.lit(WORD), 0).alias("raw"))
+        .select("item_id", template_words(F.col("text")).alias("template"), plain_words(F.col("text")).alias("plain"))
         .withColumn("size", F.least(F.size("template"), F.lit(WINDOW)))
         .where("size > 0").checkpoint()
     )
     slots = F.array(*map(F.lit, (NUMBER, UNIT, NAME)))
-    texts = docs.select(row_key().alias("row_key"), word_hashes(template_words(F.col("text"))).alias("words"))
+    texts = docs.select(row_key().alias("row_key"), word_hashes(template_words(F.col("text"))).alias("template"), word_hashes(plain_words(F.col("text"))).alias("plain"))
     found = None
     for size in sorted(r["size"] for r in items.select("size").distinct().collect()):  # one to WINDOW sizes
         own = items.where(F.col("size") == size)
-        telling = F.size(F.filter(F.slice("template", F.col("item_pos") + 1, size), lambda w: ~F.array_contains(slots, w))) >= min(LITERALS, size)
-        item_windows = (
-            windows(own.select("item_id", "template", word_hashes(F.col("template")).alias("words")), size, "item_id", "template")
-            .withColumnRenamed("pos", "item_pos").where(telling).drop("template").checkpoint()
-        )
+        hashes = own.select("item_id", *(word_hashes(F.col(c)).alias(c) for c in ("template", "plain")))
+        item_windows = windows(hashes, size, "item_id").withColumnRenamed("pos", "item_pos").checkpoint()
         side = broadcast_if_small(item_windows, BROADCAST_ROWS)
         hits = windows(texts, size, "row_key").join(side, "hash").select("row_key", "pos", "item_id", "item_pos", F.lit(size).alias("size"))
         found = hits if found is None else found.unionByName(hits)
@@ -92,9 +106,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     pairs = F.filter(
         F.arrays_zip(
             span(F.col("template"), F.col("first")).alias("kind"),
-            span(F.col("raw"), F.col("first")).alias("asked"),
+            span(F.col("plain"), F.col("first")).alias("asked"),
             span(template_words(F.col("text")), F.col("first") + F.col("shift")).alias("found"),
-            span(F.regexp_extract_all("text", F.lit(WORD), 0), F.col("first") + F.col("shift")).alias("given"),
+            span(plain_words(F.col("text")), F.col("first") + F.col("shift")).alias("given"),
         ),
         lambda p: F.array_contains(slots, p["kind"]) & (p["kind"] == p["found"]),
     )

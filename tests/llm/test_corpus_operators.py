@@ -167,6 +167,14 @@ def test_benchmark_questions_are_found_with_other_values(spark, docs, none):
     assert decontamination.benchmark_leaks(none, items).count() == decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_questions_full_of_values_are_found_when_copied(spark):
+    asked = "Find the median of 3, 7, 9, 12, 15, 18, 21, 22, 25"
+    items = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    texts = [(1, f"{asked}."), (2, f"Solve this.\n{asked}\nThen go on."), (3, "Numbers: 4, 8, 10, 13, 16, 19, 20, 23, 26, 30, 31, 32")]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
+    assert {(r["doc_id"], r["share"]) for r in found} == {(1, 1.0), (2, 1.0)}
+
+
 def test_quality_counts_match_brute_force(docs, none):
     texts = Counter((r["doc_id"], r["text"]) for r in docs.collect())
     rows = quality.quality_verdicts(docs).collect()
