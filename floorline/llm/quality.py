@@ -108,7 +108,8 @@ def shannon_distance(histogram: Column, reference: Sequence[float]) -> Column:
     """Jensen-Shannon distance of an array of shares from a reference distribution (NULL without shares)."""
     part = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
     parts = F.zip_with(histogram, F.array(*map(F.lit, reference)), lambda p, q: part(p, q) + part(q, p))
-    return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
+    distance = F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
+    return F.when(histogram.isNotNull(), distance)  # greatest() alone would turn NULL into 0
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -116,21 +117,20 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: under LEAST_WORDS words, or over half of them in repeated passages. ``kept``:
     not failed, and near enough to some language in its characters and, from COMPARED_WORDS words
-    on, in its common words. Lengths are in words. NULL and empty texts fail. Repeated rows each
+    on, in its common words. A text without any common word is as far as can be. Where no document has
+    a language and a histogram, there is nothing to compare with and the rule is passed over. Lengths are in words. NULL and empty texts fail. Repeated rows each
     give a row. An empty table gives none. Only ``doc_id``, ``text`` and ``lang`` are read.
     """
     work_root(docs.sparkSession)
     rows = described(docs).checkpoint()
     classes, words = len(CHARACTER_CLASSES) + 1, len(COMMON_WORDS)
-    nearest = lambda column, bins: reduce(
-        lambda a, b: F.least(a, b),
-        [shannon_distance(F.col(column), r) for r in language_references(rows, column, bins)],
-        F.lit(None).cast("double"),
-    )
-    far = (F.col("character_distance") > CHARACTER_DISTANCE) | ((F.col("n_words") >= COMPARED_WORDS) & (F.coalesce("word_distance", F.lit(1.0)) > WORD_DISTANCE))
+    word_references = language_references(rows, "common", words)
+    nearest = lambda column, references: reduce(lambda a, b: F.least(a, b), [shannon_distance(F.col(column), r) for r in references], F.lit(None).cast("double"))
+    other_words = F.coalesce("word_distance", F.lit(1.0)) > WORD_DISTANCE if word_references else F.lit(False)
+    far = (F.col("character_distance") > CHARACTER_DISTANCE) | ((F.col("n_words") >= COMPARED_WORDS) & other_words)
     return (
-        rows.withColumn("character_distance", nearest("characters", classes))
-        .withColumn("word_distance", nearest("common", words))
+        rows.withColumn("character_distance", nearest("characters", language_references(rows, "characters", classes)))
+        .withColumn("word_distance", nearest("common", word_references))
         .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
         .drop("characters", "common", "lang")

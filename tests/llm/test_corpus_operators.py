@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from floorline.llm import chat, decontamination, elias_fano, html_text, language, language_model, licences, mixing, quality, simhash, toxicity
@@ -190,6 +191,17 @@ def test_quality_counts_match_brute_force(docs, none):
     assert quality.quality_verdicts(none).count() == 0
 
 
+def test_texts_without_common_words_are_far_from_every_language(spark):
+    rng = random.Random(4)
+    noise = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(250))
+    prose = lambda: " ".join(rng.choice(["the", "of", "and", "to", "in"]) + " " + "".join(rng.choices("abcdefghij", k=7)) for _ in range(125))
+    rows = [(i, prose(), "en") for i in range(20)] + [(20, noise(), "en")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in quality.quality_verdicts(table).where("kept").collect()} == set(range(20))
+    unlabelled = table.select("doc_id", "text", F.lit(None).cast("string").alias("lang"))
+    assert quality.quality_verdicts(unlabelled).where("kept").count() == 21
+
+
 CHAT = st.text(alphabet="<>|/s[]INST\\\nturnend ", max_size=30) | st.lists(st.sampled_from([*chat.CONTROLS, "\\", "<", "["]), max_size=6).map("".join)
 
 
