@@ -72,20 +72,21 @@ def own_gains() -> list[int]:
     return gains
 
 
-def wording(notice: str, block: str) -> list[str] | None:
-    """The words by which a block's best copy of a notice differs, or None if it is another wording."""
+def wording(notice: str, block: str) -> tuple[list[str], range] | None:
+    """The words by which a block's best copy of a notice differs and its place, or None if it is another wording."""
     wanted, given = WORD.findall(notice.lower()), WORD.findall(block.lower())
     matcher = difflib.SequenceMatcher(None, wanted, given, autojunk=False)
     same = [m for m in matcher.get_matching_blocks() if m.size]
     if not same:
         return None
-    inside = given[same[0].b : same[-1].b + same[-1].size]
+    place = range(same[0].b, same[-1].b + same[-1].size)
+    inside = given[place.start : place.stop]
     changes: list[str] = []
     for kind, a, b, c, d in difflib.SequenceMatcher(None, wanted, inside, autojunk=False).get_opcodes():
         if kind != "equal":
             changes += [f"-{w}" for w in wanted[a:b]] + [f"+{w}" for w in inside[c:d]]
     free = all(c[1:] in FREE_WORDS for c in changes)
-    return changes if free and 5 * len(changes) <= 2 * len(wanted) else None
+    return (changes, place) if free and 5 * len(changes) <= 2 * len(wanted) else None
 
 
 def pieces(text: str) -> list[str]:
@@ -111,14 +112,12 @@ def notices_in(text: str) -> dict[str, tuple[float, list[str]]]:
     for piece in set(pieces(text)):
         alone, helped = compressed(piece.lower().encode())
         gains = (((alone - h) / own, i) for i, (h, own) in enumerate(zip(helped, own_gains(), strict=True)))
-        for gain, i in sorted((g for g in gains if g[0] >= LEAST_GAIN), reverse=True):
-            changes = wording(NOTICES[i][1], piece)
-            licence = NOTICES[i][0]
-            if changes is not None and (licence not in best or len(changes) < len(best[licence][1])):
+        found = [(gain, NOTICES[i][0], *w) for gain, i in sorted((g for g in gains if g[0] >= LEAST_GAIN), reverse=True) if (w := wording(NOTICES[i][1], piece))]
+        for gain, licence, changes, place in found:
+            # of the notices that the same words resemble, only the nearest count
+            nearer = any(len(c) < len(changes) and p.start < place.stop and place.start < p.stop for _, _, c, p in found)
+            if not nearer and (licence not in best or len(changes) < len(best[licence][1])):
                 best[licence] = (round(min(gain, 1.0), 4), changes)
-    if best:
-        fewest = min(len(c) for _, c in best.values())
-        best = {k: v for k, v in best.items() if len(v[1]) == fewest or not v[1]}
     return best
 
 

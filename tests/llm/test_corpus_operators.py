@@ -268,6 +268,13 @@ def test_licence_notices(spark, docs):
     assert licences.licence_notices(docs).count() == 0
 
 
+def test_every_licence_in_a_list_is_reported():
+    exact, changed = "Released under the MIT License.", "Licensed under Apache License, Version 2.0"
+    for between in ("\n", "\n\n\nOther text.\n\n\n"):
+        found = licences.notices_in(exact + between + changed)
+        assert {k: v[1] for k, v in found.items()} == {"MIT": [], "Apache-2.0": ["-the"]}
+
+
 def test_trie_finds_what_it_holds():
     rng = np.random.default_rng(3)
     values = np.sort(rng.integers(0, 100_000, 5000))
