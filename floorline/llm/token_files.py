@@ -9,11 +9,17 @@ who wants a few documents fetches their pages only, and one who wants counts rea
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +30,8 @@ from floorline.session import run_folder
 END_ID = 0
 #: Text given to the tokenizer at once, in characters; its results take many times the room.
 BATCH_CHARS = 1 << 20
+#: Room for the ids of words met before, in each task; once full, it is emptied.
+KNOWN_BYTES = 128 << 20
 
 #: Version 2 pages delta encode whole numbers that have no dictionary.
 FORMAT = {
@@ -37,24 +45,56 @@ FORMAT = {
 }
 
 
-def encoder(tokenizer: bytes, end_id: int):
+def cut_before_words(tokenizer: dict) -> bool:
+    """True if a text's ids are those of its pieces, cut before each space that a non-space follows.
+
+    That holds for byte-level vocabularies: their tokens have a space at their start only.
+    """
+    words = tokenizer.get("pre_tokenizer") or {}
+    return words.get("type") == "ByteLevel" and words.get("use_regex", True) and not words.get("add_prefix_space") and not tokenizer.get("normalizer")
+
+
+class Encoder:
+    """Turns texts into ids. Where the vocabulary allows it, each different word is tokenized once, not each time."""
+
+    def __init__(self, tokenizer: bytes, end_id: int):
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_buffer(tokenizer)
+        self.end = array("i", [end_id]).tobytes()
+        self.pieces = re.compile(r"(?= [^\s\u180e])" if cut_before_words(json.loads(tokenizer)) else r"(?!)")
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as 32-bit numbers, the end id last."""
+        if self.held > KNOWN_BYTES:
+            self.known, self.held = {}, 0
+        cut = [self.pieces.split(text) for text in texts]
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
+        for piece, encoded in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            ids = array("i", encoded.ids).tobytes()
+            self.known[piece] = ids
+            self.held += len(ids) + len(piece) + 150
+        return [b"".join(map(self.known.__getitem__, pieces)) + self.end for pieces in cut]
+
+
+def encoding(tokenizer: bytes, end_id: int):
     """A function for ``mapInArrow`` that turns ``doc_id, text`` into ``doc_id, n_tokens, tokens``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already gives each core a task
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_buffer(tokenizer)
+        encoder = Encoder(tokenizer, end_id)
         for batch in batches:
-            lengths = pa.compute.utf8_length(batch["text"]).to_pylist()
-            start, chars = 0, 0
-            for i, length in enumerate(lengths):
-                chars += length
-                if chars >= BATCH_CHARS or i + 1 == len(lengths):
-                    part = batch.slice(start, i + 1 - start)
-                    ids = [[*e.ids, end_id] for e in model.encode_batch_fast(part["text"].to_pylist(), add_special_tokens=False)]
-                    yield pa.record_batch([part["doc_id"], pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "n_tokens", "tokens"])
-                    start, chars = i + 1, 0
+            part_of = np.cumsum(pc.utf8_length(batch["text"]).to_numpy(), dtype=np.int64) // BATCH_CHARS
+            cuts = [0, *(np.flatnonzero(np.diff(part_of)) + 1).tolist(), len(batch)]
+            for start, end in zip(cuts, cuts[1:]):
+                part = batch.slice(start, end - start)
+                ids = encoder(part["text"].to_pylist())
+                lengths = np.array([len(i) // 4 for i in ids])
+                offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+                tokens = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                yield pa.record_batch([part["doc_id"], pa.array(lengths, pa.int64()), tokens], ["doc_id", "n_tokens", "tokens"])
 
     return encode
 
@@ -72,7 +112,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.mapInArrow(encoder(model, end_id), "doc_id long, n_tokens long, tokens array<int>").write.options(**FORMAT).parquet(path)
+    ordered.mapInArrow(encoding(model, end_id), "doc_id long, n_tokens long, tokens array<int>").write.options(**FORMAT).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,8 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from floorline.llm import token_files
@@ -17,6 +19,14 @@ from floorline.session import run_folder
 TOKENIZER = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 
 
+def with_model(file: str):
+    with open(file, "rb") as opened:
+        return token_files.Encoder(opened.read(), 0), Tokenizer.from_file(file)
+
+
+ENCODERS = {name: with_model(f"{os.environ['TOKENIZER_DIR']}/{name}") for name in ("byte_bpe_50k.json", "word_bpe_49k.json")}
+
+
 @pytest.fixture(scope="module")
 def written(spark):
     texts = ["", None, "One two three.", "Ünï çødé 漢字 🙂", "\x00\r\n\t ", "word " * 300_000, "x" * 5_000, "same", "same"]
@@ -58,6 +68,14 @@ def test_metadata_and_single_documents_are_read_without_the_rest(spark, written)
     assert "EqualTo(doc_id,300)" in plan and "ReadSchema: struct<doc_id:bigint,n_tokens:bigint>" in plan
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text(st.sampled_from(" \t\n\r\x1c\x85\xa0\u180e\u2003\u3000ab'sé漢7.<|>\u0301\u200b🙂") | st.characters(exclude_categories=["Cs"]), max_size=30), max_size=4))
+def test_word_by_word_ids_are_those_of_whole_texts(texts):
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encode, model = ENCODERS[name]
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in encode(texts)] == [[*model.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+
+
 def test_empty_table(spark):
     path = f"{run_folder(spark, 'token_files_test')}/empty"
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, TOKENIZER)
