@@ -11,11 +11,10 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +28,15 @@ from floorline.session import run_folder
 #: Marks the end of each document.
 END_ID = 0
 #: Text given to the tokenizer at once, in characters; its results take many times the room.
-BATCH_CHARS = 1 << 20
-#: Room for the ids of words met before, in each task; once full, it is emptied.
-KNOWN_BYTES = 128 << 20
+BATCH_CHARS = 1 << 23
+#: Words tokenized as one text.
+WORDS_AT_ONCE = 500
+#: Room for what a worker remembers; once full, it starts again. A million words take about half of it.
+KNOWN_BYTES = 64 << 20
+#: A space before anything but white space, which is all that Unicode calls so or once did.
+WORD_START = r" ([^\s\x0b\x1c-\x1f\x85\xa0\x{1680}\x{180e}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}])"
+#: Characters that may stand for a cut where no text of the batch has them: Unicode's private ones.
+CUT_MARKS = [chr(c) for c in range(0xE000, 0xF900)]
 
 #: Version 2 pages delta encode whole numbers that have no dictionary.
 FORMAT = {
@@ -51,50 +56,83 @@ def cut_before_words(tokenizer: dict) -> bool:
     That holds for byte-level vocabularies: their tokens have a space at their start only.
     """
     words = tokenizer.get("pre_tokenizer") or {}
-    return words.get("type") == "ByteLevel" and words.get("use_regex", True) and not words.get("add_prefix_space") and not tokenizer.get("normalizer")
+    plain = words.get("type") == "ByteLevel" and words.get("use_regex", True) and not words.get("add_prefix_space") and not tokenizer.get("normalizer")
+    return plain and sum(len(token) == 1 for token in tokenizer["model"]["vocab"]) == 256
 
 
 class Encoder:
-    """Turns texts into ids. Where the vocabulary allows it, each different word is tokenized once, not each time."""
+    """Turns texts into ids. Where the vocabulary allows it, each different word is tokenized once and remembered."""
 
     def __init__(self, tokenizer: bytes, end_id: int):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already gives each core a task
         self.model = Tokenizer.from_buffer(tokenizer)
-        self.end = array("i", [end_id]).tobytes()
-        self.pieces = re.compile(r"(?= [^\s\u180e])" if cut_before_words(json.loads(tokenizer)) else r"(?!)")
-        self.known: dict[str, bytes] = {}
-        self.held = 0
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as 32-bit numbers, the end id last."""
-        if self.held > KNOWN_BYTES:
-            self.known, self.held = {}, 0
-        cut = [self.pieces.split(text) for text in texts]
-        new = list(set(chain.from_iterable(cut)).difference(self.known))
-        for piece, encoded in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            ids = array("i", encoded.ids).tobytes()
-            self.known[piece] = ids
-            self.held += len(ids) + len(piece) + 150
-        return [b"".join(map(self.known.__getitem__, pieces)) + self.end for pieces in cut]
+        self.end_id = end_id
+        self.by_word = cut_before_words(json.loads(tokenizer))
+        vocabulary = self.model.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # byte-level tokens have a character a byte
+
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def pieces(self, texts: pa.Array) -> pa.ListArray:
+        """Each text cut into the pieces that can be tokenized on their own."""
+        mark = next(m for m in CUT_MARKS if not pc.any(pc.match_substring(texts, m)).as_py())
+        return pc.split_pattern(pc.replace_substring_regex(texts, WORD_START, rf"{mark} \1") if self.by_word else texts, mark)
+
+    def encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        ids = [array("i", e.ids) for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.frombuffer(b"".join(ids), np.int32), np.array([len(i) for i in ids], np.int64)
+
+    def encoded_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encoded``, for words with a space before them: a text of many is cut by its tokens' bytes."""
+        lots = [words.slice(i, WORDS_AT_ONCE).to_pylist() for i in range(0, len(words), WORDS_AT_ONCE)]
+        ids = self.encoded(["".join(lot) for lot in lots])[0]
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy(), dtype=np.int64)
+        token_ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends) + 1
+        return ids, np.diff(token_ends, prepend=0)
+
+    def learn(self, pieces: pa.Array) -> None:
+        """Tokenizes the pieces not met before and remembers them."""
+        if self.known.nbytes + self.known_ids.nbytes > KNOWN_BYTES:
+            self.known, self.known_ids = self.known[:0], self.known_ids[:0]
+        new = pieces.filter(pc.is_null(pc.index_in(pieces, self.known)))
+        spaced = pc.match_substring_regex(new, "^" + WORD_START) if self.by_word else pc.is_null(new)
+        words, others = new.filter(spaced), new.filter(pc.invert(spaced))
+        ids, lengths = map(np.concatenate, zip(self.encoded_words(words), self.encoded(others.to_pylist()), strict=True))
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(ids))
+        self.known, self.known_ids = pa.concat_arrays([self.known, words, others]), pa.concat_arrays([self.known_ids, lists])
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's ids, the end id last."""
+        cut = self.pieces(texts)
+        pieces = cut.flatten().dictionary_encode()
+        self.learn(pieces.dictionary)
+        found = self.known_ids.take(pc.index_in(pieces.dictionary, self.known).take(pieces.indices))
+        text_ends = found.offsets.to_numpy()[cut.offsets.to_numpy() - cut.offsets[0].as_py()]
+        with_ends = np.insert(found.flatten().to_numpy(), text_ends[1:], self.end_id)
+        return pa.ListArray.from_arrays(pa.array(text_ends + np.arange(len(text_ends)), pa.int32()), pa.array(with_ends))
+
+
+@lru_cache(1)
+def encoder(tokenizer: bytes, end_id: int) -> Encoder:
+    """The worker's encoder, made once as it takes a third of a second."""
+    return Encoder(tokenizer, end_id)
 
 
 def encoding(tokenizer: bytes, end_id: int):
     """A function for ``mapInArrow`` that turns ``doc_id, text`` into ``doc_id, n_tokens, tokens``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already gives each core a task
-        encoder = Encoder(tokenizer, end_id)
         for batch in batches:
             part_of = np.cumsum(pc.utf8_length(batch["text"]).to_numpy(), dtype=np.int64) // BATCH_CHARS
             cuts = [0, *(np.flatnonzero(np.diff(part_of)) + 1).tolist(), len(batch)]
             for start, end in zip(cuts, cuts[1:]):
                 part = batch.slice(start, end - start)
-                ids = encoder(part["text"].to_pylist())
-                lengths = np.array([len(i) // 4 for i in ids])
-                offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
-                tokens = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), np.int32)))
-                yield pa.record_batch([part["doc_id"], pa.array(lengths, pa.int64()), tokens], ["doc_id", "n_tokens", "tokens"])
+                tokens = encoder(tokenizer, end_id)(part["text"])
+                yield pa.record_batch([part["doc_id"], tokens.value_lengths().cast(pa.int64()), tokens], ["doc_id", "n_tokens", "tokens"])
 
     return encode
 

@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -73,7 +74,7 @@ def test_metadata_and_single_documents_are_read_without_the_rest(spark, written)
 def test_word_by_word_ids_are_those_of_whole_texts(texts):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encode, model = ENCODERS[name]
-        assert [np.frombuffer(ids, np.int32).tolist() for ids in encode(texts)] == [[*model.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+        assert encode(pa.array(texts, pa.string())).to_pylist() == [[*model.encode(t, add_special_tokens=False).ids, 0] for t in texts]
 
 
 def test_empty_table(spark):
