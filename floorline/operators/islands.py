@@ -17,15 +17,20 @@ from pyspark.sql import functions as F
 from floorline.operators.observations import is_violation
 
 
-def listing_days(flagged: DataFrame) -> DataFrame:
-    """One row per (listing_id, obs_date) with compliant and violation counts and the island.
+def day_counts(flagged: DataFrame) -> DataFrame:
+    """One row per (listing_id, obs_date) with its compliant and its violation rows.
 
     ``flagged`` needs ``listing_id``, ``obs_date`` (date), ``irregular`` and ``price_diff``.
     """
-    days = flagged.groupBy("listing_id", "obs_date").agg(
+    return flagged.groupBy("listing_id", "obs_date").agg(
         F.count_if(F.col("irregular") == 0).alias("compliant_rows"),
         F.count_if(is_violation()).alias("violation_rows"),
     )
+
+
+def listing_days(flagged: DataFrame) -> DataFrame:
+    """``day_counts`` with the island of each day."""
+    days = day_counts(flagged)
     running = Window.partitionBy("listing_id").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.withColumn("island", F.sum("compliant_rows").over(running))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorline.operators.attribution import with_filled_group
-from floorline.operators.islands import listing_days, with_island
+from floorline.operators.islands import day_counts, with_island
 from floorline.operators.observations import is_violation, with_irregular
 
 STREAK_KEYS = [
@@ -46,46 +46,39 @@ def historical_streaks(dated: DataFrame) -> DataFrame:
     )
 
 
-def open_streaks(dated: DataFrame, run_date: dt.date) -> DataFrame:
-    """Each listing's open streak at ``run_date``: its highest island's violation rows.
+DAY_COUNTS_SCHEMA = "listing_id string, obs_date date, compliant_rows long, violation_rows long"
 
-    Works entirely on the (listing, day) summary: the highest island is the running count at
-    the listing's last day, and its violation days are the days carrying that island number.
-    Price and group changes do not split it. Listings without such rows get no row.
+
+def streak_days(dated: DataFrame) -> DataFrame:
+    """``day_counts`` of rows that name a listing: all that open streaks need, and mergeable by adding them up."""
+    return day_counts(with_irregular(dated.where(F.col("listing_id").isNotNull())))
+
+
+def still_open(days: DataFrame, run_date: dt.date | None = None) -> DataFrame:
+    """Add up ``streak_days`` of several loads and keep each listing's days from its last compliant one on.
+
+    Later rows, late ones included, never need an earlier day again: a compliant row can only move the
+    last compliant day forward. Compliant days after ``run_date`` don't count yet.
     """
-    flagged = with_irregular(
-        dated.where(F.col("listing_id").isNotNull() & (F.col("obs_date") <= F.lit(run_date)))
-    )
-    days = listing_days(flagged)
-    top = Window.partitionBy("listing_id")
-    in_top = days.withColumn("_top_island", F.max("island").over(top)).where(
-        (F.col("island") == F.col("_top_island")) & (F.col("violation_rows") > 0)
-    )
-    return in_top.groupBy("listing_id").agg(
-        F.min("obs_date").alias("first_day"),
-        F.sum("violation_rows").cast("bigint").alias("streak_days"),
+    summed = days.groupBy("listing_id", "obs_date").agg(
+        F.sum("compliant_rows").alias("compliant_rows"), F.sum("violation_rows").alias("violation_rows")
     )
+    complied = F.col("compliant_rows") > 0
+    if run_date:
+        complied &= F.col("obs_date") <= F.lit(run_date)
+    last = F.max(F.when(complied, F.col("obs_date"))).over(Window.partitionBy("listing_id"))
+    return summed.withColumn("_last", last).where(F.col("_last").isNull() | (F.col("obs_date") >= F.col("_last"))).drop("_last")
 
 
-def restricted_run_streaks(dated: DataFrame, run_date: dt.date) -> DataFrame:
-    """Consecutive snapshot days, ending at ``run_date``, on which each listing was on sale.
+def open_streaks(days: DataFrame, run_date: dt.date | None = None) -> DataFrame:
+    """Each listing's open streak at ``run_date`` from its ``streak_days``: its violations since it last complied.
 
-    Snapshot days are the distinct dates present up to ``run_date``; a calendar day with no
-    rows at all breaks nothing. Only listings present on ``run_date`` get a row.
+    Violations on the last compliant day itself belong to the streak. Price and group changes do not
+    split it. Listings without such rows get no row.
     """
-    scoped = dated.where(F.col("listing_id").isNotNull() & (F.col("obs_date") <= F.lit(run_date)))
-    listing_day = scoped.select("listing_id", "obs_date").distinct()
-    # Distinct snapshot dates form a calendar-bounded table (one row per day), so numbering
-    # them in one ordered window is cheap at any data size.
-    snapshots = listing_day.select("obs_date").distinct().withColumn(
-        "snap_no", F.row_number().over(Window.orderBy("obs_date"))
-    )
-    numbered = listing_day.join(F.broadcast(snapshots), "obs_date")
-    per_listing = Window.partitionBy("listing_id").orderBy("snap_no")
-    keyed = numbered.withColumn("_run", F.col("snap_no") - F.row_number().over(per_listing))
-    runs = keyed.groupBy("listing_id", "_run").agg(
-        F.min("obs_date").alias("first_day"),
-        F.max("obs_date").alias("_last"),
-        F.count(F.lit(1)).alias("streak_days"),
+    open_days = still_open(days, run_date).where("violation_rows > 0")
+    if run_date:
+        open_days = open_days.where(F.col("obs_date") <= F.lit(run_date))
+    return open_days.groupBy("listing_id").agg(
+        F.min("obs_date").alias("first_day"), F.sum("violation_rows").cast("bigint").alias("streak_days")
     )
-    return runs.where(F.col("_last") == F.lit(run_date)).select("listing_id", "first_day", "streak_days")

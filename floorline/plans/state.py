@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +10,12 @@ from pyspark.sql import functions as F
 from floorline.functions.groups import split_group_lenient
 from floorline.operators.attribution import seller_day_groups
 from floorline.operators.observations import dated_observations, resolve_run_date
+from floorline.operators.presence import PRESENCE_SCHEMA, day_bitmaps, merged_bitmaps, trailing_runs
 from floorline.operators.state import parsed_state
-from floorline.operators.streaks import open_streaks, restricted_run_streaks
+from floorline.operators.streaks import DAY_COUNTS_SCHEMA, open_streaks, still_open, streak_days
 from floorline.session import run_folder
-from floorline.sources.sinks import write_table
 from floorline.sources.tables import read_table
+from floorline.sources.versions import add_load, read_table_version, replace_rows
 
 STATE_COLUMNS = ["listing_id", "first_day", "streak_days"]
 STATE_SCHEMA = "listing_id string, first_day date, streak_days long"
@@ -23,38 +23,75 @@ STATE_SCHEMA = "listing_id string, first_day date, streak_days long"
 
 def violation_state(obs: DataFrame, run_date: dt.date) -> DataFrame:
     """Open under-floor streak per listing at ``run_date``, from history alone."""
-    return open_streaks(dated_observations(obs), run_date).select(*STATE_COLUMNS)
+    return open_streaks(streak_days(dated_observations(obs)), run_date).select(*STATE_COLUMNS)
 
 
 def restricted_state(restricted_obs: DataFrame, run_date: dt.date) -> DataFrame:
     """Consecutive snapshot days on sale per restricted listing at ``run_date``."""
-    return restricted_run_streaks(dated_observations(restricted_obs), run_date).select(*STATE_COLUMNS)
+    return trailing_runs(day_bitmaps(dated_observations(restricted_obs)), run_date).select(*STATE_COLUMNS)
 
 
 def replace_state(spark: SparkSession, state: DataFrame, path: str) -> DataFrame:
     """Make ``state`` the content of the state table at ``path`` and return it read back.
 
-    Each state is written to a folder of its own and then named in the table's list of versions, so
-    readers see the old state or the new one, never half of it. Nothing is deleted; versions that
-    no reader needs any more can be removed at any time.
+    Readers see the old state or the new one, never half of it.
     """
-    version = uuid.uuid4().hex
-    write_table(state, f"{path}/versions/{version}")
-    entry = spark.range(1).select(F.current_timestamp().alias("written_at"), F.lit(version).alias("version"))
-    write_table(entry, f"{path}/list", mode="append")
+    replace_rows(spark, path, state)
     return read_state(spark, path)
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
     """The state written last by ``replace_state``."""
-    latest = spark.read.schema("written_at timestamp, version string").parquet(f"{path}/list").orderBy(F.col("written_at").desc()).first()
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{path}/versions/{latest['version']}")
+    return read_table_version(spark, path, STATE_SCHEMA)
+
+
+def start_violation_state(spark: SparkSession, obs: DataFrame, path: str, run_date: dt.date) -> DataFrame:
+    """Begin the violation state at ``path``, or begin it anew, from all history up to ``run_date``.
+
+    Beside the ``state``, the table keeps each listing's ``days`` since it last complied, so that
+    ``refresh_violation_state`` needs no history.
+    """
+    replace_rows(spark, f"{path}/days", still_open(streak_days(dated_observations(obs)), run_date), run_date.isoformat())
+    return _violation_state_from_days(spark, path, run_date)
+
+
+def refresh_violation_state(spark: SparkSession, arrived: DataFrame, path: str, run_date: dt.date, load: str | None = None) -> DataFrame:
+    """Bring the state at ``path`` up to ``run_date`` with the rows that ``arrived`` since the last refresh.
+
+    The rows may be of any day: late ones revise the streaks they belong to. ``load`` names them, by
+    default with the run date; names ascend. A refresh that is repeated replaces what it added before.
+    """
+    added = streak_days(dated_observations(arrived))
+    add_load(spark, f"{path}/days", added, load or run_date.isoformat(), lambda days: still_open(days, run_date))
+    return _violation_state_from_days(spark, path, run_date)
+
+
+def _violation_state_from_days(spark: SparkSession, path: str, run_date: dt.date) -> DataFrame:
+    days = read_table_version(spark, f"{path}/days", DAY_COUNTS_SCHEMA)
+    return replace_state(spark, open_streaks(days, run_date).select(*STATE_COLUMNS), f"{path}/state")
+
+
+def start_restricted_state(spark: SparkSession, obs: DataFrame, path: str, run_date: dt.date) -> DataFrame:
+    """As ``start_violation_state``, for days on sale. The table keeps a bitmap of each listing's days."""
+    replace_rows(spark, f"{path}/days", day_bitmaps(dated_observations(obs)), run_date.isoformat())
+    return _restricted_state_from_days(spark, path, run_date)
+
+
+def refresh_restricted_state(spark: SparkSession, arrived: DataFrame, path: str, run_date: dt.date, load: str | None = None) -> DataFrame:
+    """As ``refresh_violation_state``, for days on sale. A late snapshot can join two runs into one."""
+    add_load(spark, f"{path}/days", day_bitmaps(dated_observations(arrived)), load or run_date.isoformat(), merged_bitmaps)
+    return _restricted_state_from_days(spark, path, run_date)
+
+
+def _restricted_state_from_days(spark: SparkSession, path: str, run_date: dt.date) -> DataFrame:
+    days = read_table_version(spark, f"{path}/days", PRESENCE_SCHEMA)
+    return replace_state(spark, trailing_runs(days, run_date).select(*STATE_COLUMNS), f"{path}/state")
 
 
 def attributed_open_violations(obs: DataFrame, run_date: dt.date) -> DataFrame:
     """Open streaks with the seller and as-of group of the listing's latest row up to run_date."""
     dated = dated_observations(obs).where(F.col("obs_date") <= F.lit(run_date))
-    streaks = open_streaks(dated, run_date)
+    streaks = open_streaks(streak_days(dated), run_date)
     # Hash-reduce to one row per (listing, day, seller) first; the struct maximum, which
     # Spark plans as a sort-based aggregate, then runs on that reduction only.
     latest = (
@@ -127,17 +164,17 @@ def state_drift(upstream: DataFrame, derived: DataFrame) -> DataFrame:
 
 
 def run_violation_state_refresh(spark: SparkSession, root: str, run_date: dt.date | None = None, path: str | None = None) -> DataFrame:
-    """Replace the state table at ``path`` (default: a new one in the work folder)."""
+    """Begin the state at ``path`` (default: a new one in the work folder) from all observations."""
     obs = read_table(spark, root, "observations")
     day = resolve_run_date(dated_observations(obs), run_date)
-    return replace_state(spark, violation_state(obs, day), path or f"{run_folder(spark, 'violation_state_refresh')}/violation_state")
+    return start_violation_state(spark, obs, path or run_folder(spark, "violation_state_refresh"), day)
 
 
 def run_restricted_state_refresh(spark: SparkSession, root: str, run_date: dt.date | None = None, path: str | None = None) -> DataFrame:
-    """Replace the state table at ``path`` (default: a new one in the work folder)."""
+    """Begin the state at ``path`` (default: a new one in the work folder) from all restricted observations."""
     obs = read_table(spark, root, "restricted_observations")
     day = resolve_run_date(dated_observations(obs), run_date)
-    return replace_state(spark, restricted_state(obs, day), path or f"{run_folder(spark, 'restricted_state_refresh')}/restricted_state")
+    return start_restricted_state(spark, obs, path or run_folder(spark, "restricted_state_refresh"), day)
 
 
 def run_attributed_open_violations(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:

@@ -1,87 +1,32 @@
 """Each listing's open under-floor streak, kept current as observations stream in.
 
-Per listing the state is the latest compliant day and the violation-row counts of the days
-since then (earlier violations belong to closed islands). A late compliant row can only
-move that day forward and drop older violation days; a late violation counts only when it
-is not older than the latest compliant day. The state is therefore bounded by the days since
-the listing last complied. Updated streaks (or their closing) are written per micro-batch
-under ``batch_id=N``; the current state is each listing's latest update.
+Every micro-batch adds its counts per listing and day to a table of those that open streaks need; late
+rows simply add to their own day. Counts of many batches are merged from time to time, which drops the
+days before a listing last complied. So a batch writes no more than its own counts, and no state is
+held between batches but the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from floorline.functions.dates import parse_day_first
-from floorline.operators.observations import below_floor
-
-OUTPUT_SCHEMA = "listing_id string, first_day date, streak_days bigint, open boolean"
-STATE_SCHEMA = "last_compliant date, days array<date>, counts array<bigint>"
-
 
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (listing_id,) = key
-    last_ok, days = None, {}
-    if state.exists:
-        last_ok, day_list, count_list = state.get
-        days = dict(zip(day_list, count_list))
-    for pdf in batches:
-        compliant = pdf.loc[pdf["kind"] == "compliant", "obs_date"]
-        if len(compliant):
-            newest = compliant.max()
-            last_ok = newest if last_ok is None or newest > last_ok else last_ok
-        for day, n in pdf.loc[pdf["kind"] == "violation", "obs_date"].value_counts().items():
-            days[day] = days.get(day, 0) + int(n)
-    if last_ok is not None:
-        days = {d: n for d, n in days.items() if d >= last_ok}
-    ordered = sorted(days)
-    state.update((last_ok, ordered, [days[d] for d in ordered]))
-    if ordered:
-        row = {"listing_id": listing_id, "first_day": ordered[0], "streak_days": sum(days.values()), "open": True}
-    else:
-        row = {"listing_id": listing_id, "first_day": None, "streak_days": None, "open": False}
-    yield pd.DataFrame([row])
-
-
-def classified(stream: DataFrame) -> DataFrame:
-    """Dated rows with a listing, tagged compliant, violation or neither."""
-    dated = stream.withColumn("obs_date", parse_day_first("obs_date")).where(
-        F.col("obs_date").isNotNull() & F.col("listing_id").isNotNull()
-    )
-    kind = (
-        F.when(~below_floor(), "compliant")
-        .when(F.coalesce(F.col("price_diff") < 0, F.lit(False)), "violation")
-        .otherwise("neither")
-    )
-    return dated.select("listing_id", "obs_date", kind.alias("kind"))
+from floorline.operators.observations import dated_observations
+from floorline.operators.streaks import DAY_COUNTS_SCHEMA, open_streaks, still_open, streak_days
+from floorline.sources.versions import add_load, read_table_version
 
 
 def start_open_streaks(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    updates = classified(stream).groupBy("listing_id").applyInPandasWithState(
-        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    """Add each batch of ``stream`` to the table at ``out``; a batch repeated after a stop counts once."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        add_load(batch.sparkSession, out, streak_days(dated_observations(batch)), f"{batch_id:012d}", still_open)
 
-    w = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_batch)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def current_streaks(spark: SparkSession, out: str) -> DataFrame:
-    """Each listing's latest update, open streaks only."""
-    updates = spark.read.parquet(out)
-    latest = updates.groupBy("listing_id").agg(
-        F.max(F.struct("batch_id", "open", "first_day", "streak_days")).alias("_u")
-    )
-    return latest.where(F.col("_u.open")).select(
-        "listing_id", F.col("_u.first_day").alias("first_day"), F.col("_u.streak_days").alias("streak_days")
-    )
-
+    """Each listing's open streak after the last batch."""
+    return open_streaks(read_table_version(spark, out, DAY_COUNTS_SCHEMA))
