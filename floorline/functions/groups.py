@@ -45,17 +45,18 @@ def client_slug(client: Column | str) -> Column:
 
 # Separator between client and representative when hashing the pair (ASCII unit separator).
 PAIR_SEPARATOR = "\x1f"
-# Characters that Spark writes as %XX in the names of partition folders.
-ESCAPED_IN_FOLDERS = "\"#%'*:=?\\{[]^\x7f"
+
+
+def report_id(client: Column | str, representative: Column | str) -> Column:
+    """Hash of one (client, representative) pair as it is written, safe as a folder name."""
+    return F.md5(F.concat_ws(PAIR_SEPARATOR, _col(client), _col(representative)))
 
 
 def report_key(client: Column | str, representative: Column | str) -> Column:
     """Name of one (client, representative) report.
 
-    It starts with the client slug, so it sorts and reads like the client, and ends with a
-    hash of the raw pair, so two pairs never share a report even when their slugs collide
-    ('A/B', 'A B' and 'A_B') or a client has several representatives.
+    It starts with the client slug, so it sorts and reads like the client, and ends with the
+    ``report_id``, so two pairs never share a report even when their slugs collide ('A/B', 'A B'
+    and 'A_B') or a client has several representatives.
     """
-    pair = F.concat_ws(PAIR_SEPARATOR, _col(client), _col(representative))
-    safe = F.translate(client_slug(client), ESCAPED_IN_FOLDERS, "_" * len(ESCAPED_IN_FOLDERS))
-    return F.concat(safe, F.lit("-"), F.md5(pair))
+    return F.concat(client_slug(client), F.lit("-"), report_id(client, representative))

@@ -89,6 +89,14 @@ ENTRY_COLUMNS = [
 ]
 
 
+# Columns of ``parse_records`` that entries and rejects need.
+PARSED_SCHEMA = (
+    "source_file string, line_no long, entry_date_raw string, entry_date date, description string, batch_ref string, origin string, "
+    "establishment string, business_unit string, debit decimal(18,2), credit decimal(18,2), counter_account string, continuation string, "
+    "record string, ok boolean"
+)
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Records with their typed fields and an ``ok`` flag."""
     fields = entry_fields(F.col("record"))

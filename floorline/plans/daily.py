@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from floorline.functions.dates import dated_title
-from floorline.functions.groups import report_key, split_group_strict
+from floorline.functions.groups import report_id, report_key, split_group_strict
 from floorline.functions.products import is_restricted, is_unmonitored
 from floorline.functions.severity import severity_band
 from floorline.operators.observations import dated_observations, resolve_run_date
@@ -139,22 +139,22 @@ CLIENT_LABEL = "Cliente: "
 def write_client_reports(spark: SparkSession, rows: DataFrame, out: str, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
     """Write one report folder per report key and a manifest; return both read back.
 
-    Rows are hash-partitioned by report key, so each report is written by the task owning it
-    and the folders are written in parallel. The manifest is aggregated from the written
+    A folder is named by the ``report_id`` alone, since client names may hold characters that
+    folder names can't. The manifest is aggregated from the written
     reports, so its row counts are what was persisted.
     """
     reports = f"{out}/reports"
     titled = with_line_numbers(rows, "report_key", ["product", "seller", "listing_id", "obs_id"]).withColumn(
         "report_title", dated_title("Restricted listings", F.lit(run_date))
-    ).withColumn("client_banner", F.concat(F.lit(CLIENT_LABEL), "client"))
+    ).withColumn("client_banner", F.concat(F.lit(CLIENT_LABEL), "client")).withColumn("report", report_id("client", "representative"))
     schema = titled.schema
-    write_report(titled, reports, partition_by=["report_key"], sort_by=["line_no"])
+    write_report(titled, reports, partition_by=["report"], sort_by=["line_no"])
     written = read_back(spark, reports, schema)
-    manifest = written.groupBy("report_key", "client", "representative").agg(F.count(F.lit(1)).alias("row_count"))
+    manifest = written.groupBy("report", "report_key", "client", "representative").agg(F.count(F.lit(1)).alias("row_count"))
     manifest = manifest.select(
         "report_key", "client", "representative",
         F.concat(F.lit(CLIENT_LABEL), "client").alias("client_label"),
-        F.concat(F.lit(f"{reports}/report_key="), "report_key").alias("path"),
+        F.concat(F.lit(f"{reports}/report="), "report").alias("path"),
         "row_count",
     )
     manifest_path = f"{out}/manifest"

@@ -2,8 +2,9 @@
 
 The stream watches a folder with the binary-file source, selecting only the path, so file
 contents are not read by the stream itself. Each micro-batch hands its new files to the
-batch reader and extraction, and writes entries and rejects under ``batch_id=N`` (a replay
-overwrites its own batch). The stream's checkpoint remembers which files were processed.
+batch reader and adds their parsed records to a table kept in versions, where the small files of many
+batches are merged from time to time and a replayed batch counts once. The stream's checkpoint remembers
+which files were processed.
 """
 
 from __future__ import annotations
@@ -11,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from floorline.plans.ledger import DEFAULT_COMPANY, ledger_entries
+from floorline.operators.ledger import ENTRY_COLUMNS, PARSED_SCHEMA, parse_records, records_from_lines
+from floorline.plans.ledger import DEFAULT_COMPANY
 from floorline.sources.ledger_text import literal_path, scan_ledger_files
+from floorline.sources.versions import add_load, read_table_version
 
 
+PARSED_COLUMNS = [field.split()[0] for field in PARSED_SCHEMA.split(", ")]
 # Fixed schema of Spark's binary-file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -30,9 +34,8 @@ def start_ledger_ingest(spark: SparkSession, folder: str, out: str, checkpoint:
         paths = [literal_path(r.path) for r in batch.distinct().collect()]
         if not paths:
             return
-        entries, rejects = ledger_entries(scan_ledger_files(spark, paths), company)
-        entries.write.mode("overwrite").parquet(f"{out}/entries/batch_id={batch_id}")
-        rejects.write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
+        parsed = parse_records(records_from_lines(scan_ledger_files(spark, paths), company))
+        add_load(spark, out, parsed.select(*PARSED_COLUMNS), f"{batch_id:012d}", merge=lambda records: records)
 
     w = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -40,6 +43,10 @@ def start_ledger_ingest(spark: SparkSession, folder: str, out: str, checkpoint:
 
 
 def ingested_entries(spark: SparkSession, out: str) -> DataFrame:
-    from floorline.operators.ledger import ENTRY_COLUMNS
+    """The entries extracted so far."""
+    return read_table_version(spark, out, PARSED_SCHEMA).where("ok").select(*ENTRY_COLUMNS)
 
-    return spark.read.parquet(f"{out}/entries").select(*ENTRY_COLUMNS)
+
+def ingested_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """The records that did not parse so far."""
+    return read_table_version(spark, out, PARSED_SCHEMA).where("NOT ok").select("source_file", "line_no", "record")

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from floorline.functions.groups import report_key
+from floorline.functions.groups import client_slug
+from floorline.functions.ledger import entry_fields
+from floorline.plans.cycle import report_banner_check
+from floorline.plans.daily import restricted_report_rows, write_client_reports
 from floorline.plans.ledger import account_balances, ledger_entries
 from floorline.plans.notices import notice_escalation
+from floorline.session import run_folder
 from floorline.sources.ledger_text import scan_ledger_files
+from floorline.sources.schemas import OBSERVATIONS, STREAK_STATE
 
 ENTRY = "02/01/2025 Compra 1/2/3 ORI EST UN 1.000,00 0,00 3.1.21"
 
@@ -42,11 +50,55 @@ def test_same_named_printouts_stay_apart(spark, tmp_path):
     assert names["jan"].endswith("/jan/razão 1.txt") and names["fev"].endswith("/fev/razão 1.txt")
 
 
-def test_report_keys_need_no_escaping_in_folder_names(spark, tmp_path):
-    rows = spark.createDataFrame([("D'Avila: Som", "Ana")], "client string, representative string")
-    keyed = rows.select(report_key("client", "representative").alias("report_key"), "client")
-    keyed.write.partitionBy("report_key").parquet(f"{tmp_path}/out")
-    assert os.path.isdir(f"{tmp_path}/out/report_key={keyed.first()['report_key']}")
+def test_reports_of_clients_with_any_name_are_found(spark):
+    clients = ["Som\tLuz", "D'Avila: Som", "A/B", "A B", 'x="%2F"*?', "Só\x01{a}", "fim."]
+    rows = [(i, f"L{i}", "31/01/2025", "1", "(RESTRITOS) p", None, None, None, None, "s", f"{c}-Ana", None) for i, c in enumerate(clients)]
+    state = spark.createDataFrame([(f"L{i}", "01/01/2025", 9) for i in range(len(clients))], STREAK_STATE)
+    day = dt.date(2025, 1, 31)
+    report = restricted_report_rows(spark.createDataFrame(rows, OBSERVATIONS), state, day)
+    _, manifest = write_client_reports(spark, report, run_folder(spark, "client_names_test"), day)
+    found = manifest.withColumn("slug", client_slug("client")).collect()
+    assert sorted(r["client"] for r in found) == sorted(clients) and len({r["path"] for r in found}) == len(clients)
+    for r in found:
+        assert r["report_key"].startswith(f"{r['slug']}-")
+        assert [x["client"] for x in spark.read.parquet(r["path"]).collect()] == [r["client"]]
+    assert all(r["ready"] for r in report_banner_check(spark, manifest).collect())
+
+
+PIECES = ["Compra", "de", "papel\x85", "a\x85b", "\u2028", "01/02/2025", "1/2/3", "12/3/4", "ORI", "EST", "01", "10", "1.000,00", "-5,1", "0,00", "1.23", "3.1.21", "é"]
+
+
+def slow_entry(record: str):
+    """Fields by trying every place of the batch from the right, then the first two amounts side by side."""
+    tokens = [(m.start(), m[0]) for m in re.finditer(r"[^ \t\n\x0b\f\r]+", record)]
+    amount = re.compile(r"-?(?:\d{1,3}(?:\.\d{3})+|\d+)(?:,\d*)?", re.ASCII)
+    if not re.fullmatch(r"\d\d/\d\d/\d{4}", tokens[0][1], re.ASCII):
+        return None
+    for b in range(len(tokens) - 1, 0, -1):
+        if not re.fullmatch(r"\d+/\d+/\d+", tokens[b][1], re.ASCII):
+            continue
+        for d in range(b + 4, len(tokens) - 1):
+            if amount.fullmatch(tokens[d][1]) and amount.fullmatch(tokens[d + 1][1]):
+                text = record[tokens[1][0] : tokens[b - 1][0] + len(tokens[b - 1][1])] if b > 1 else ""
+                rest = record[tokens[d + 2][0] :] if d + 2 < len(tokens) else ""
+                return (tokens[0][1], text, *(tokens[b + i][1] for i in range(4)), rest.strip())
+    return None
+
+
+def test_entry_fields_match_a_token_search_on_any_characters(spark):
+    rng = random.Random(7)
+    records = ["02/01/2025 Pagto\x85 de luz 1/2/3 ORI EST UN 1,00 0,00 3.1", ENTRY]
+    for _ in range(1500):
+        codes = ["1/2/3", "ORI", "EST", "UN"] if rng.random() < 0.8 else []
+        words = [*rng.choices(PIECES, k=rng.randint(0, 4)), *codes, *rng.choices(PIECES, k=rng.randint(0, 3)), "1.000,00", "0,00", *rng.choices(PIECES, k=rng.randint(0, 2))]
+        records.append("02/01/2025 " + "".join(word + rng.choice([" ", "  ", "\t"]) for word in words).rstrip())
+    names = ["entry_date_raw", "description", "batch_ref", "origin", "establishment", "business_unit", "counter_account"]
+    fields = entry_fields(F.col("record"))
+    rows = spark.createDataFrame([(r,) for r in records], "record string").select("record", fields["ok"].alias("ok"), *[fields[n].alias(n) for n in names]).collect()
+    for row in rows:
+        want = slow_entry(row["record"])
+        assert (tuple(row[n] for n in names) if row["ok"] else None) == want, row["record"]
+    assert rows[0]["ok"] and sum(r["ok"] for r in rows) > 900
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "Asia/Tokyo"])
