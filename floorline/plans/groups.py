@@ -12,8 +12,8 @@ from floorline.operators.components import bipartite_components
 from floorline.operators.observations import dated_observations
 from floorline.session import run_folder, work_root
 from floorline.sources.schemas import OBSERVATIONS
-from floorline.sources.sinks import read_back, write_table
 from floorline.sources.tables import read_table
+from floorline.sources.versions import change, newest, read_parts, read_table_version, write_parts
 
 
 def latest_seller_group(obs: DataFrame) -> DataFrame:
@@ -21,16 +21,48 @@ def latest_seller_group(obs: DataFrame) -> DataFrame:
     return latest_group_per_seller(dated_observations(obs))
 
 
-def group_restatement(spark: SparkSession, obs: DataFrame, version_path: str) -> DataFrame:
-    """Rewrite all history to each seller's newest group, as a new table version.
+# Parts of the restated history; a seller's rows lie in one of them, so few are rewritten when a group changes.
+SELLER_PARTS = 64
 
-    The source is only read; the new version is written to ``version_path`` and returned
-    read back. Running it on its own output changes nothing.
+
+def _by_seller(rows: DataFrame) -> DataFrame:
+    """Rows grouped by the part that their seller belongs to, a large part's spread over several tasks."""
+    part = F.pmod(F.xxhash64("seller"), F.lit(SELLER_PARTS))
+    return rows.withColumn("seller_part", part).repartitionByRange("seller_part", "obs_id")
+
+
+def group_restatement(spark: SparkSession, obs: DataFrame, path: str) -> DataFrame:
+    """Write all history with each seller's newest group as a table in versions, and return it read back.
+
+    The source is only read.
+    """
+    restated = restate_groups(obs, latest_group_per_seller(dated_observations(obs)))
+    change(spark, path, write_parts(_by_seller(restated), path, "seller_part"))
+    return read_table_version(spark, path, OBSERVATIONS)
+
+
+def refresh_restatement(spark: SparkSession, path: str, arrived: DataFrame | None = None) -> DataFrame:
+    """Bring the restated history at ``path`` up to date with rows that ``arrived``, and return the new version.
+
+    Four columns tell which sellers have rows with another group than their newest one. Only the parts
+    that hold those sellers are rewritten; the new version names all others as they are. Without
+    such sellers and arrivals there is no new version.
     """
-    latest = latest_group_per_seller(dated_observations(obs))
-    restated = restate_groups(obs, latest)
-    write_table(restated, version_path)
-    return read_back(spark, version_path, OBSERVATIONS)
+    _, parts = newest(spark, path)
+    added = write_parts(_by_seller(arrived), path, "seller_part") if arrived is not None else []
+    rows = read_parts(spark, path, [*parts, *added], OBSERVATIONS)
+    latest = latest_group_per_seller(dated_observations(rows)).select(F.col("seller").alias("_seller"), "latest_group")
+    outdated = rows.select("seller", "group_name").distinct().join(
+        latest, (F.col("seller") == F.col("_seller")) & (F.col("group_name") != F.col("latest_group"))
+    ).select("seller", "latest_group").distinct()
+    work_root(spark)
+    outdated = outdated.checkpoint()
+    touched = {str(r[0]) for r in outdated.select(F.pmod(F.xxhash64("seller"), F.lit(SELLER_PARTS))).distinct().collect()}
+    stale = [part for part in [*parts, *added] if part.key in touched]
+    renewed = write_parts(_by_seller(restate_groups(read_parts(spark, path, stale, OBSERVATIONS), outdated)), path, "seller_part") if stale else []
+    if renewed or added:
+        change(spark, path, [*renewed, *(part for part in added if part not in stale)], stale)
+    return read_table_version(spark, path, OBSERVATIONS)
 
 
 def group_split(obs: DataFrame, strict: bool) -> DataFrame:

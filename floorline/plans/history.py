@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorline.functions.dates import parse_day_first
 from floorline.operators.observations import dated_observations
 from floorline.plans.loading import OBS_COLUMNS, OWN_BRAND, brand_export_rows, dated_schema
-from floorline.session import run_folder
+from floorline.session import run_folder, work_root
 from floorline.sources.sinks import read_back, write_table
 from floorline.sources.tables import read_table
+from floorline.sources.versions import change, newest, read_parts, write_parts
 
 
 def listing_day_history(spark: SparkSession, raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
@@ -66,6 +69,62 @@ def start_history(raw: DataFrame, history_path: str) -> None:
     write_table(rows.repartitionByRange("obs_date", "obs_id"), history_path, partition_by=["obs_date"], mode="errorifexists")
 
 
+# Rows in one file of a compacted history at most.
+FILE_ROWS = 1_000_000
+
+
+def add_to_history(spark: SparkSession, raw: DataFrame, path: str, load: str) -> None:
+    """Add the dated rows of one or more loads to the history at ``path``, a part for each load and day.
+
+    The column ``load`` names each row's load. Loads may hold rows of any day. The history is a table
+    kept in versions, so readers see all of the loads or none.
+    """
+    rows = dated_observations(raw).withColumn("day", F.col("obs_date")).select("day", F.col(load).alias("load"), *OBS_COLUMNS)
+    sizes = rows.groupBy("load", "day").agg(F.ceil(F.count("*") / FILE_ROWS).alias("files"))
+    file = F.pmod(F.xxhash64("obs_id"), F.col("files")).alias("file")  # more than one where a day's load is large
+    spread = rows.join(sizes, ["load", "day"]).select(*rows.columns, file).repartition("load", "day", "file").drop("file")
+    change(spark, path, write_parts(spread, path, "day", "load"), drop=[])
+
+
+def read_loaded_history(spark: SparkSession, path: str, days: list[dt.date] | None = None) -> DataFrame:
+    """The history as it is now, or only its ``days``; the frame keeps this version whatever is written later."""
+    _, parts = newest(spark, path)
+    wanted = parts if days is None else [part for part in parts if part.key in {str(day) for day in days}]
+    return read_parts(spark, path, wanted, dated_schema())
+
+
+def compact_history(spark: SparkSession, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Rewrite the days whose rows lie in more files than they need, ``file_rows`` rows a file at most.
+
+    All values stay as they are. Readers keep the version they opened, and loads that end while this
+    runs are kept beside the merged files. If it is stopped, the history is as it was before. Days
+    that lie in as few files as possible are not touched.
+
+    Rows are numbered by day from their places in the files, so even a day that holds most rows is
+    cut into full files by many tasks.
+    """
+    _, parts = newest(spark, path)
+    file = F.col("_metadata.file_path")
+    files = read_parts(spark, path, parts, dated_schema()).groupBy("obs_date", file.alias("_file")).agg(F.count("*").alias("_rows"))
+    before = Window.partitionBy("obs_date").orderBy("_file")
+    whole_day = Window.partitionBy("obs_date")
+    placed = files.select(
+        "_file", F.col("obs_date").cast("string").alias("_day"), (F.sum("_rows").over(before) - F.col("_rows")).alias("_before"),
+        F.count("*").over(whole_day).alias("_files"), F.ceil(F.sum("_rows").over(whole_day) / file_rows).alias("_needed"),
+    ).where("_files > _needed")
+    work_root(spark)
+    placed = placed.checkpoint()
+    scattered = {row["_day"] for row in placed.select("_day").distinct().collect()}
+    stale = [part for part in parts if part.key in scattered]
+    if not stale:
+        return
+    rows = read_parts(spark, path, stale, dated_schema()).select("*", file.alias("_path"), F.col("_metadata.row_index").alias("_row"))
+    numbered = rows.join(placed.select("_file", "_before"), F.col("_path") == F.col("_file"))
+    chunk = F.floor((F.col("_before") + F.col("_row")) / file_rows)
+    merged = numbered.select(F.col("obs_date").alias("day"), chunk.alias("chunk"), *OBS_COLUMNS).repartition("day", "chunk")
+    change(spark, path, write_parts(merged, path, "day", "chunk"), stale)
+
+
 def run_listing_day_history(spark: SparkSession, root: str) -> DataFrame:
     return listing_day_history(spark, read_table(spark, root, "observations"), f"{run_folder(spark, 'listing_day_history')}/rows")[0]
 

@@ -56,6 +56,24 @@ def write_part(rows: DataFrame, path: str, key: str = "", load: str = "") -> Par
     return Part(folder, key, load, load)
 
 
+def write_parts(rows: DataFrame, path: str, key: str, load: str | None = None) -> list[Part]:
+    """Write ``rows`` as one new part for each value of the columns ``key`` and, if given, ``load``.
+
+    The rows should come ordered or grouped by these columns, as every task writes a file for each of
+    its values. The columns themselves are not stored.
+    """
+    columns = [load, key] if load else [key]
+    folder = f"parts/{uuid.uuid4().hex}"
+    write_table(rows.withColumns({c: F.col(c).cast("string") for c in columns}), f"{path}/{folder}", partition_by=columns)
+    files = rows.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(f"{path}/{folder}")
+    found = files.select(F.regexp_extract("path", f"{folder}/(.*)/[^/]*$", 1).alias("below")).distinct().collect()  # one a part
+    parts = []
+    for below in sorted(row["below"] for row in found):
+        values = [value.partition("=")[2] for value in below.split("/")]
+        parts.append(Part(f"{folder}/{below}", values[-1], *([values[0]] * 2 if load else [])))
+    return parts
+
+
 def change(spark: SparkSession, path: str, add: Iterable[Part], drop: Iterable[Part] | None = None) -> None:
     """Write the next version: the newest one's parts without ``drop`` (by default all), and ``add``."""
     number, parts = newest(spark, path)
