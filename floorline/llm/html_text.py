@@ -2,8 +2,8 @@
 
 The first pass decides what it can. Blocks inside navigation, adverts, forms, comments and the like
 are boilerplate, and so are blocks made of links. Long blocks with enough stop words are content.
-The second pass labels the blocks left open: by whether they stand in the article or main element, if
-that holds the page's prose, and else like their nearest decided neighbours.
+The second pass labels the blocks left open like their nearest decided neighbours. If an article or main
+element holds the page's prose, only neighbours inside it count, and blocks outside it are boilerplate.
 """
 
 from __future__ import annotations
@@ -25,14 +25,16 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s
 #: Elements whose content is no text of the page.
 SKIPPED = {"script", "style", "template", "noscript", "svg", "math", "iframe", "object", "textarea", "canvas", "audio", "video", "head", "title"}
 #: Elements that frame a page; a header inside an article belongs to it.
-FRAMES = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "label", "fieldset"}
+FRAMES = {"nav", "footer", "aside", "button", "select", "dialog", "menu"}
+#: Elements that frame their content too, unless it is the page's main text: some pages are one large form.
+FORMS = {"form", "fieldset", "label"}
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "menu", "nav",
     "ol", "option", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar", "toolbar", "form"}
+ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar", "toolbar"}
 #: Elements nested deeper than this keep the state of the last one, as in browsers, so that broken pages take linear time.
 DEEPEST = 512
 #: Words in class names and ids that mark boilerplate.
@@ -57,7 +59,10 @@ LINK_SHARE, PROSE_WORDS, STOP_SHARE = 0.5, 15, 0.15
 
 @dataclass
 class Hinted:
-    """An element whose class or id has a hint word, within another such element or none."""
+    """An element that looks like boilerplate, within another such element or none.
+
+    It is a form, hidden (a script may reveal it) or has a hint word in its class or id.
+    """
 
     parent: Hinted | None
     comments: bool
@@ -93,7 +98,7 @@ def opened(tag: str, attributes: str, parent: Element) -> Element:
     """An element with what it takes over from its parent and what its own tag and attributes say."""
     framed = parent.framed or tag in FRAMES or (tag == "header" and not parent.scope)
     scope = "article" if tag == "article" else parent.scope or ("main" if tag == "main" else "")
-    hints: set[str] = set()
+    hints, veiled = set(), tag in FORMS
     if attributes and tag not in ("html", "body"):
         for name, *values in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values).lower()
@@ -101,11 +106,12 @@ def opened(tag: str, attributes: str, parent: Element) -> Element:
                 hints |= HINTS.intersection(re.split(r"[^a-z]+", value))
             elif name == "role":
                 framed |= value in ROLES
+                veiled |= value == "form"
                 scope = scope or {"main": "main", "article": "article"}.get(value, "")
             else:
-                framed |= (name == "hidden" and value != "false") or value == "true" or re.search(r"display\s*:\s*none", value) is not None
+                veiled |= (name == "hidden" and value != "false") or value == "true" or re.search(r"display\s*:\s*none", value) is not None
     around = parent.hinted
-    hinted = Hinted(around, bool(hints & COMMENT_HINTS) or (around is not None and around.comments)) if hints else around
+    hinted = Hinted(around, bool(hints & COMMENT_HINTS) or (around is not None and around.comments)) if hints or veiled else around
     if hinted and not framed and (tag == "main" or (tag == "article" and not hinted.comments)):
         hinted.holds_main = True
     return Element(tag, framed, scope, parent.linked or tag == "a", hinted)
@@ -224,9 +230,11 @@ def main_text(page: str | None) -> str:
     blocks = [b for b in blocks if b.text]
     apply_hints(blocks, hinted)
     first = [decide(b) for b in blocks]
-    if scopes := main_scope(blocks, first):
-        first = [b.scope in scopes if label is None else label for b, label in zip(blocks, first, strict=True)]
-    decided = [i for i, label in enumerate(first) if label is not None and not blocks[i].framed] or [i for i, label in enumerate(first) if label]
+    scopes = main_scope(blocks, first)
+    if scopes:
+        first = [False if label is None and b.scope not in scopes else label for b, label in zip(blocks, first, strict=True)]
+    telling = [i for i, label in enumerate(first) if label is not None and not blocks[i].framed and (not scopes or blocks[i].scope in scopes)]
+    decided = telling or [i for i, label in enumerate(first) if label]
     after = 0
     for i, block in enumerate(blocks):
         while after < len(decided) and decided[after] < i:
@@ -235,7 +243,7 @@ def main_text(page: str | None) -> str:
             block.content = first[i]
             continue
         near = decided[max(after - 1, 0) : after + 1]
-        # the nearer neighbour decides, of two as near a content block, and on a page without any the block itself
+        # the nearer neighbour decides, of two as near a content block, and where there is none the block itself
         block.content = first[min(near, key=lambda j: (abs(j - i), not first[j]))] if near else block.linked <= LINK_SHARE * len(block.text)
     return "\n\n".join(b.text for b in blocks if b.content)
 
