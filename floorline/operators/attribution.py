@@ -32,19 +32,32 @@ def _per_group_day(dated: DataFrame) -> DataFrame:
     )
 
 
+GROUP_DAYS_SCHEMA = "seller string, obs_date date, best struct<max_id:bigint,group_name:string>"
+
+
+def group_days(dated: DataFrame) -> DataFrame:
+    """One row for each day on which a seller was seen, with the ``best`` known group of that day.
+
+    That is the one with the highest ``obs_id``; NULL if none is known. Days of several loads merge
+    with ``merged_group_days``.
+    """
+    known = F.when(F.col("group_name").isNotNull(), F.struct(F.col("_max_id").alias("max_id"), "group_name"))
+    return _per_group_day(dated).groupBy("seller", "obs_date").agg(F.max(known).alias("best"))
+
+
+def merged_group_days(days: DataFrame) -> DataFrame:
+    return days.groupBy("seller", "obs_date").agg(F.max("best").alias("best"))
+
+
+def filled_groups(days: DataFrame) -> DataFrame:
+    """``seller, obs_date, filled_group``: each day of ``group_days`` with the seller's last known group."""
+    upto = Window.partitionBy("seller").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select("seller", "obs_date", F.last("best.group_name", ignorenulls=True).over(upto).alias("filled_group"))
+
+
 def seller_day_groups(dated: DataFrame) -> DataFrame:
     """One row per (seller, obs_date) with ``filled_group``, the as-of group for that day."""
-    day = (
-        _per_group_day(dated)
-        .groupBy("seller", "obs_date")
-        .agg(F.max(F.when(F.col("group_name").isNotNull(), F.struct("_max_id", "group_name"))).alias("_best"))
-    )
-    upto = Window.partitionBy("seller").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return day.select(
-        "seller",
-        "obs_date",
-        F.last(F.col("_best.group_name"), ignorenulls=True).over(upto).alias("filled_group"),
-    )
+    return filled_groups(group_days(dated))
 
 
 def group_as_of(requests: DataFrame, dated: DataFrame) -> DataFrame:
@@ -75,14 +88,16 @@ def group_as_of(requests: DataFrame, dated: DataFrame) -> DataFrame:
     return requests.join(answers, same, "left").drop("_a_seller", "_a_day")
 
 
-def with_filled_group(rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def with_filled_group(rows: DataFrame, history: DataFrame | None = None, groups: DataFrame | None = None) -> DataFrame:
     """Attach ``filled_group`` to ``rows``, resolved over all dated rows of ``history``.
 
     ``history`` defaults to ``rows``; pass the full dated history when ``rows`` is a subset
-    (the attribution must see every listing of the seller). A NULL seller or a seller
+    (the attribution must see every listing of the seller), or else ``groups``, the history's
+    ``seller_day_groups`` from a table that is kept up to date. A NULL seller or a seller
     without an earlier known group gives NULL.
     """
-    days = seller_day_groups(rows if history is None else history).select(
+    groups = seller_day_groups(rows if history is None else history) if groups is None else groups
+    days = groups.select(
         F.col("seller").alias("_fill_seller"), F.col("obs_date").alias("_fill_date"), "filled_group"
     )
     cond = (rows["seller"] == days["_fill_seller"]) & (rows["obs_date"] == days["_fill_date"])

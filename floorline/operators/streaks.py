@@ -25,21 +25,21 @@ STREAK_KEYS = [
 ]
 
 
-def violation_rows(dated: DataFrame) -> DataFrame:
-    """Rows that count toward a streak, each with its island and as-of group."""
+def violation_rows(dated: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Rows that count toward a streak, each with its island and as-of group (from ``groups`` if given)."""
     flagged = with_irregular(dated)
     violations = with_island(flagged, rows=flagged.where(is_violation()))
-    return with_filled_group(violations, history=dated)
+    return with_filled_group(violations, history=dated, groups=groups)
 
 
-def historical_streaks(dated: DataFrame) -> DataFrame:
+def historical_streaks(dated: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """First day, last day and row count per listing, island, prices, link, seller and group.
 
     Price and group are part of the key, so a price change inside an island splits it; a
     missing day does not end a streak and repeated rows count twice. min/max/count combine
     map-side, so the shuffle carries one partial row per key and task.
     """
-    return violation_rows(dated).groupBy(*STREAK_KEYS).agg(
+    return violation_rows(dated, groups).groupBy(*STREAK_KEYS).agg(
         F.min("obs_date").alias("first_day"),
         F.max("obs_date").alias("last_day"),
         F.count(F.lit(1)).alias("streak_days"),

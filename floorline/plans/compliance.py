@@ -34,9 +34,12 @@ def compliance_islands(obs: DataFrame) -> DataFrame:
     return flagged.select("obs_id", "listing_id", "obs_date", "irregular", "island")
 
 
-def seller_group_asof(obs: DataFrame) -> DataFrame:
-    """Each dated row with its seller's as-of group."""
-    return with_filled_group(dated_observations(obs)).select("obs_id", "seller", "obs_date", "filled_group")
+def seller_group_asof(obs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Each dated row with its seller's as-of group, worked out from ``obs`` unless ``groups`` has them.
+
+    ``groups`` is what ``stored_seller_groups`` gives: with it, ``obs`` may be a part of the history.
+    """
+    return with_filled_group(dated_observations(obs), groups=groups).select("obs_id", "seller", "obs_date", "filled_group")
 
 
 def violation_rows(obs: DataFrame) -> DataFrame:
@@ -51,9 +54,9 @@ VIOLATION_STREAK_COLUMNS = [
 ]
 
 
-def violation_streaks(obs: DataFrame) -> DataFrame:
-    """Every historical streak before any category or exclusion filter."""
-    return historical_streaks(dated_observations(obs)).select(*VIOLATION_STREAK_COLUMNS)
+def violation_streaks(obs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Every historical streak before any category or exclusion filter; ``groups`` as in ``seller_group_asof``."""
+    return historical_streaks(dated_observations(obs), groups).select(*VIOLATION_STREAK_COLUMNS)
 
 
 DETAIL_COLUMNS = [
@@ -62,14 +65,14 @@ DETAIL_COLUMNS = [
 ]
 
 
-def detail_report(obs: DataFrame, excluded: DataFrame) -> DataFrame:
+def detail_report(obs: DataFrame, excluded: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Historical streaks with client and representative, tagged restricted or unrestricted.
 
     Unmonitored products and excluded listing ids are dropped after attribution, because an
     excluded listing still tells which group its seller belongs to. The exclusion is an
     anti-join, so NULL listing ids are kept.
     """
-    streaks = historical_streaks(dated_observations(obs))
+    streaks = historical_streaks(dated_observations(obs), groups)
     client, rep = split_group_lenient("filled_group")
     ids = excluded.select(F.col("listing_id").alias("_excluded_id")).distinct()
     kept = (

@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from floorline.functions.groups import client_slug, split_group_lenient, split_group_strict
 from floorline.functions.text import fold_name
-from floorline.operators.attribution import latest_group_per_seller, restate_groups
+from floorline.operators.attribution import (
+    GROUP_DAYS_SCHEMA,
+    filled_groups,
+    group_days,
+    latest_group_per_seller,
+    merged_group_days,
+    restate_groups,
+)
 from floorline.operators.components import bipartite_components
 from floorline.operators.observations import dated_observations
 from floorline.session import run_folder, work_root
 from floorline.sources.schemas import OBSERVATIONS
 from floorline.sources.tables import read_table
-from floorline.sources.versions import change, newest, read_parts, read_table_version, write_parts
+from floorline.sources.versions import add_load, change, newest, read_parts, read_table_version, write_parts
 
 
 def latest_seller_group(obs: DataFrame) -> DataFrame:
@@ -21,6 +28,20 @@ def latest_seller_group(obs: DataFrame) -> DataFrame:
     return latest_group_per_seller(dated_observations(obs))
 
 
+def add_seller_groups(spark: SparkSession, arrived: DataFrame, path: str, load: str) -> None:
+    """Add the groups that ``arrived`` rows name to the as-of table at ``path``, late rows included.
+
+    The table has a row for each seller and day, so jobs that attribute sellers need not read all
+    history for it. Loads are named in ascending order; a load that is repeated counts once.
+    """
+    add_load(spark, path, group_days(dated_observations(arrived)), load, merged_group_days)
+
+
+def stored_seller_groups(spark: SparkSession, path: str) -> DataFrame:
+    """``seller, obs_date, filled_group`` from the as-of table: each seller's last known group on each day it was seen."""
+    return filled_groups(merged_group_days(read_table_version(spark, path, GROUP_DAYS_SCHEMA)))
+
+
 # Parts of the restated history; a seller's rows lie in one of them, so few are rewritten when a group changes.
 SELLER_PARTS = 64
 

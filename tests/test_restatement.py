@@ -1,12 +1,15 @@
-"""The restated history after several loads, against one dictionary of sellers. All rows are made up."""
+"""Seller groups kept up to date load by load, against the whole history. All rows are made up."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
 
-from floorline.plans.groups import group_restatement, refresh_restatement
+from floorline.plans.compliance import seller_group_asof, violation_streaks
+from floorline.plans.groups import add_seller_groups, group_restatement, refresh_restatement, stored_seller_groups
 from floorline.session import run_folder
+from floorline.sources import versions
 from floorline.sources.schemas import OBSERVATIONS
 from floorline.sources.versions import newest
 
@@ -51,3 +54,19 @@ def test_only_parts_with_changed_sellers_are_rewritten(spark):
         assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected))
         assert opened.count() < len(expected)  # an open reader keeps its version
         assert len(set(before[1]) - set(newest(spark, out)[1])) == 1  # one seller changed, so one part was replaced
+
+
+def test_stored_groups_equal_the_full_fill_after_late_rows(spark, monkeypatch):
+    monkeypatch.setattr(versions, "LOADS_APART", 2)
+    rng, out, history = random.Random(6), run_folder(spark, "stored_groups_test"), []
+    for load in range(4):
+        arrived = rows_of(rng, 1000 * load, 10 + load, {f"S{j}": f"{rng.choice('ABC')}-{load}" for j in range(30)})
+        for row in arrived:
+            row[5:8] = [Decimal(5), Decimal(10), Decimal(-5)]
+        history += arrived
+        for _ in range(1 + load % 2):  # a load that is repeated counts once
+            add_seller_groups(spark, spark.createDataFrame([tuple(r) for r in arrived], OBSERVATIONS), out, str(load))
+    rows = spark.createDataFrame([tuple(r) for r in history], OBSERVATIONS)
+    groups = stored_seller_groups(spark, out)
+    for job in (seller_group_asof, violation_streaks):
+        assert sorted(map(tuple, job(rows, groups).collect()), key=repr) == sorted(map(tuple, job(rows).collect()), key=repr)
