@@ -35,16 +35,20 @@ def listing_days(flagged: DataFrame) -> DataFrame:
     return days.withColumn("island", F.sum("compliant_rows").over(running))
 
 
+def named_with_island(flagged: DataFrame) -> DataFrame:
+    """Attach ``island`` to the rows that name a listing, in one window over each listing's rows."""
+    upto = Window.partitionBy("listing_id").orderBy("obs_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return flagged.where(F.col("listing_id").isNotNull()).withColumn("island", F.count_if(F.col("irregular") == 0).over(upto))
+
+
 def all_with_island(flagged: DataFrame) -> DataFrame:
     """Attach ``island`` to every row of ``flagged``.
 
     A listing is seen about once a day, so its rows fit one window and need one shuffle. Rows
     without listing id form one listing of any size; they are counted by day first.
     """
-    upto = Window.partitionBy("listing_id").orderBy("obs_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    named = flagged.where(F.col("listing_id").isNotNull()).withColumn("island", F.count_if(F.col("irregular") == 0).over(upto))
     unnamed = flagged.where(F.col("listing_id").isNull())
-    return named.unionByName(with_island(unnamed, unnamed))
+    return named_with_island(flagged).unionByName(with_island(unnamed, unnamed))
 
 
 def with_island(flagged: DataFrame, rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorline.operators.attribution import with_filled_group
-from floorline.operators.islands import day_counts, with_island
+from floorline.operators.islands import day_counts, named_with_island, with_island
 from floorline.operators.observations import is_violation, with_irregular
 
 STREAK_KEYS = [
@@ -39,7 +39,22 @@ def historical_streaks(dated: DataFrame, groups: DataFrame | None = None) -> Dat
     missing day does not end a streak and repeated rows count twice. min/max/count combine
     map-side, so the shuffle carries one partial row per key and task.
     """
-    return violation_rows(dated, groups).groupBy(*STREAK_KEYS).agg(
+    return _streaks(violation_rows(dated, groups))
+
+
+def bucketed_streaks(dated: DataFrame, groups: DataFrame) -> DataFrame:
+    """``historical_streaks`` of a history in buckets by listing, which is not shuffled by listing again.
+
+    ``groups`` are the stored groups of all sellers; Spark sends them to all workers if they are small, and
+    only else shuffles the violation rows by seller. Rows without listing id take the usual way.
+    """
+    named = named_with_island(with_irregular(dated)).where(is_violation())
+    unnamed = dated.where(F.col("listing_id").isNull())
+    return _streaks(with_filled_group(named, groups=groups)).unionByName(historical_streaks(unnamed, groups))
+
+
+def _streaks(violations: DataFrame) -> DataFrame:
+    return violations.groupBy(*STREAK_KEYS).agg(
         F.min("obs_date").alias("first_day"),
         F.max("obs_date").alias("last_day"),
         F.count(F.lit(1)).alias("streak_days"),

@@ -65,14 +65,18 @@ DETAIL_COLUMNS = [
 ]
 
 
-def detail_report(obs: DataFrame, excluded: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+def detail_report(obs: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The ``detail_lines`` of all streaks in ``obs``."""
+    return detail_lines(historical_streaks(dated_observations(obs)), excluded)
+
+
+def detail_lines(streaks: DataFrame, excluded: DataFrame) -> DataFrame:
     """Historical streaks with client and representative, tagged restricted or unrestricted.
 
     Unmonitored products and excluded listing ids are dropped after attribution, because an
     excluded listing still tells which group its seller belongs to. The exclusion is an
     anti-join, so NULL listing ids are kept.
     """
-    streaks = historical_streaks(dated_observations(obs), groups)
     client, rep = split_group_lenient("filled_group")
     ids = excluded.select(F.col("listing_id").alias("_excluded_id")).distinct()
     kept = (
