@@ -1,6 +1,6 @@
 """Structured Streaming versions of the history ingest, daily counts, open streaks and ledger ingest.
 
-Every query keeps its progress in a checkpoint folder, and every sink is either Spark's
-exactly-once file sink or a ``foreachBatch`` write keyed by batch id (a replayed batch
-overwrites its own output), so a stop and restart never loses or doubles a row.
+Every query keeps its progress in a checkpoint folder, and every sink is either Spark's exactly-once file
+sink or a table kept in versions to which each batch is added once, so a stop and restart never loses or
+doubles a row.
 """

@@ -1,10 +1,8 @@
 """Running per-day observation counts, late rows included.
 
-Two queries share the source. The first counts rows and under-floor rows of each micro-batch
-per day. The second keeps the distinct (day, listing) pairs in Spark's state store and
-counts, per batch, the pairs it sees for the first time. Each query writes its batch's
-per-day increments under ``batch_id=N``, overwriting on replay; the running totals are the
-sums of the increments, so a late row updates its own day however late it is.
+Every micro-batch adds its counts per day and listing to a table kept in versions; a late row updates its
+own day however late it is. Counts of many batches are merged from time to time, so the table grows
+with the listings seen a day, not with the batches, and no state is held between batches but the table.
 """
 
 from __future__ import annotations
@@ -13,59 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from floorline.functions.dates import parse_day_first
-from floorline.operators.observations import below_floor
+from floorline.operators.observations import below_floor, dated_observations
+from floorline.sources.versions import add_load, read_table_version
 
+COUNTS_SCHEMA = "obs_date date, listing_id string, row_count long, under_floor_rows long"
 
-def _dated(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("obs_date", parse_day_first("obs_date")).where(F.col("obs_date").isNotNull())
 
+def merged_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("obs_date", "listing_id").agg(
+        F.sum("row_count").alias("row_count"), F.sum("under_floor_rows").alias("under_floor_rows")
+    )
 
-def _batch_writer(path: str, aggregate):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        aggregate(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{path}/batch_id={batch_id}"
-        )
-
-    return write
-
-
-def start_daily_counts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
-    dated = _dated(stream)
-    rows = dated.select("obs_date", below_floor().alias("_under"))
-    pairs = dated.where(F.col("listing_id").isNotNull()).select("obs_date", "listing_id").dropDuplicates()
-
-    def row_counts(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("obs_date").agg(
-            F.count(F.lit(1)).alias("row_count"), F.count_if("_under").alias("under_floor_rows")
-        )
 
-    def new_listings(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("obs_date").agg(F.count(F.lit(1)).alias("listings"))
+def start_daily_counts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Add each batch's counts to the table at ``out``; a batch repeated after a stop counts once."""
 
-    def start(df: DataFrame, name: str, fn, mode: str):
-        w = (
-            df.writeStream.outputMode(mode).option("checkpointLocation", f"{checkpoint}/{name}")
-            .foreachBatch(_batch_writer(f"{out}/{name}", fn))
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = dated_observations(batch).groupBy("obs_date", "listing_id").agg(
+            F.count("*").alias("row_count"), F.count_if(below_floor()).alias("under_floor_rows")
         )
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
-
-    return [start(rows, "rows", row_counts, "append"), start(pairs, "listings", new_listings, "append")]
+        add_load(batch.sparkSession, out, counts, f"{batch_id:012d}", merged_counts)
 
-
-LISTING_INCREMENTS = "obs_date date, listings bigint, batch_id int"
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_batch)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
 
 
 def daily_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Current totals per day from the committed increments."""
-    rows = spark.read.parquet(f"{out}/rows").groupBy("obs_date").agg(
-        F.sum("row_count").cast("bigint").alias("row_count"),
-        F.sum("under_floor_rows").cast("bigint").alias("under_floor_rows"),
-    )
-    listings = spark.read.schema(LISTING_INCREMENTS).parquet(f"{out}/listings").groupBy("obs_date").agg(
-        F.sum("listings").cast("bigint").alias("listings")
+    """Each day's rows, rows under the floor and listings after the last batch."""
+    return merged_counts(read_table_version(spark, out, COUNTS_SCHEMA)).groupBy("obs_date").agg(
+        F.sum("row_count").alias("row_count"), F.sum("under_floor_rows").alias("under_floor_rows"), F.count("listing_id").alias("listings")
     )
-    joined = rows.join(listings, "obs_date", "left")
-    return joined.select("obs_date", "row_count", "under_floor_rows",
-                         F.coalesce("listings", F.lit(0)).cast("bigint").alias("listings"))
