@@ -17,8 +17,9 @@ from floorline.operators.observations import dated_observations, resolve_run_dat
 from floorline.operators.state import report_day
 from floorline.session import run_folder
 from floorline.sources.schemas import OBSERVATIONS
-from floorline.sources.sinks import read_back, write_table
+from floorline.sources.sinks import write_table
 from floorline.sources.tables import read_table
+from floorline.sources.versions import add_load, read_table_version
 
 OBS_COLUMNS = OBSERVATIONS.fieldNames()
 
@@ -66,13 +67,16 @@ def brand_export_rows(export: DataFrame, brand: str) -> tuple[DataFrame, DataFra
     return rows, rejects
 
 
-def brand_export_import(spark: SparkSession, export: DataFrame, brand: str, history_path: str, rejects_path: str) -> DataFrame:
-    """Append a brand's export rows to a date-partitioned history; rejects are written aside."""
+def brand_export_import(spark: SparkSession, export: DataFrame, brand: str, history_path: str, rejects_path: str, load: str = "") -> DataFrame:
+    """Add a brand's export rows to the history at ``history_path`` and return it; rejects are written aside.
+
+    The history is a table kept in versions. ``load`` names the export, in ascending order such as by month;
+    importing it again replaces its rows.
+    """
     rows, rejects = brand_export_rows(export, brand)
     write_table(rejects, rejects_path)
-    schema = rows.schema
-    write_table(rows, history_path, partition_by=["obs_date"], mode="append")
-    return read_back(spark, history_path, schema, EXPORT_COLUMNS)
+    add_load(spark, history_path, rows, load, merge=lambda loads: loads)
+    return read_table_version(spark, history_path, rows.schema)
 
 
 def ingest_snapshots(spark: SparkSession, raw: DataFrame, history_path: str, days: Iterable[dt.date] | None = None) -> list[dt.date]:
