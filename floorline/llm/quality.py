@@ -2,7 +2,8 @@
 
 A document is described by two histograms, one over classes of characters and one over common
 words. Each is compared with the references of all languages, the mean histograms of the corpus's
-own documents, by Jensen-Shannon distance (0: alike, 1: nothing in common). A text far from every
+own documents, by Jensen-Shannon distance (0: alike, 1: nothing in common). Which words are common in
+a language is learned from the corpus too. A text far from every
 language is noise. Short texts have too few words for a histogram, so lengths guard both rules.
 Only built-in expressions are used, and repetition is found inside each row, without a shuffle.
 """
@@ -12,19 +13,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorline.llm.texts import WORD, table
 from floorline.session import work_root
 
-#: Frequent words of English, French, German and Spanish.
-COMMON_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "for",
-    "la", "le", "les", "des", "et", "une",
-    "der", "die", "und", "den", "von", "zu",
-    "el", "los", "las", "que", "por", "y",
-)
+#: Common words taken for each language: those in most of its documents, and in LEAST_DOCUMENTS at least.
+WORDS_PER_LANGUAGE, LEAST_DOCUMENTS = 8, 5
+#: Words for each common one at most; a text with fewer common words has no histogram of them.
+WORDS_PER_COMMON = 100
 #: Classes of characters, as patterns: white space, capitals, digits, punctuation, symbols. The rest
 #: are small letters and rarer signs.
 CHARACTER_CLASSES = (r"[\x20\x09-\x0D]", "[A-ZÀ-ÖØ-Þ]", "[0-9]", "[.,;:!?]", "[#*$%&|<>]")
@@ -68,14 +66,23 @@ def repeated_lines(text: Column) -> Column:
     return let(lines, lambda ls: F.size(ls) - F.size(F.array_distinct(ls)))
 
 
-def described(docs: DataFrame) -> DataFrame:
+def common_words(docs: DataFrame) -> list[str]:
+    """The common words of all languages together, counted over all documents that name their language."""
+    words = docs.where(F.col("lang").isNotNull()).select("lang", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), 0))).alias("word"))
+    counted = words.groupBy("lang", "word").agg(F.count("*").alias("documents")).where(F.col("documents") >= LEAST_DOCUMENTS)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("documents"), "word"))
+    top = counted.withColumn("rank", rank).where(F.col("rank") <= WORDS_PER_LANGUAGE)
+    return sorted({row["word"] for row in top.select("word").collect()})  # a few a language
+
+
+def described(docs: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Counts and histograms of every row; ``characters`` and ``common`` hold each bin's share (NULL: nothing counted)."""
     of_words = let(
         F.regexp_extract_all("text", F.lit(WORD), 0),
         lambda ws: F.struct(
             F.size(ws).cast("long").alias("n_words"),
             repeated_words(ws).alias("n_repeat_words"),
-            F.array_join(F.filter(ws, lambda w: w.isin(*COMMON_WORDS)), "  ").alias("common"),
+            F.array_join(F.filter(ws, lambda w: w.isin(*vocabulary)), "  ").alias("common"),
         ),
     )
     counts = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text")).select(
@@ -88,14 +95,14 @@ def described(docs: DataFrame) -> DataFrame:
     rest = F.col("length") - reduce(lambda a, b: a + b, (F.col("classes")[i] for i in range(len(CHARACTER_CLASSES))))
     return counts.select(
         "doc_id", "lang", "w.n_words", (F.col("length") - F.col("classes")[0]).alias("word_chars"), F.col("classes")[4].alias("n_symbols"),
-        "n_dup_lines", "w.n_repeat_words", shares(F.concat("classes", F.array(rest))).alias("characters"), shares(F.array(*map(found, COMMON_WORDS))).alias("common"),
+        "n_dup_lines", "w.n_repeat_words", shares(F.concat("classes", F.array(rest))).alias("characters"), shares(F.array(*map(found, vocabulary)).cast("array<long>"), F.col("w.n_words") / WORDS_PER_COMMON).alias("common"),
     )
 
 
-def shares(counts: Column) -> Column:
-    """Each count's part of their sum (NULL if that is zero)."""
+def shares(counts: Column, least: Column | None = None) -> Column:
+    """Each count's part of their sum (NULL if that is zero or under ``least``)."""
     total = lambda cs: F.aggregate(cs, F.lit(0).cast("long"), lambda a, x: a + x)
-    return let(counts, lambda cs: let(total(cs), lambda t: F.when(t > 0, F.transform(cs, lambda x: x / t))))
+    return let(counts, lambda cs: let(total(cs), lambda t: F.when((t > 0) if least is None else (t > 0) & (t >= least), F.transform(cs, lambda x: x / t))))
 
 
 def language_references(rows: DataFrame, column: str, bins: int) -> list[list[float]]:
@@ -117,14 +124,15 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: under LEAST_WORDS words, or over half of them in repeated passages. ``kept``:
     not failed, and near enough to some language in its characters and, from COMPARED_WORDS words
-    on, in its common words. A text without any common word is as far as can be. Where no document has
+    on, in its common words. A text with hardly any common word is as far as can be. Where no document has
     a language and a histogram, there is nothing to compare with and the rule is passed over. Lengths are in words. NULL and empty texts fail. Repeated rows each
     give a row. An empty table gives none. Only ``doc_id``, ``text`` and ``lang`` are read.
     """
     work_root(docs.sparkSession)
-    rows = described(docs).checkpoint()
-    classes, words = len(CHARACTER_CLASSES) + 1, len(COMMON_WORDS)
-    word_references = language_references(rows, "common", words)
+    vocabulary = common_words(docs)
+    rows = described(docs, vocabulary).checkpoint()
+    classes = len(CHARACTER_CLASSES) + 1
+    word_references = language_references(rows, "common", len(vocabulary)) if vocabulary else []
     nearest = lambda column, references: reduce(lambda a, b: F.least(a, b), [shannon_distance(F.col(column), r) for r in references], F.lit(None).cast("double"))
     other_words = F.coalesce("word_distance", F.lit(1.0)) > WORD_DISTANCE if word_references else F.lit(False)
     far = (F.col("character_distance") > CHARACTER_DISTANCE) | ((F.col("n_words") >= COMPARED_WORDS) & other_words)

@@ -202,6 +202,18 @@ def test_texts_without_common_words_are_far_from_every_language(spark):
     assert quality.quality_verdicts(unlabelled).where("kept").count() == 21
 
 
+def test_common_words_are_learned_for_every_language(spark):
+    rng = random.Random(8)
+    syllables = ["ко", "та", "ри", "мо", "ле", "ну", "ви", "са"]
+    russian = lambda: " ".join(rng.choice(["и", "в", "не", "на", "что", "он"]) + " " + "".join(rng.choices(syllables, k=4)) for _ in range(150))
+    english = lambda: " ".join(rng.choice(["the", "of", "and", "to", "in"]) + " " + "".join(rng.choices("abcdefghij", k=7)) for _ in range(150))
+    noise = " ".join("".join(rng.choices(syllables, k=5)) for _ in range(300))
+    rows = [(i, russian(), "ru") for i in range(20)] + [(100 + i, english(), "en") for i in range(20)] + [(200, noise, "ru"), (201, noise + " и", "ru")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {"и", "не", "the", "of"} <= set(quality.common_words(table))
+    assert {r["doc_id"] for r in quality.quality_verdicts(table).where("kept").collect()} == {*range(20), *range(100, 120)}
+
+
 CHAT = st.text(alphabet="<>|/s[]INST\\\nturnend ", max_size=30) | st.lists(st.sampled_from([*chat.CONTROLS, "\\", "<", "["]), max_size=6).map("".join)
 
 
