@@ -298,32 +298,37 @@ def test_trie_finds_what_it_holds():
     assert level.find(asked // 1000, asked % 1000).tolist() == [expected.get(int(k), -1) for k in asked]
 
 
-def test_language_model_counts_and_sums_to_one(docs, none):
-    model = language_model.train(docs, max_words=20, max_ngrams=200)
-    tokens = lambda text: [*WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")), ""]
-    counts = Counter(t for r in docs.collect() for t in tokens(r["text"]))
+def lower_tokens(text: str | None) -> list[str]:
+    return [*WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")), ""]
+
+
+def test_language_model_counts(docs, none):
+    counts = Counter(t for r in docs.collect() for t in lower_tokens(r["text"]))
     total, types = sum(counts.values()), len(counts)
-    assert (model.tokens, model.types) == (total, types)
-    texts = {r["doc_id"]: tokens(r["text"]) for r in docs.collect()}
-    for r in language_model.score_texts(docs, model).collect():
-        own = texts[r["doc_id"]]
-        assert (r["n_tokens"], r["n_known"]) == (len(own), len(own))
-        assert math.isclose(r["base_score"], sum(math.log10((counts[t] + 1) / (total + types + 1)) for t in own), rel_tol=1e-9)
-        assert r["score"] < 0
-    trie = language_model.train(docs).trie.value  # all words fit: what may follow a word has probability one in all
-    words = np.arange(len(trie.hashes))
-    for before in (0, 5):
-        pairs = np.stack([np.full(len(words), before), words], axis=1).ravel()
-        scores = trie.scores(pairs, np.arange(len(pairs)) % 2 == 0)[1::2]
-        assert 0.9 < (10**scores).sum() < 1.02
-    assert language_model.score_texts(none, model).count() == 0
+    texts = {r["doc_id"]: lower_tokens(r["text"]) for r in docs.collect()}
+    for words in (0, 7, 1000):
+        rows = language_model.score_texts(docs, F.lit(True), max_words=words).collect()
+        assert Counter(r["doc_id"] for r in rows) == Counter(r["doc_id"] for r in docs.collect())
+        for r in rows:
+            own = texts[r["doc_id"]]
+            assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), len(own), total)
+            assert math.isclose(r["base_score"], sum(math.log10((counts[t] + 1) / (total + types + 1)) for t in own), rel_tol=1e-9)
+            assert r["score"] < 0
+    assert language_model.score_texts(none, F.lit(True)).count() == 0
+    untrained = language_model.score_texts(docs, F.lit(None).cast("boolean")).collect()
+    assert len(untrained) == docs.count() and {(r["n_known"], r["train_tokens"]) for r in untrained} == {(0, 0)}
 
 
 def test_language_model_scores_do_not_depend_on_the_size_of_the_trie(docs):
-    """Every pair and triple counts, also those seen once and those outside the trie."""
-    texts = [[*WORD.findall((r["text"] or "").lower()), ""] for r in docs.where("doc_id < 60").collect()]
-    grams = [Counter(tuple(t[i : i + k]) for t in texts for i in range(len(t) - k + 1)) for k in (1, 2, 3)]
+    """Every pair and triple counts, also those seen once, in however many pieces the trie is."""
+    start = "<start>"  # no token of these texts
+    texts = [[start, start, *lower_tokens(r["text"])] for r in docs.where("doc_id < 60").collect()]
+    grams = [Counter(tuple(t[i - k : i + 1]) for t in texts for i in range(2, len(t))) for k in range(3)]
+    contexts = [Counter() for _ in grams]
     followers = [Counter(g[:-1] for g in level) for level in grams]
+    for level, context in zip(grams, contexts):
+        for gram, n in level.items():
+            context[gram[:-1]] += n
     total, once, twice = sum(grams[0].values()), *(sum(n == k for n in grams[0].values()) for k in (1, 2))
     mass = max(once, 1) / total
     unseen = mass / max(once**2 / (2 * max(twice, 1)), 1)
@@ -332,7 +337,7 @@ def test_language_model_scores_do_not_depend_on_the_size_of_the_trie(docs):
         k = len(gram) - 1
         if not k:
             return (1 - mass) * grams[0][gram] / total if gram in grams[0] else unseen
-        context = grams[k - 1][gram[:-1]]
+        context = contexts[k][gram[:-1]]
         if not context:
             return chance(gram[1:])
         return (max(grams[k][gram] - 0.75, 0) + 0.75 * followers[k][gram[:-1]] * chance(gram[1:])) / context
@@ -340,12 +345,31 @@ def test_language_model_scores_do_not_depend_on_the_size_of_the_trie(docs):
     some = docs.where("doc_id < 130")
     expected = {}
     for r in some.collect():
-        t = [*WORD.findall((r["text"] or "").lower()), ""]
-        expected[r["doc_id"]] = sum(math.log10(chance(tuple(t[max(i - 2, 0) : i + 1]))) for i in range(len(t)))
-    for words, ngrams, close in ((0, 0, 1e-9), (12, 40, 1e-3), (1000, 1 << 20, 1e-2)):
-        model = language_model.train(docs.where("doc_id < 60"), words, ngrams)
-        for r in language_model.score_texts(some, model).collect():
-            assert math.isclose(r["score"], expected[r["doc_id"]], rel_tol=close)
+        t = [start, start, *lower_tokens(r["text"])]
+        expected[r["doc_id"]] = sum(math.log10(chance(tuple(t[i - 2 : i + 1]))) for i in range(2, len(t)))
+    for words, piece in ((0, 1 << 21), (12, 3000), (1000, 500)):
+        for r in language_model.score_texts(some, F.col("doc_id") < 60, words, piece=piece).collect():
+            assert math.isclose(r["score"], expected[r["doc_id"]], rel_tol=1e-2)
+
+
+def test_divided_contexts_are_bounded_and_sum_to_one(docs):
+    """A pair of words that makes up most of the corpus is spread over many contexts, each a distribution."""
+    rng = np.random.default_rng(2)
+    before, earlier = np.full(50_000, 7, np.uint64), np.where(rng.random(50_000) < 0.8, 5, rng.integers(10, 900, 50_000)).astype(np.uint64)
+    parts = np.ones(language_model.PAIRS, np.uint64)
+    parts[int(language_model.mixed(earlier[earlier == 5][:1], before[:1])[0] % np.uint64(language_model.PAIRS))] = 40
+    division = language_model.Division(np.array([7], np.uint64), np.array([50], np.uint64), parts, 9)
+    contexts = division.contexts(earlier, before, rng.integers(0, 1 << 60, 50_000).astype(np.uint64))
+    assert np.unique(contexts, return_counts=True)[1].max() < 2500
+
+    context, first, word = rng.integers(0, 5, 4000), rng.integers(0, 30, 4000), rng.geometric(0.1, 4000) % 30
+    trie = language_model.Trie.of(context, first, word, 30)
+    for c, f in ((0, 1), (4, 29), (9, 1)):
+        own, rest = trie.shares(np.full(30, c), np.full(30, f), np.arange(30))
+        assert 0.97 < (own + rest / 30).sum() < 1.03
+    totals = [F.count("*"), F.sum("n_tokens"), F.sum("n_known"), F.round(F.sum("base_score"), 3)]
+    whole, divided = (language_model.score_texts(docs, F.lit(True), context=size, piece=2000).agg(*totals).first() for size in (1 << 20, 400))
+    assert whole == divided
 
 
 def test_pipeline_keeps_columns_and_runs_over_odd_tables(spark, data_dir):
