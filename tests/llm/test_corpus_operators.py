@@ -331,23 +331,25 @@ def test_language_model_scores_do_not_depend_on_the_size_of_the_trie(docs):
             context[gram[:-1]] += n
     total, once, twice = sum(grams[0].values()), *(sum(n == k for n in grams[0].values()) for k in (1, 2))
     mass = max(once, 1) / total
-    unseen = mass / max(once**2 / (2 * max(twice, 1)), 1)
+    unseen = max(once**2 / (2 * max(twice, 1)), 1)
 
     def chance(gram: tuple) -> float:
         k = len(gram) - 1
         if not k:
-            return (1 - mass) * grams[0][gram] / total if gram in grams[0] else unseen
+            return own.get(gram, (1 - sum(own.values())) / (len(grams[0]) - len(own) + unseen))
         context = contexts[k][gram[:-1]]
         if not context:
             return chance(gram[1:])
         return (max(grams[k][gram] - 0.75, 0) + 0.75 * followers[k][gram[:-1]] * chance(gram[1:])) / context
 
     some = docs.where("doc_id < 130")
-    expected = {}
-    for r in some.collect():
-        t = [start, start, *lower_tokens(r["text"])]
-        expected[r["doc_id"]] = sum(math.log10(chance(tuple(t[i - 2 : i + 1]))) for i in range(2, len(t)))
-    for words, piece in ((0, 1 << 21), (12, 3000), (1000, 500)):
+    for words, piece in ((0, 1 << 20), (12, 3000), (1000, 500)):
+        frequent = {n for n in grams[0].values() if sum(m >= n for m in grams[0].values()) <= words}
+        own = {g: (1 - mass) * n / total for g, n in grams[0].items() if n in frequent or g == ("",)}
+        expected = {}
+        for r in some.collect():
+            t = [start, start, *lower_tokens(r["text"])]
+            expected[r["doc_id"]] = sum(math.log10(chance(tuple(t[i - 2 : i + 1]))) for i in range(2, len(t)))
         for r in language_model.score_texts(some, F.col("doc_id") < 60, words, piece=piece).collect():
             assert math.isclose(r["score"], expected[r["doc_id"]], rel_tol=1e-2)
 
