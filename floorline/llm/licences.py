@@ -29,6 +29,13 @@ NOTICES = (
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0-only", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("GPL-2.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -39,8 +46,24 @@ NOTICES = (
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 )
+#: Licences that open alike: the shared opening, words that show that the conditions follow, the licence
+#: without any further clause, and the clauses that make it another one. All as words in lower case.
+FAMILIES = {
+    "MIT": (
+        "permission is hereby granted free of charge to any person obtaining a copy", "furnished to do so",
+        "MIT-0", (("this permission notice shall be included", "MIT"),),
+    ),
+    "BSD-3-Clause": (
+        "redistribution and use in source and binary forms", "redistributions in binary form must reproduce",
+        "BSD-2-Clause", (("all advertising materials", "BSD-4-Clause"), ("endorse or promote products", "BSD-3-Clause")),
+    ),
+}
+#: With these words the conditions of those licences end.
+DISCLAIMER = "software is provided"
+#: A machine-readable statement: identifiers joined by AND or OR, each perhaps WITH an exception.
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t(]*([A-Za-z0-9][\w.+-]*(?:[ \t()]+(?:AND|OR|WITH)[ \t(]+[A-Za-z0-9][\w.+-]*)*)")
 #: A document without any of these words, in any case, has no notice.
-CANDIDATE = r"(?i)licen[sc]e|permission is hereby|redistribution and use"
+CANDIDATE = r"(?i)licen[sc]e|permission is hereby|permission to use|redistribution and use"
 WORD = re.compile(r"[\w.-]*\w")
 #: Words that may differ without making another notice.
 FREE_WORDS = frozenset("a an the this work file software program document project code content text is are was under and of in to by it".split())
@@ -106,6 +129,27 @@ def pieces(text: str) -> list[str]:
     return found
 
 
+def family_members(licence: str, text: str) -> set[str]:
+    """Which licences of its family a text holds where the opening of ``licence`` was found.
+
+    An opening without conditions after it counts as ``licence`` itself.
+    """
+    if licence not in FAMILIES:
+        return {licence}
+    opening, conditions, plain, clauses = FAMILIES[licence]
+    members = set()
+    for rest in " ".join(WORD.findall(text.lower())).split(opening)[1:]:
+        rest = rest.split(DISCLAIMER)[0]
+        members.add(next((other for clause, other in clauses if clause in rest), plain) if conditions in rest else licence)
+    return members or {licence}
+
+
+def stated_identifiers(text: str) -> set[str]:
+    """The licences that a text's machine-readable statements name."""
+    parts = (part for found in SPDX.findall(text) for part in re.split(r"[ \t()]+(?:AND|OR)[ \t(]+", found))
+    return {re.split(r"[ \t()]+WITH", part)[0].rstrip(".") for part in parts}
+
+
 def notices_in(text: str) -> dict[str, tuple[float, list[str]]]:
     """Licences in a text, each with its best gain and the words that differ from its notice."""
     best: dict[str, tuple[float, list[str]]] = {}
@@ -118,7 +162,8 @@ def notices_in(text: str) -> dict[str, tuple[float, list[str]]]:
             nearer = any(len(c) < len(changes) and p.start < place.stop and place.start < p.stop for _, _, c, p in found)
             if not nearer and (licence not in best or len(changes) < len(best[licence][1])):
                 best[licence] = (round(min(gain, 1.0), 4), changes)
-    return best
+    named = {member: found for licence, found in best.items() for member in family_members(licence, text)}
+    return named | {licence: (1.0, []) for licence in stated_identifiers(text)}
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
