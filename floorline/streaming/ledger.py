@@ -1,7 +1,8 @@
 """Ledger entries extracted from printout files as they arrive, each file once.
 
 The stream watches a folder with the binary-file source, selecting only the path, so file
-contents are not read by the stream itself. Each micro-batch hands its new files to the
+contents are not read by the stream itself. Each micro-batch takes new files up to a total size, not a
+number, so a backlog of many small files costs few batches. It hands them to the
 batch reader and adds their parsed records to a table kept in versions, where the small files of many
 batches are merged from time to time and a replayed batch counts once. The stream's checkpoint remembers
 which files were processed.
@@ -16,6 +17,7 @@ from floorline.operators.ledger import ENTRY_COLUMNS, PARSED_SCHEMA, parse_recor
 from floorline.plans.ledger import DEFAULT_COMPANY
 from floorline.sources.ledger_text import literal_path, scan_ledger_files
 from floorline.sources.versions import add_load, read_table_version
+from floorline.streaming import BATCH_BYTES
 
 
 PARSED_COLUMNS = [field.split()[0] for field in PARSED_SCHEMA.split(", ")]
@@ -23,11 +25,11 @@ PARSED_COLUMNS = [field.split()[0] for field in PARSED_SCHEMA.split(", ")]
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def start_ledger_ingest(spark: SparkSession, folder: str, out: str, checkpoint: str, files_per_batch: int = 1,
+def start_ledger_ingest(spark: SparkSession, folder: str, out: str, checkpoint: str, batch_bytes: int = BATCH_BYTES,
                         company: str = DEFAULT_COMPANY, available_now: bool = True) -> StreamingQuery:
     arrivals = (
         spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch).load(folder).select("path")
+        .option("maxBytesPerTrigger", batch_bytes).load(folder).select("path")
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
