@@ -13,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from floorline.functions.dates import parse_day_first
 from floorline.plans.loading import OBS_COLUMNS, read_history
 from floorline.sources.schemas import OBSERVATIONS
+from floorline.streaming import BATCH_BYTES
 
 
-def observation_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Observation files arriving in ``source`` as a stream with the declared schema."""
+def observation_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Observation files arriving in ``source`` as a stream with the declared schema, ``batch_bytes`` of them at a time."""
     return (
-        spark.readStream.schema(OBSERVATIONS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        spark.readStream.schema(OBSERVATIONS).option("maxBytesPerTrigger", batch_bytes).parquet(source)
     )
 
 
