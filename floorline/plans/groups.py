@@ -17,6 +17,7 @@ from floorline.operators.attribution import (
 )
 from floorline.operators.components import bipartite_components
 from floorline.operators.observations import dated_observations
+from floorline.operators.spread import tasks_for
 from floorline.session import run_folder, work_root
 from floorline.sources.schemas import OBSERVATIONS
 from floorline.sources.tables import read_table
@@ -46,10 +47,10 @@ def stored_seller_groups(spark: SparkSession, path: str) -> DataFrame:
 SELLER_PARTS = 64
 
 
-def _by_seller(rows: DataFrame) -> DataFrame:
-    """Rows grouped by the part that their seller belongs to, a large part's spread over several tasks."""
+def _by_seller(rows: DataFrame, tasks: int) -> DataFrame:
+    """Rows grouped by the part that their seller belongs to, a large part's spread over several of the ``tasks``."""
     part = F.pmod(F.xxhash64("seller"), F.lit(SELLER_PARTS))
-    return rows.withColumn("seller_part", part).repartitionByRange("seller_part", "obs_id")
+    return rows.withColumn("seller_part", part).repartitionByRange(tasks, "seller_part", "obs_id")
 
 
 def group_restatement(spark: SparkSession, obs: DataFrame, path: str) -> DataFrame:
@@ -58,7 +59,7 @@ def group_restatement(spark: SparkSession, obs: DataFrame, path: str) -> DataFra
     The source is only read.
     """
     restated = restate_groups(obs, latest_group_per_seller(dated_observations(obs)))
-    change(spark, path, write_parts(_by_seller(restated), path, "seller_part"))
+    change(spark, path, write_parts(_by_seller(restated, tasks_for(obs)), path, "seller_part"))
     return read_table_version(spark, path, OBSERVATIONS)
 
 
@@ -70,7 +71,7 @@ def refresh_restatement(spark: SparkSession, path: str, arrived: DataFrame | Non
     such sellers and arrivals there is no new version.
     """
     _, parts = newest(spark, path)
-    added = write_parts(_by_seller(arrived), path, "seller_part") if arrived is not None else []
+    added = write_parts(_by_seller(arrived, tasks_for(arrived)), path, "seller_part") if arrived is not None else []
     rows = read_parts(spark, path, [*parts, *added], OBSERVATIONS)
     latest = latest_group_per_seller(dated_observations(rows)).select(F.col("seller").alias("_seller"), "latest_group")
     outdated = rows.select("seller", "group_name").distinct().join(
@@ -80,7 +81,8 @@ def refresh_restatement(spark: SparkSession, path: str, arrived: DataFrame | Non
     outdated = outdated.checkpoint()
     touched = {str(r[0]) for r in outdated.select(F.pmod(F.xxhash64("seller"), F.lit(SELLER_PARTS))).distinct().collect()}
     stale = [part for part in [*parts, *added] if part.key in touched]
-    renewed = write_parts(_by_seller(restate_groups(read_parts(spark, path, stale, OBSERVATIONS), outdated)), path, "seller_part") if stale else []
+    old = read_parts(spark, path, stale, OBSERVATIONS)
+    renewed = write_parts(_by_seller(restate_groups(old, outdated), tasks_for(old)), path, "seller_part") if stale else []
     if renewed or added:
         change(spark, path, [*renewed, *(part for part in added if part not in stale)], stale)
     return read_table_version(spark, path, OBSERVATIONS)
