@@ -82,7 +82,7 @@ def add_to_history(spark: SparkSession, raw: DataFrame, path: str, load: str) ->
     rows = dated_observations(raw).withColumn("day", F.col("obs_date")).select("day", F.col(load).alias("load"), *OBS_COLUMNS)
     sizes = rows.groupBy("load", "day").agg(F.ceil(F.count("*") / FILE_ROWS).alias("files"))
     file = F.pmod(F.xxhash64("obs_id"), F.col("files")).alias("file")  # more than one where a day's load is large
-    spread = rows.join(sizes, ["load", "day"]).select(*rows.columns, file).repartition("load", "day", "file").drop("file")
+    spread = rows.join(F.broadcast(sizes), ["load", "day"]).select(*rows.columns, file).repartition("load", "day", "file").drop("file")
     change(spark, path, write_parts(spread, path, "day", "load"), drop=[])
 
 
@@ -101,7 +101,7 @@ def compact_history(spark: SparkSession, path: str, file_rows: int = FILE_ROWS)
     that lie in as few files as possible are not touched.
 
     Rows are numbered by day from their places in the files, so even a day that holds most rows is
-    cut into full files by many tasks.
+    cut into full files by many tasks. Only the list of files goes to all workers; rows are shuffled once.
     """
     _, parts = newest(spark, path)
     file = F.col("_metadata.file_path")
@@ -119,7 +119,7 @@ def compact_history(spark: SparkSession, path: str, file_rows: int = FILE_ROWS)
     if not stale:
         return
     rows = read_parts(spark, path, stale, dated_schema()).select("*", file.alias("_path"), F.col("_metadata.row_index").alias("_row"))
-    numbered = rows.join(placed.select("_file", "_before"), F.col("_path") == F.col("_file"))
+    numbered = rows.join(F.broadcast(placed.select("_file", "_before")), F.col("_path") == F.col("_file"))
     chunk = F.floor((F.col("_before") + F.col("_row")) / file_rows)
     merged = numbered.select(F.col("obs_date").alias("day"), chunk.alias("chunk"), *OBS_COLUMNS).repartition("day", "chunk")
     change(spark, path, write_parts(merged, path, "day", "chunk"), stale)
