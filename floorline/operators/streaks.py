@@ -64,9 +64,16 @@ def _streaks(violations: DataFrame) -> DataFrame:
 DAY_COUNTS_SCHEMA = "listing_id string, obs_date date, compliant_rows long, violation_rows long"
 
 
-def streak_days(dated: DataFrame) -> DataFrame:
-    """``day_counts`` of rows that name a listing: all that open streaks need, and mergeable by adding them up."""
-    return day_counts(with_irregular(dated.where(F.col("listing_id").isNotNull())))
+def streak_days(dated: DataFrame, tasks: int | None = None) -> DataFrame:
+    """``day_counts`` of rows that name a listing: all that open streaks need, and mergeable by adding them up.
+
+    With ``tasks``, so many share the rows, and then the days by listing, which ``open_streaks`` needs no
+    shuffle for. A listing with many rows is spread by day first.
+    """
+    named = dated.where(F.col("listing_id").isNotNull())
+    if not tasks:
+        return day_counts(with_irregular(named))
+    return day_counts(with_irregular(named.repartition(tasks, "listing_id", "obs_date"))).repartition(tasks, "listing_id")
 
 
 def still_open(days: DataFrame, run_date: dt.date | None = None) -> DataFrame:

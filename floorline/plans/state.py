@@ -11,6 +11,7 @@ from floorline.functions.groups import split_group_lenient
 from floorline.operators.attribution import seller_day_groups
 from floorline.operators.observations import dated_observations, resolve_run_date
 from floorline.operators.presence import PRESENCE_SCHEMA, day_bitmaps, merged_bitmaps, trailing_runs
+from floorline.operators.spread import tasks_for
 from floorline.operators.state import parsed_state
 from floorline.operators.streaks import DAY_COUNTS_SCHEMA, open_streaks, still_open, streak_days
 from floorline.session import run_folder
@@ -23,7 +24,7 @@ STATE_SCHEMA = "listing_id string, first_day date, streak_days long"
 
 def violation_state(obs: DataFrame, run_date: dt.date) -> DataFrame:
     """Open under-floor streak per listing at ``run_date``, from history alone."""
-    return open_streaks(streak_days(dated_observations(obs)), run_date).select(*STATE_COLUMNS)
+    return open_streaks(streak_days(dated_observations(obs), tasks_for(obs)), run_date).select(*STATE_COLUMNS)
 
 
 def restricted_state(restricted_obs: DataFrame, run_date: dt.date) -> DataFrame:
@@ -51,7 +52,7 @@ def start_violation_state(spark: SparkSession, obs: DataFrame, path: str, run_da
     Beside the ``state``, the table keeps each listing's ``days`` since it last complied, so that
     ``refresh_violation_state`` needs no history.
     """
-    replace_rows(spark, f"{path}/days", still_open(streak_days(dated_observations(obs)), run_date), run_date.isoformat())
+    replace_rows(spark, f"{path}/days", still_open(streak_days(dated_observations(obs), tasks_for(obs)), run_date), run_date.isoformat())
     return _violation_state_from_days(spark, path, run_date)
 
 
@@ -91,11 +92,12 @@ def _restricted_state_from_days(spark: SparkSession, path: str, run_date: dt.dat
 def attributed_open_violations(obs: DataFrame, run_date: dt.date) -> DataFrame:
     """Open streaks with the seller and as-of group of the listing's latest row up to run_date."""
     dated = dated_observations(obs).where(F.col("obs_date") <= F.lit(run_date))
-    streaks = open_streaks(streak_days(dated), run_date)
+    tasks = tasks_for(obs)
+    streaks = open_streaks(streak_days(dated, tasks), run_date)
     # Hash-reduce to one row per (listing, day, seller) first; the struct maximum, which
     # Spark plans as a sort-based aggregate, then runs on that reduction only.
     latest = (
-        dated.where(F.col("listing_id").isNotNull())
+        dated.where(F.col("listing_id").isNotNull()).repartition(tasks, "listing_id", "obs_date")
         .groupBy("listing_id", "obs_date", "seller").agg(F.max("obs_id").alias("_max_id"))
         .groupBy("listing_id")
         .agg(F.max(F.struct("obs_date", "_max_id", "seller")).alias("_last"))
