@@ -13,6 +13,7 @@ from floorline.functions.groups import split_group_lenient
 from floorline.functions.products import is_unmonitored
 from floorline.operators.attribution import with_filled_group
 from floorline.operators.observations import below_floor, dated_observations
+from floorline.operators.spread import tasks_for
 from floorline.sources.tables import read_table
 
 
@@ -92,7 +93,11 @@ def monthly_compliance_scorecard(obs: DataFrame) -> DataFrame:
     dated = dated_observations(obs)
     rows = with_filled_group(dated.where(F.col("listing_id").isNotNull() & ~is_unmonitored("product")), history=dated)
     client, representative = split_group_lenient("filled_group")
-    days = rows.groupBy("filled_group", "listing_id", "obs_date").agg(F.max(below_floor()).alias("_under")).select(
+    tasks = tasks_for(obs)
+    # Days are shared out by listing before they are counted for each level, so the copies for the levels are not shuffled.
+    days = rows.repartition(tasks, "listing_id", "obs_date").groupBy("filled_group", "listing_id", "obs_date").agg(
+        F.max(below_floor()).alias("_under")
+    ).repartition(tasks, "listing_id").select(
         F.date_format("obs_date", "yyyy-MM").alias("obs_month"), "listing_id", "obs_date", "_under",
         client.alias("client"), representative.alias("representative"),
     )
