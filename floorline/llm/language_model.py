@@ -9,9 +9,10 @@ for each text. No n-gram is left out, and none travels again after it is counted
 ``WORDS`` most frequent ones, seen or not, have an equal share of the probability that no context
 decides; pairs and triples with them count like all others.
 
-Pieces have a bounded size however frequent a word is. A word seen over ``CONTEXT`` times is divided by
-the words before it, and a pair seen that often by its texts: each part then has a distribution of its
-own, from about ``CONTEXT`` tokens or more.
+Pieces have a bounded size however frequent a word is. The tokens after a word seen over ``CONTEXT`` times
+are divided by the words before it, and those after a pair seen that often by its texts. What follows such
+a word or pair is counted over all training texts first, and every piece is told the counts that its
+tokens need. So a probability is the same however contexts are divided.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +47,7 @@ END = ""
 #: Stands for the words before a text.
 START = np.uint64(0)
 SEED = 42
-#: Set in the keys of parts of divided contexts, never in those of words.
+#: Set in the keys of pairs and of parts of divided contexts, never in those of words.
 PART = np.uint64(1 << 63)
 END_KEY = xxhash.xxh64_intdigest(END.encode(), SEED) >> 1
 #: Texts whose sums come together in one task: two to this power.
@@ -136,6 +138,10 @@ class Division:
         keys[rows] = mixed(before[rows], (by_word << np.uint64(32)) + by_text) | PART
         return keys
 
+    def piece(self, earlier: np.ndarray, before: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """The piece of the trie that each token goes to."""
+        return (mixed(self.contexts(earlier, before, text), START) % np.uint64(self.pieces)).astype(np.min_scalar_type(self.pieces))
+
 
 def squeezed(values: np.ndarray) -> bytes:
     """The array compressed, all first bytes before all second ones and so on."""
@@ -149,6 +155,98 @@ def restored(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def asker(division: Division) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Asks how often each word follows a divided word or pair, and says how often it does here.
+
+    Returns ``share, contexts, followers, counts``, compressed: the divided contexts with their numbers of
+    followers, the followers' keys, and for each the piece that asks and the training tokens counted.
+    """
+    shares = division.pieces // 4 + 1
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            trained, part = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("trained", "part"))
+            for keys, starts, texts in blocks(batch):
+                earlier, before = two_before(keys, starts)
+                rows = np.flatnonzero(places(division.words, before) >= 0)
+                if not len(rows):
+                    continue
+                text = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))[rows]
+                earlier, before, word = earlier[rows], before[rows], keys[rows]
+                piece = division.piece(earlier, before, part[texts].view(np.uint64)[text])
+                both = mixed(earlier, before)
+                pairs = np.flatnonzero(division.pair_parts[(both % np.uint64(PAIRS)).astype(np.int64)] > 1)
+                context = np.append(before, both[pairs] | PART)
+                follower = mixed(context, np.append(word, word[pairs]))
+                piece, learned = (np.append(c, c[pairs]) for c in (piece, trained[texts][text]))
+                share = (follower % np.uint64(shares)).astype(np.min_scalar_type(shares))
+
+                order = np.lexsort((piece, follower, context, share))
+                context, follower, piece, share = (c[order] for c in (context, follower, piece, share))
+                first = np.flatnonzero(np.append(True, (np.diff(follower) != 0) | (piece[1:] != piece[:-1])))
+                n = np.add.reduceat(learned[order].astype(np.int64), first)
+                context, follower, piece, share = (c[first] for c in (context, follower, piece, share))
+                out = []
+                for some in np.split(np.arange(len(first)), np.flatnonzero(share[1:] != share[:-1]) + 1):
+                    begin = np.flatnonzero(np.append(True, np.diff(context[some]) != 0))
+                    heads = np.stack([context[some][begin], np.diff(np.append(begin, len(some))).astype(np.uint64)])
+                    counts = np.stack([piece[some].astype(np.uint32), n[some].astype(np.uint32)])
+                    out.append((int(share[some[0]]), squeezed(heads.ravel()), squeezed(np.diff(follower[some], prepend=START)), squeezed(counts.ravel())))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["share", "contexts", "followers", "counts"])
+
+    return ask
+
+
+ANSWERS = "piece long, others binary, tokens binary, context long, seen long, kinds long"
+
+
+def answer(asked: pa.Table) -> pa.Table:
+    """Adds up all counts of some followers (``ANSWERS``).
+
+    There is a row for each piece that asked, with followers' keys and training counts, and one for each
+    divided context, with its training tokens and different followers among these.
+    """
+    heads = [restored(c.as_py(), np.uint64).reshape(2, -1) for c in asked.column("contexts")]
+    context = np.concatenate([np.repeat(keys, n.astype(np.int64)) for keys, n in heads])
+    follower = np.concatenate([np.cumsum(restored(c.as_py(), np.uint64), dtype=np.uint64) for c in asked.column("followers")])
+    piece, n = np.concatenate([restored(c.as_py(), np.uint32).reshape(2, -1) for c in asked.column("counts")], axis=1)
+    follower, first, at = np.unique(follower, return_index=True, return_inverse=True)
+    count = np.bincount(at, n).astype(np.int64)
+
+    contexts, of = np.unique(context[first[count > 0]], return_inverse=True)
+    seen, kinds = np.bincount(of, count[count > 0]).astype(np.int64), np.bincount(of)
+    wanted = count[at] > 0
+    piece, at = np.divmod(np.unique(piece[wanted].astype(np.int64) * len(follower) + at[wanted]), len(follower))
+    parts = np.split(np.arange(len(at)), np.flatnonzero(np.diff(piece)) + 1) if len(at) else []
+    none = lambda rows: [None] * len(rows)
+    columns = [
+        [*(int(piece[p[0]]) for p in parts), *none(contexts)],
+        [*(squeezed(np.diff(follower[at[p]], prepend=START)) for p in parts), *none(contexts)],
+        [*(squeezed(count[at[p]]) for p in parts), *none(contexts)],
+        *([*none(parts), *c.tolist()] for c in (contexts.view(np.int64), seen, kinds)),
+    ]
+    kinds_of = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds_of)], names=[field.split()[0] for field in ANSWERS.split(", ")])
+
+
+@dataclass
+class Divided:
+    """The keys of divided words and pairs in order, their training tokens and how many different ones these are."""
+
+    keys: np.ndarray
+    seen: np.ndarray
+    kinds: np.ndarray
+
+    def shares(self, context: np.ndarray, word: np.ndarray, followers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows whose context is divided, their words' shares after discounting and what is left to shorter contexts."""
+        at = places(self.keys, context)
+        rows = np.flatnonzero(at >= 0)
+        at = at[rows]
+        follower = places(followers, mixed(context[rows], word[rows]))
+        n = np.where(follower >= 0, counts[follower], DISCOUNT) if len(counts) else DISCOUNT
+        return rows, (n - DISCOUNT) / self.seen[at], DISCOUNT * self.kinds[at] / self.seen[at]
+
+
 @dataclass
 class Words:
     """The most frequent words' keys in order, their ranks, and by rank their training counts and probabilities.
@@ -187,16 +285,14 @@ def sender(division: Division, known: Words) -> Callable[[Iterator[pa.RecordBatc
             for keys, starts, texts in blocks(batch):
                 text = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
                 earlier, before = two_before(keys, starts)
-                context = division.contexts(earlier, before, part[texts].view(np.uint64)[text])
-                piece = (mixed(context, START) % np.uint64(division.pieces)).astype(np.min_scalar_type(division.pieces))
+                piece = division.piece(earlier, before, part[texts].view(np.uint64)[text])
                 words, at = np.unique(keys, return_inverse=True)
                 rank = known.rank(words)[at].astype(np.int32)
                 in_table = rank >= 0
                 n_known = np.bincount(text[in_table], known.counts[rank[in_table]] > 0, minlength=len(starts)).astype(np.int64)
                 base = np.bincount(text[in_table], logs[rank[in_table]], minlength=len(starts)).view(np.int64)
-                rank_before = np.where(before == START, -1, np.roll(rank, 1))
-                codes = np.stack([np.where(context == before, rank_before, -1), np.where(earlier == START, -1, np.roll(rank, 2)), rank])
-                keyed = np.stack([context, earlier, keys])
+                codes = np.stack([np.where(before == START, -1, np.roll(rank, 1)), np.where(earlier == START, -1, np.roll(rank, 2)), rank])
+                keyed = np.stack([before, earlier, keys])
                 first = np.zeros(len(keys), dtype=bool)
                 first[starts] = True
                 order = np.argsort(piece, kind="stable")
@@ -251,23 +347,39 @@ class Trie:
             for n, level in levels.items()
         ), m["left"])
 
-    def shares(self, context: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's probability is the first value plus the second times that of the word alone."""
+    def shares(self, context: np.ndarray, before: np.ndarray, word: np.ndarray, divided: tuple = ()) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's probability is the first value plus the second times that of the word alone.
+
+        ``divided`` has the shares of ``Divided`` for pairs and for words, which stand for those counted here.
+        """
         found = lambda level, rows, none: np.where(rows >= 0, level.score(rows), none) if len(level.codes) else np.full(len(rows), none)
         pair = self.before.find(context, before)
-        left = found(self.before, pair, 1.0)
-        own = found(self.after_both, self.after_both.find(pair, word), 0.0) + left * found(self.after, self.after.find(context, word), 0.0)
-        return own, left * self.left[context]
+        levels = [
+            (found(self.after_both, self.after_both.find(pair, word), 0.0), found(self.before, pair, 1.0)),
+            (found(self.after, self.after.find(context, word), 0.0), self.left[context]),
+        ]
+        for (own, left), (rows, whole_own, whole_left) in zip(levels, divided):
+            own[rows], left[rows] = whole_own, whole_left
+        (own, left), (shorter, left_by_both) = levels
+        return own + left * shorter, left * left_by_both
 
 
-def scorer(known: Words) -> Callable[[pa.Table], pa.Table]:
+def scorer(known: Words, divided: Divided) -> Callable[[pa.Table], pa.Table]:
     """Builds a piece of the trie from all its tokens and looks them up: ``range, sums`` for each range of texts.
 
+    Rows without ``texts`` hold keys and training counts of what follows divided contexts.
+
     ``sums`` holds, compressed, each text's row number, flag for an id, tokens, id, known words, base score and score.
     """
 
     def score(piece: pa.Table) -> pa.Table:
         frequent = len(known.keys)
+        told = piece.filter(pc.is_null(piece.column("texts")))
+        piece = piece.filter(pc.is_valid(piece.column("texts")))
+        followers = np.concatenate([np.zeros(0, np.uint64), *(np.cumsum(restored(c.as_py(), np.uint64), dtype=np.uint64) for c in told.column("others"))])
+        counts = np.concatenate([np.zeros(0, np.int64), *(restored(c.as_py(), np.int64) for c in told.column("tokens"))])
+        order = np.argsort(followers)
+        followers, counts = followers[order], counts[order]
         lists, tokens, about, offset = [], [], [], 0
         for others, numbers, texts in zip(*(piece.column(c) for c in ("others", "tokens", "texts"))):
             lists.append(np.cumsum(restored(others.as_py(), np.uint64), dtype=np.uint64))
@@ -288,16 +400,19 @@ def scorer(known: Words) -> Callable[[pa.Table], pa.Table]:
 
         # every other word is the context of one token more, the next one, so its count is known here
         rare = context >= frequent
-        rare[rare] = (keys[context[rare] - frequent] < PART) & (keys[context[rare] - frequent] != START)
+        rare[rare] = keys[context[rare] - frequent] != START
         count = np.bincount(context[rare & learned], minlength=size)[context[rare]]
         n_known = n_known + np.bincount(text[rare], count > 0, minlength=len(row)).astype(np.int64)
         base = base.view(np.float64) + np.bincount(text[rare], np.log10(count + 1), minlength=len(row))
 
         alone = np.append(known.alone, np.full(len(keys), known.others))
+        names = np.append(known.keys[np.argsort(known.ranks)], keys)
         total = np.zeros(len(row))
         for begin in range(0, len(word), 1 << 18):
             some = slice(begin, begin + (1 << 18))
-            own, rest = trie.shares(context[some], before[some], word[some])
+            after, first, last = names[context[some]], names[before[some]], names[word[some]]
+            whole = [divided.shares(c, last, followers, counts) for c in (mixed(first, after) | PART, after)] if len(divided.keys) else ()
+            own, rest = trie.shares(context[some], before[some], word[some], whole)
             total += np.bincount(text[some], np.log10(own + rest * alone[word[some]]), minlength=len(row))
         # nine digits of a sum are enough and take half the room
         total = (total.view(np.int64) >> 22) << 22
@@ -342,8 +457,8 @@ def score_texts(docs: DataFrame, trained: Column, max_words: int = WORDS, contex
     single words with one added to every count, ``score`` the model's. A NULL or empty text has one
     token, its end. Repeated rows each give a row. Ids are integers or NULL. Columns but ``doc_id``,
     ``text`` and those in ``trained`` are not read. ``max_words`` is how many words have a probability of
-    their own, ``context`` the size at which frequent contexts are divided. ``piece`` bounds a task's memory
-    and leaves scores as they are.
+    their own. ``context``, the size at which frequent contexts are divided, and ``piece`` bound a task's memory;
+    neither changes what a word's probability after others is.
     """
     spark = docs.sparkSession
     work_root(spark)
@@ -380,7 +495,17 @@ def score_texts(docs: DataFrame, trained: Column, max_words: int = WORDS, contex
 
     sent = spark.sparkContext.broadcast(division), spark.sparkContext.broadcast(known)
     pieces = texts.mapInArrow(lambda batches: sender(*(s.value for s in sent))(batches), "piece long, others binary, tokens binary, texts binary")
-    sums = pieces.groupBy("piece").applyInArrow(lambda tokens: scorer(sent[1].value)(tokens), "range long, sums binary")
+    divided = Divided(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    if len(hot):
+        asked = texts.mapInArrow(lambda batches: asker(sent[0].value)(batches), "share long, contexts binary, followers binary, counts binary")
+        answers = asked.groupBy("share").applyInArrow(answer, ANSWERS).checkpoint()
+        contexts, seen, kinds = arrays(answers.where("piece IS NULL").groupBy("context").agg(F.sum("seen"), F.sum("kinds")))
+        order = np.argsort(contexts.view(np.uint64))
+        divided = Divided(contexts.view(np.uint64)[order], seen[order], kinds[order])
+        told = answers.where("piece IS NOT NULL").select("piece", "others", "tokens", F.lit(None).cast("binary").alias("texts"))
+        pieces = pieces.unionByName(told)
+    whole = spark.sparkContext.broadcast(divided)
+    sums = pieces.groupBy("piece").applyInArrow(lambda tokens: scorer(sent[1].value, whole.value)(tokens), "range long, sums binary")
     return sums.groupBy("range").applyInArrow(add_up, TOTALS).select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * float(np.log10(total + types + 1))).alias("base_score"), "score",

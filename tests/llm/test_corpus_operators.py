@@ -320,7 +320,10 @@ def test_language_model_counts(docs, none):
 
 
 def test_language_model_scores_do_not_depend_on_the_size_of_the_trie(docs):
-    """Every pair and triple counts, also those seen once, in however many pieces the trie is."""
+    """Every pair and triple counts, also those seen once, in however many pieces the trie is.
+
+    The last sizes divide most words, the starts of texts and many pairs.
+    """
     start = "<start>"  # no token of these texts
     texts = [[start, start, *lower_tokens(r["text"])] for r in docs.where("doc_id < 60").collect()]
     grams = [Counter(tuple(t[i - k : i + 1]) for t in texts for i in range(2, len(t))) for k in range(3)]
@@ -343,14 +346,14 @@ def test_language_model_scores_do_not_depend_on_the_size_of_the_trie(docs):
         return (max(grams[k][gram] - 0.75, 0) + 0.75 * followers[k][gram[:-1]] * chance(gram[1:])) / context
 
     some = docs.where("doc_id < 130")
-    for words, piece in ((0, 1 << 20), (12, 3000), (1000, 500)):
+    for words, piece, size in ((0, 1 << 20, 1 << 19), (12, 3000, 1 << 19), (1000, 500, 1 << 19), (1000, 500, 100), (1000, 2000, 20)):
         frequent = {n for n in grams[0].values() if sum(m >= n for m in grams[0].values()) <= words}
         own = {g: (1 - mass) * n / total for g, n in grams[0].items() if n in frequent or g == ("",)}
         expected = {}
         for r in some.collect():
             t = [start, start, *lower_tokens(r["text"])]
             expected[r["doc_id"]] = sum(math.log10(chance(tuple(t[i - 2 : i + 1]))) for i in range(2, len(t)))
-        for r in language_model.score_texts(some, F.col("doc_id") < 60, words, piece=piece).collect():
+        for r in language_model.score_texts(some, F.col("doc_id") < 60, words, context=size, piece=piece).collect():
             assert math.isclose(r["score"], expected[r["doc_id"]], rel_tol=1e-2)
 
 
