@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from floorline.operators.observations import dated_observations
+from floorline.operators.spread import tasks_for
 from floorline.operators.streaks import DAY_COUNTS_SCHEMA, open_streaks, still_open, streak_days
 from floorline.sources.versions import add_load, read_table_version
 
@@ -29,4 +30,5 @@ def start_open_streaks(stream: DataFrame, out: str, checkpoint: str, available_n
 
 def current_streaks(spark: SparkSession, out: str) -> DataFrame:
     """Each listing's open streak after the last batch."""
-    return open_streaks(read_table_version(spark, out, DAY_COUNTS_SCHEMA))
+    days = read_table_version(spark, out, DAY_COUNTS_SCHEMA)
+    return open_streaks(days.repartition(tasks_for(days), "listing_id"))

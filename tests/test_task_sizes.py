@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from floorline.operators import spread
+from floorline.operators.observations import dated_observations
+from floorline.operators.streaks import still_open, streak_days
 from floorline.plans import groups, history, market, state
 from floorline.session import run_folder
 from floorline.sources.schemas import OBSERVATIONS
+from floorline.sources.versions import add_load
+from floorline.streaming.streaks import current_streaks
 
 
 @pytest.fixture
@@ -33,6 +38,13 @@ def test_states_and_scorecards_share_rows_by_table_size(observations, capsys):
         assert "hashpartitioning(listing_id" in text and ", 21), REPARTITION_BY_NUM" in text
 
 
+def test_streamed_streaks_are_read_by_tasks_of_bounded_size(spark, observations, monkeypatch, capsys):
+    monkeypatch.setattr(spread, "TASK_ROWS", 50)
+    out = run_folder(spark, "streak_task_size_test")
+    add_load(spark, out, streak_days(dated_observations(observations)), "1", still_open)
+    assert set(re.findall(r"hashpartitioning\(listing_id#\d+, (\d+)\)", plan(current_streaks(spark, out), capsys))) == {"15"}
+
+
 def written(monkeypatch, module) -> list:
     """The frames that ``module`` writes as parts from now on."""
     frames, write = [], module.write_parts
