@@ -99,7 +99,7 @@ def attributed_open_violations(obs: DataFrame, run_date: dt.date) -> DataFrame:
     latest = (
         dated.where(F.col("listing_id").isNotNull()).repartition(tasks, "listing_id", "obs_date")
         .groupBy("listing_id", "obs_date", "seller").agg(F.max("obs_id").alias("_max_id"))
-        .groupBy("listing_id")
+        .repartition(tasks, "listing_id").groupBy("listing_id")
         .agg(F.max(F.struct("obs_date", "_max_id", "seller")).alias("_last"))
         .select(F.col("listing_id").alias("_last_listing"), F.col("_last.obs_date").alias("_last_date"),
                 F.col("_last.seller").alias("seller"))

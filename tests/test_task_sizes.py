@@ -45,6 +45,11 @@ def test_streamed_streaks_are_read_by_tasks_of_bounded_size(spark, observations,
     assert set(re.findall(r"hashpartitioning\(listing_id#\d+, (\d+)\)", plan(current_streaks(spark, out), capsys))) == {"15"}
 
 
+def test_latest_rows_of_listings_are_found_by_tasks_of_bounded_size(observations, capsys):
+    text = plan(state.attributed_open_violations(observations, dt.date(2025, 1, 28)), capsys)
+    assert set(re.findall(r"hashpartitioning\((?:_last_)?listing(?:_id)?#\d+, (\d+)\)", text)) == {"21"}
+
+
 def written(monkeypatch, module) -> list:
     """The frames that ``module`` writes as parts from now on."""
     frames, write = [], module.write_parts
